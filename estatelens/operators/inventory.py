@@ -13,7 +13,11 @@ from estatelens.functions.json import json_array_size, json_field_text, json_str
 from estatelens.operators.common import distinct_by_key
 from estatelens.sources.schemas import COST_MEASURES
 
-PD = F.col("sp_connection_name").alias("profile_discovery")
+
+def profile_discovery():
+    """The collecting connection, published as ``profile_discovery``."""
+    return F.col("sp_connection_name").alias("profile_discovery")
+
 
 COMPUTE_INSTANCE_COLUMNS = (
     "region", "az", "title", "architecture", "platform", "platform_details", "instance_id",
@@ -34,7 +38,7 @@ def compute_instances(df: DataFrame) -> DataFrame:
         "platform", "platform_details", "instance_id", "instance_state", "instance_type",
         "cpu_options_core_count", "cpu_options_threads_per_core", "root_device_type",
         "block_device_mappings", "hypervisor", "tags", "virtualization_type", "account_id",
-        "key_name", PD,
+        "key_name", profile_discovery(),
     )
 
 
@@ -44,7 +48,7 @@ def db_instances(df: DataFrame) -> DataFrame:
         "region", "availability_zone", "title", "db_cluster_identifier", "db_name",
         "db_instance_identifier", "status", "class",
         F.col("allocated_storage").alias("allocated_storage_gib"), "storage_type", "iops", "engine",
-        "engine_version", "license_model", "backup_retention_period", "account_id", PD,
+        "engine_version", "license_model", "backup_retention_period", "account_id", profile_discovery(),
     )
 
 
@@ -52,7 +56,7 @@ def db_clusters(df: DataFrame) -> DataFrame:
     """Seven columns per database cluster; ``nodes`` is the length of its ``members`` JSON array."""
     return df.select(
         "region", "title", "status", "engine", json_array_size("members").alias("nodes"),
-        "account_id", PD,
+        "account_id", profile_discovery(),
     )
 
 
@@ -60,7 +64,7 @@ def cache_clusters(df: DataFrame) -> DataFrame:
     """Nine columns per in-memory cache cluster."""
     return df.select(
         "region", "preferred_availability_zone", "title", "num_cache_nodes", "cache_node_type",
-        "engine", "engine_version", "account_id", PD,
+        "engine", "engine_version", "account_id", profile_discovery(),
     )
 
 
@@ -72,7 +76,7 @@ def file_systems(df: DataFrame) -> DataFrame:
         json_field_text("size_in_bytes", "ValueInArchive").alias("size_bytes_archive"),
         json_field_text("size_in_bytes", "ValueInIA").alias("size_bytes_ia"),
         json_field_text("size_in_bytes", "ValueInStandard").alias("size_bytes_standard"),
-        "account_id", PD,
+        "account_id", profile_discovery(),
     )
 
 
@@ -90,14 +94,14 @@ def node_groups(df: DataFrame, keep_empty: bool = False) -> DataFrame:
         json_field_text("scaling_config", "MinSize").alias("scaling_minsize"),
         "ami_type", "capacity_type", "release_version", "version",
         explode(json_string_array("instance_types")).alias("instance_types"),
-        "disk_size", "account_id", PD,
+        "disk_size", "account_id", profile_discovery(),
     )
 
 
 def load_balancers(df: DataFrame, lb_type: str | None = None) -> DataFrame:
     """Seven columns per load balancer; ``lb_type`` replaces ``type`` (classic ones have none)."""
     type_col = F.lit(lb_type).alias("type") if lb_type else F.col("type")
-    return df.select("region", "arn", "title", "scheme", type_col, "account_id", PD)
+    return df.select("region", "arn", "title", "scheme", type_col, "account_id", profile_discovery())
 
 
 def application_load_balancers(df: DataFrame) -> DataFrame:
@@ -117,7 +121,7 @@ def classic_load_balancers(df: DataFrame) -> DataFrame:
 
 def buckets(df: DataFrame) -> DataFrame:
     """Four columns per object-storage bucket; ``region`` is the inventory's region."""
-    return df.select(PD, "title", "region", "account_id")
+    return df.select(profile_discovery(), "title", "region", "account_id")
 
 
 def _measures() -> list:
@@ -127,11 +131,11 @@ def _measures() -> list:
 def service_usage_costs(df: DataFrame) -> DataFrame:
     """Monthly cost per account, service and usage type with its seven amount and unit pairs."""
     return df.select(
-        "account_id", PD, "estimated", "period_start", "period_end", "region", "service",
+        "account_id", profile_discovery(), "estimated", "period_start", "period_end", "region", "service",
         "usage_type", *_measures(),
     )
 
 
 def cost_by_region_monthly(df: DataFrame) -> DataFrame:
     """Monthly cost per connection and region with the seven amount and unit pairs."""
-    return df.select(PD, "estimated", "period_start", "period_end", "region", *_measures())
+    return df.select(profile_discovery(), "estimated", "period_start", "period_end", "region", *_measures())
