@@ -13,13 +13,17 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows that agree on the key are exact copies.
+    """One row per key, for tables whose rows that agree on ``keys`` are exact copies.
 
-    De-duplicating on the key instead of on every column hashes only the key while giving the
-    same rows as ``distinct()`` under that promise. Project the needed columns first, so that
-    the shuffle carries only them.
+    Under that promise the distinct rows of the projection are exactly one row per key. A plain
+    ``distinct`` plans a hash aggregate with no buffers, where de-duplicating on the key alone
+    would keep the first value of every other column and fall back to a sort-based aggregate.
+    Project the needed columns first, so that the shuffle carries only them.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the frame")
+    return df.distinct()
 
 
 def checked_dimension(dim: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
