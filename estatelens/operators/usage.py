@@ -189,15 +189,12 @@ def distinct_query_counts(details: DataFrame) -> DataFrame:
 def query_log_quality(log: DataFrame) -> DataFrame:
     """Ten data-quality counts of the query log, one ``check_name, value`` row each.
 
-    One shuffle by id gathers each execution's copies; a global aggregation then counts rows,
-    distinct rows and the incomplete and comment-only ones among the distinct rows.
+    One hash aggregation gathers each execution's copies (copies agree on every column, so
+    grouping by id and the checked columns is grouping by id); a global aggregation then counts
+    rows, distinct rows and the incomplete and comment-only ones among the distinct rows.
     """
-    per_id = log.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("workgroup").alias("workgroup"),
-        F.first("database").alias("database"),
-        F.first("query").alias("query"),
-        F.first("statement_type").alias("statement_type"),
+    per_id = log.groupBy("id", "workgroup", "database", "query", "statement_type").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     incomplete = is_blank("workgroup") | is_blank("database") | is_blank("query")
     comment_only = ~is_blank("query") & (normalize_query_text("query") == "")
