@@ -26,6 +26,18 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.distinct()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materializes ``df`` once in the cluster's shared checkpoint folder when one is set.
+
+    For an intermediate result that several branches of a plan read: they then read the
+    checkpoint instead of each recomputing it. Without a checkpoint folder ``df`` is returned
+    as it is and the branches recompute it.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return df.checkpoint(eager=True) if folder else df
+
+
 def checked_dimension(dim: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """A lookup table made safe to join on ``key``, broadcast only when it is proven small.
 

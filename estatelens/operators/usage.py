@@ -20,7 +20,7 @@ from estatelens.functions.text import (
     preview_text,
 )
 from estatelens.functions.time import as_utc, timestamp_literal, utc_date, utc_date_text, utc_text
-from estatelens.operators.common import distinct_by_key, order_most_first
+from estatelens.operators.common import cut_lineage, distinct_by_key, order_most_first
 
 DEFAULT_DAYS = 30
 DEFAULT_LIMIT = 10000
@@ -231,12 +231,13 @@ def query_usage_report(
     Rows are ``section, key1, key2, executions, rank``. The window keeps the ``limit`` newest
     executions first and drops incomplete ones after that, so an incomplete execution can take a
     slot. The summary and five key breakdowns come from one grouping-sets aggregation; the
-    top-query ranking from one aggregation over normalized text. No usable rows, no output.
+    top-query ranking from one aggregation over normalized text. Both read the window once,
+    from the shared checkpoint folder when one is set. No usable rows, no output.
     """
     window = latest_executions(log, as_of, days, limit).filter(is_complete())
-    kept = window.select(
+    kept = cut_lineage(window.select(
         "workgroup", "database", "statement_type", TS, utc_date_text(TS).alias("day"), "query"
-    )
+    ))
     sets = [[], ["workgroup"], ["database"], ["statement_type"], ["day"], ["workgroup", "database"]]
     grouped = kept.groupingSets(sets, "workgroup", "database", "statement_type", "day").agg(
         F.count(F.lit(1)).alias("executions"),
