@@ -34,6 +34,11 @@ def timestamp_literal(value: datetime | str) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def parse_submission_time(col: Column | str) -> Column:
+    """Timestamp text to a timestamp; text that is not a timestamp gives NULL instead of failing."""
+    return F.try_to_timestamp(_col(col))
+
+
 def utc_date(col: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(col)) / F.lit(86400)).cast("int"))

@@ -35,6 +35,12 @@ def bucket_regions(buckets: DataFrame) -> DataFrame:
     )
 
 
+def flatten_bucket_listing(pages: DataFrame) -> DataFrame:
+    """One ``profile, bucket_name`` row per ``Buckets[].Name`` of landed bucket listing pages."""
+    rows = pages.select("profile", F.explode("Buckets").alias("b"))
+    return rows.select("profile", F.col("b.Name").alias("bucket_name")).filter(F.col("bucket_name").isNotNull())
+
+
 def size_window(as_of: datetime | str) -> tuple[datetime, datetime]:
     """The metric range ``[as_of - 3 days, as_of - 1 day)`` used to size buckets."""
     end = as_utc(as_of)
@@ -92,6 +98,25 @@ def bucket_sizes(buckets: DataFrame, points: DataFrame, as_of: datetime | str) -
     )
 
 
+def join_bucket_sizes(listing: DataFrame, locations: DataFrame, daily: DataFrame) -> DataFrame:
+    """Sizes of listed buckets: each gets its region from its location answer, then the latest
+    daily average of that profile, bucket and region. Buckets without a datapoint drop out.
+
+    ``listing`` has ``profile, bucket_name``; ``locations`` has ``profile, bucket_name, location``;
+    ``daily`` is ``daily_metric_average`` output keyed by ``sp_connection_name`` as the profile.
+    """
+    located = listing.join(locations, ["profile", "bucket_name"], "left").select(
+        "profile", "bucket_name", default_bucket_region("location").alias("region")
+    )
+    latest = daily.groupBy(F.col("sp_connection_name").alias("profile"), "region", "bucket_name").agg(
+        F.max_by("average_bytes", "period_start").alias("average_bytes")
+    )
+    sized = located.join(latest, ["profile", "bucket_name", "region"], "inner")
+    return sized.select(
+        F.col("profile").alias("profile_discovery"), "bucket_name", "region", bytes_to_gib("average_bytes").alias("size_gb")
+    )
+
+
 def bucket_size_report(buckets: DataFrame, points: DataFrame, as_of: datetime | str) -> DataFrame:
     """Per-bucket standard-storage GiB with a last ``TOTAL`` row (0.00 when there is no bucket)."""
     sizes = bucket_sizes(buckets, points, as_of).drop("account_id")

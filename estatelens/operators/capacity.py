@@ -38,6 +38,38 @@ def shape_catalog(raw: DataFrame) -> DataFrame:
     )
 
 
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Column names trimmed and lower-cased, as catalog files spell their headers loosely."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
+def load_shape_catalog(raw: DataFrame, memory_col: str, has_units: bool) -> DataFrame:
+    """A shape catalog read from a CSV with headers (``API Name``, ``vCPUs`` and a memory column).
+
+    Returns ``instance_type, vcpu, memory_gb``. With units, vCPU is the first run of digits and
+    memory the first run of digits and dots; without, the whole text read as a number.
+    """
+    df = normalize_headers(raw)
+    mem = memory_col.strip().lower()
+    if has_units:
+        vcpu, memory = extract_quantity("vcpus", integer=True), extract_quantity(mem)
+    else:
+        vcpu, memory = coerce_number("vcpus"), coerce_number(mem)
+    return df.select(F.col("api name").alias("instance_type"), vcpu.alias("vcpu"), memory.alias("memory_gb"))
+
+
+def arrange_shape_columns(df: DataFrame, shape_col: str) -> DataFrame:
+    """Renames the shape column ``instance_type`` and puts ``vcpu, memory_gb`` right after it."""
+    rest = [c for c in df.columns if c not in ("vcpu", "memory_gb")]
+    ordered = []
+    for c in rest:
+        if c == shape_col:
+            ordered += [F.col(c).alias("instance_type"), F.col("vcpu"), F.col("memory_gb")]
+        else:
+            ordered.append(F.col(c))
+    return df.select(*ordered)
+
+
 def catalog_for(shapes: DataFrame, catalog: str) -> DataFrame:
     """The parsed rows of one catalog (``compute``, ``database`` or ``cache``) as a checked lookup."""
     dim = shape_catalog(shapes.filter(F.col("catalog") == catalog)).drop("catalog")
@@ -58,15 +90,9 @@ def enrich_with_shapes(df: DataFrame, catalog: DataFrame, shape_col: str, flag:
         *([F.lit(True).alias(flag)] if flag else []),
     )
     joined = df.join(dim, df[shape_col] == dim["__shape"], "left").drop("__shape")
-    ordered = []
-    for c in df.columns:
-        if c == shape_col:
-            ordered += [F.col(shape_col).alias("instance_type"), F.col("vcpu"), F.col("memory_gb")]
-        else:
-            ordered.append(F.col(c))
     if flag:
-        ordered.append(F.coalesce(F.col(flag), F.lit(False)).alias(flag))
-    return joined.select(*ordered)
+        joined = joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return arrange_shape_columns(joined, shape_col)
 
 
 def volume_instance_pairs(volumes: DataFrame) -> DataFrame:
@@ -78,7 +104,7 @@ def volume_instance_pairs(volumes: DataFrame) -> DataFrame:
     exploded = volumes.select(
         F.explode(attachment_instance_ids("attachments")).alias("instance_id"), "volume_id", "size"
     )
-    return exploded.dropDuplicates(["instance_id", "volume_id"])
+    return distinct_by_key(exploded, ["instance_id", "volume_id"])
 
 
 def instance_ids(instances: DataFrame) -> DataFrame:

@@ -50,6 +50,30 @@ def expand_region_scope(
     return scoped.dropDuplicates(["connection", "region"])
 
 
+def union_accounts(frames_by_connection: Mapping[str, DataFrame]) -> DataFrame:
+    """One table over many accounts; each row keeps the name of the connection it came from.
+
+    Frames may have different columns (accounts answer with different table versions); a column
+    a frame lacks is NULL in its rows.
+    """
+    tagged = [df.withColumn("sp_connection_name", F.lit(name)) for name, df in frames_by_connection.items()]
+    return _union_all(tagged)
+
+
+def union_regions(frames_by_region: Mapping[str, DataFrame]) -> DataFrame:
+    """Per-region results appended into one table, each row tagged with its region."""
+    return _union_all([df.withColumn("region", F.lit(name)) for name, df in frames_by_region.items()])
+
+
+def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def restrict_to_scope(df: DataFrame, scope: DataFrame) -> DataFrame:
     """Rows whose connection and region are in scope (a semi join; rows are never repeated)."""
     keys = scope.select(F.col("connection").alias("sp_connection_name"), "region").distinct()

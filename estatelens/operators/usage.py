@@ -45,6 +45,16 @@ def is_complete() -> Column:
     return ~(is_blank("workgroup") | is_blank("database") | is_blank("query"))
 
 
+def drop_incomplete_executions(log: DataFrame) -> DataFrame:
+    """Drops rows lacking workgroup, database or query (NULL or ''); statement type may be missing."""
+    return log.filter(is_complete())
+
+
+def filter_has_query(details: DataFrame) -> DataFrame:
+    """Drops executions without query text; those without a database stay."""
+    return details.filter(~is_blank("query"))
+
+
 def executions(log: DataFrame, columns: Sequence[str], complete_only: bool = True) -> DataFrame:
     """One row per execution id with only ``columns`` (and ``id``), optionally complete ones only.
 
@@ -179,7 +189,7 @@ def distinct_query_counts(details: DataFrame) -> DataFrame:
     Query text keeps its case and comments; only carriage returns, line feeds and tabs become
     spaces. Executions without query text are dropped; a missing database counts as ''.
     """
-    rows = details.filter(~is_blank("query")).select(
+    rows = filter_has_query(details).select(
         F.coalesce(F.col("database"), F.lit("")).alias("database"),
         flatten_control_chars("query").alias("query"),
     )

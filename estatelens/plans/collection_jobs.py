@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from estatelens.operators import listings as ls
 from estatelens.operators import scope as sc
 from estatelens.operators.inventory import COMPUTE_INSTANCE_COLUMNS, buckets, compute_instances, node_groups, service_usage_costs
-from estatelens.operators.costs import monthly_cost_by_region
 from estatelens.operators.reports import (
     cache_capacity_report,
     compute_capacity_report,
@@ -109,21 +108,25 @@ def csv_report_roundtrip_job(spark: SparkSession, root: str, out: str | None = N
 
 
 def discovery_reports(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> dict[str, DataFrame]:
-    """The curated inventory, capacity, bucket and cost reports that the landed tables support."""
-    t = lambda n: table(spark, root, n)
+    """The curated inventory, capacity, bucket and cost reports built from the landed tables.
+
+    Capacity reports carry catalog vCPU and memory and a TOTAL row; the bucket report sizes
+    buckets as of ``as_of`` (by default midnight after the newest metric point).
+    """
+    def t(name: str) -> DataFrame:
+        return table(spark, root, name)
+
     points = t("bucket_metric_points")
     day = as_of_or_end_of_data(points, "ts", as_of)
-    costs = t("cost_by_service_usage_type_monthly")
     return {
         "compute_capacity_report": compute_capacity_report(t("ec2_instance"), t("instance_shapes")),
         "db_capacity_report": db_capacity_report(t("rds_db_instance"), t("instance_shapes")),
         "cache_capacity_report": cache_capacity_report(t("elasticache_cluster"), t("instance_shapes")),
         "instance_storage_report": instance_storage_report(t("ec2_instance"), t("ebs_volume"), t("instance_shapes")),
+        "bucket_size_report": bucket_size_report(t("s3_bucket"), points, day),
         "node_groups": node_groups(t("eks_node_group")),
         "buckets": buckets(t("s3_bucket")),
-        "bucket_size_report": bucket_size_report(t("s3_bucket"), points, day),
-        "service_usage_costs": service_usage_costs(costs),
-        "monthly_cost_by_region": monthly_cost_by_region(costs),
+        "service_usage_costs": service_usage_costs(t("cost_by_service_usage_type_monthly")),
     }
 
 
@@ -132,10 +135,17 @@ def write_report_bundle(spark: SparkSession, reports: dict[str, DataFrame], out:
     return files.export_tables(spark, sorted(reports.items()), out)
 
 
-def discovery_report_bundle_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """All curated reports written as one bundle; returns the ``file, lines`` summary."""
+def discovery_report_bundle_job(
+    spark: SparkSession, root: str, out: str | None = None, extra: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """All curated reports written as one bundle; returns the ``file, lines`` summary.
+
+    ``extra`` adds curated reports of resources whose tables are landed elsewhere (database
+    clusters, file systems, load balancers, region-level costs).
+    """
+    reports = {**discovery_reports(spark, root), **(extra or {})}
     target = out or files.fresh_folder(spark, "discovery-bundle")
-    return write_report_bundle(spark, discovery_reports(spark, root), target)
+    return write_report_bundle(spark, reports, target)
 
 
 INVENTORY_COUNTS_BY_CONNECTION_SQL = "\nUNION ALL\n".join(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -98,6 +99,21 @@ def write_if_not_empty(df: DataFrame, path: str) -> int:
     return int(obs.get["records"])
 
 
+def row_count_summary(reports: dict[str, DataFrame]) -> DataFrame:
+    """``file, lines`` per report that has rows (``file`` is ``<name>.csv``), ordered by file.
+
+    Records are counted, so a multi-line cell counts once. All reports are counted in one job of
+    name-tagged, unioned counts.
+    """
+    counts = [df.select(F.lit(f"{name}.csv").alias("file")) for name, df in sorted(reports.items())]
+    if not counts:
+        return SparkSession.getActiveSession().createDataFrame([], SUMMARY_SCHEMA)
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    return union.groupBy("file").agg(F.count(F.lit(1)).alias("lines")).orderBy("file")
+
+
 def utf8_files(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
     """Splits the files found under ``paths`` into wholly valid UTF-8 files and the others.
 
@@ -146,18 +162,21 @@ def listed_tables(tables: Iterable[str]) -> list[str]:
     return out
 
 
-def _exported_count(spark: SparkSession, counts_dir: str, table: str) -> int | None:
+def _exported_tables(spark: SparkSession, counts_dir: str) -> set[str]:
+    """Tables whose export finished in an earlier run into the same folder."""
     try:
-        row = spark.read.parquet(os.path.join(counts_dir, f"table={table}")).first()
+        done = spark.read.parquet(counts_dir).select("table").distinct().collect()
     except AnalysisException:
-        return None
-    return None if row is None else int(row["lines"])
+        return set()
+    return {r["table"] for r in done}
 
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("lines", T.LongType())])
 
 
-def export_tables(spark: SparkSession, frames: Sequence[tuple[str, DataFrame]], out: str) -> DataFrame:
+def export_tables(
+    spark: SparkSession, frames: Sequence[tuple[str, DataFrame]], out: str, parallel: int = 4
+) -> DataFrame:
     """Writes each named frame as ``<out>/<name>.csv`` and returns the ``file, lines`` summary.
 
     An empty frame writes nothing and gets no summary row. Each finished table records its count
@@ -166,12 +185,19 @@ def export_tables(spark: SparkSession, frames: Sequence[tuple[str, DataFrame]],
     itself.
     """
     counts_dir = os.path.join(out, "_counts")
-    for name, df in frames:
-        if _exported_count(spark, counts_dir, name) is not None:
-            continue
+    finished = _exported_tables(spark, counts_dir)
+
+    def export_one(name: str, df: DataFrame) -> None:
+        if name in finished:
+            return
         lines = write_if_not_empty(df, os.path.join(out, f"{name}.csv"))
         marker = spark.createDataFrame([(f"{name}.csv", lines)], SUMMARY_SCHEMA)
         marker.write.mode("overwrite").parquet(os.path.join(counts_dir, f"table={name}"))
+
+    # Tables are independent, so their jobs are submitted side by side and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+        for done in [pool.submit(export_one, name, df) for name, df in frames]:
+            done.result()
     files = [f"{n}.csv" for n, _ in frames]
     if not files:
         return spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -27,6 +27,24 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.load(path)
 
 
+def scan_resource_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """All rows and columns of one resource table landed as Parquet, JSON Lines or CSV.
+
+    Parquet lives at ``<root>/<table>.parquet``; JSON and CSV at ``<root>/<table>`` (a file or a
+    folder). Known tables keep their declared schema; CSV of other tables is read as text, never
+    inferred, so identifiers keep their leading zeros.
+    """
+    if fmt == "parquet":
+        return read_table(spark, root, table)
+    path = os.path.join(root, table)
+    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
+    if fmt == "json":
+        return reader.json(path)
+    if fmt == "csv":
+        return reader.options(header="true", escape='"', multiLine="true").csv(path)
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Several landed tables, in the order asked for."""
     return [read_table(spark, root, n) for n in names]
