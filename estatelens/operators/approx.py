@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.text import normalize_query_text
 from estatelens.functions.time import utc_date
+from estatelens.operators.common import cut_lineage
 from estatelens.operators.usage import DEFAULT_TOP, TS, executions, is_complete
 
 # Relative standard deviation asked of the distinct-count sketch (1%).
@@ -82,7 +83,7 @@ def approx_top_queries(log: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     m = summary_size(k)
     texts = executions(log, ["query"]).select(normalize_query_text("query").alias("query_norm"))
     summaries = texts.mapInPandas(_misra_gries(m), "query_norm string, executions long")
-    merged = summaries.groupBy("query_norm").agg(F.sum("executions").alias("executions"))
+    merged = cut_lineage(summaries.groupBy("query_norm").agg(F.sum("executions").alias("executions")))
     total = merged.filter(F.col("query_norm").isNull()).select("executions").first()
     n = int(total["executions"]) if total and total["executions"] is not None else 0
     floor = n / (10.0 * k)

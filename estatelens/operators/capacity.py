@@ -17,7 +17,7 @@ from estatelens.functions.json import (
     json_string_array,
 )
 from estatelens.functions.numbers import coerce_number, extract_quantity
-from estatelens.operators.common import checked_dimension, decimal_sum, distinct_by_key
+from estatelens.operators.common import BROADCAST_MAX_ROWS, checked_dimension, decimal_sum, distinct_by_key
 
 # Catalogs whose vCPU and memory texts carry units ("4 vCPUs", "0.5 GiB"); the others hold plain numbers.
 CATALOGS_WITH_UNITS = ("compute", "cache")
@@ -70,10 +70,34 @@ def arrange_shape_columns(df: DataFrame, shape_col: str) -> DataFrame:
     return df.select(*ordered)
 
 
+def shape_lookups(shapes: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+    """Parsed, checked lookups of every catalog of a raw shape table, from one small aggregation.
+
+    A shape name repeated within a catalog would multiply the rows that join to it, so it is an
+    error. A catalog of at most ``max_rows`` rows is marked for broadcast; a larger one joins by
+    shuffle.
+    """
+    stats = shapes.groupBy("catalog").agg(
+        F.count(F.lit(1)).alias("n"), F.count("api_name").alias("named"), F.count_distinct("api_name").alias("k")
+    ).collect()
+    lookups = {}
+    for row in stats:
+        if row["named"] != row["k"]:
+            raise ValueError(f"catalog {row['catalog']!r} repeats shape names")
+        dim = shape_catalog(shapes.filter(F.col("catalog") == row["catalog"])).drop("catalog")
+        lookups[row["catalog"]] = F.broadcast(dim) if row["n"] <= max_rows else dim
+    return lookups
+
+
 def catalog_for(shapes: DataFrame, catalog: str) -> DataFrame:
-    """The parsed rows of one catalog (``compute``, ``database`` or ``cache``) as a checked lookup."""
-    dim = shape_catalog(shapes.filter(F.col("catalog") == catalog)).drop("catalog")
-    return checked_dimension(dim, "instance_type")
+    """The parsed rows of one catalog (``compute``, ``database`` or ``cache``) as a checked lookup.
+
+    A catalog without rows gives an empty lookup, so every shape is unknown.
+    """
+    lookups = shape_lookups(shapes)
+    if catalog in lookups:
+        return lookups[catalog]
+    return F.broadcast(shape_catalog(shapes.filter(F.col("catalog") == catalog)).drop("catalog"))
 
 
 def enrich_with_shapes(df: DataFrame, catalog: DataFrame, shape_col: str, flag: str | None = None) -> DataFrame:

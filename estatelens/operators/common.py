@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,15 +29,19 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` once in the cluster's shared checkpoint folder when one is set.
+    """Writes ``df`` once as a Parquet table in the cluster's shared work folder and reads it back.
 
-    For an intermediate result that several branches of a plan read: they then read the
-    checkpoint instead of each recomputing it. Without a checkpoint folder ``df`` is returned
-    as it is and the branches recompute it.
+    For an intermediate result that several branches of a plan read: they then scan the written
+    table instead of each recomputing it, and a lost executor only costs re-reading files.
+    Without a shared folder ``df`` is returned as it is and the branches recompute it.
     """
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return df.checkpoint(eager=True) if folder else df
+    if not folder:
+        return df
+    path = os.path.join(folder, f"intermediate-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def checked_dimension(dim: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -14,6 +14,7 @@ from estatelens.operators.capacity import (
     catalog_for,
     enrich_with_shapes,
     instance_storage,
+    shape_lookups,
 )
 from estatelens.operators.common import append_total_row, distinct_by_key
 from estatelens.operators.inventory import cache_clusters, compute_instances, db_instances
@@ -75,9 +76,13 @@ def fleet_capacity_totals(
         ("database", databases.select("class"), "class", "database"),
         ("cache", caches.select("cache_node_type"), "cache_node_type", "cache"),
     ]
+    lookups = shape_lookups(shapes)
     out = None
     for kind, df, shape_col, catalog in kinds:
-        enriched = enrich_with_shapes(df, catalog_for(shapes, catalog), shape_col, flag="matched")
+        lookup = lookups.get(catalog)
+        if lookup is None:
+            lookup = catalog_for(shapes, catalog)
+        enriched = enrich_with_shapes(df, lookup, shape_col, flag="matched")
         row = capacity_totals(enriched).select(F.lit(kind).alias("kind"), "*")
         out = row if out is None else out.unionByName(row)
     return out

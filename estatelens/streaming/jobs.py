@@ -30,8 +30,28 @@ EXECUTION_COLUMNS = (
 POINT_KEYS = ("sp_connection_name", "region", "namespace", "metric_name", "bucket_name", "storage_type", "ts", "value")
 
 
-def read_landing_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Landed files taken per micro-batch.
+FILES_PER_TRIGGER = 100
+
+
+def prefer_disk_backed_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB unless the session already names another custom provider.
+
+    The set of seen execution ids only grows, so state must live on local disk with its changes
+    logged to the checkpoint, rather than in executor memory.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
+def read_landing_stream(
+    spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Landed Parquet files of ``table`` read as a stream, oldest file first, under the declared schema."""
+    prefer_disk_backed_state(spark)
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_trigger)
