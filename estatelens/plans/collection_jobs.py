@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -21,7 +20,7 @@ from estatelens.operators.reports import (
 from estatelens.operators.buckets import bucket_size_report
 from estatelens.plans.common import as_of_or_end_of_data, table
 from estatelens.sources import files
-from estatelens.sources.schemas import SCHEMAS, S, L, _schema
+from estatelens.sources.schemas import L, S, struct_schema
 from estatelens.sources.tables import read_table
 
 # Tables a full inventory export covers by default.
@@ -37,7 +36,7 @@ CONNECTION_TABLES = (
     "cost_by_service_usage_type_monthly", "s3_bucket", "bucket_metric_points", "query_execution",
 )
 
-COMPUTE_INSTANCES_SCHEMA = _schema(
+COMPUTE_INSTANCES_SCHEMA = struct_schema(
     *[(c, L if c in ("cpu_options_core_count", "cpu_options_threads_per_core") else S) for c in COMPUTE_INSTANCE_COLUMNS]
 )
 
