@@ -58,13 +58,11 @@ def filter_has_query(details: DataFrame) -> DataFrame:
 def executions(log: DataFrame, columns: Sequence[str], complete_only: bool = True) -> DataFrame:
     """One row per execution id with only ``columns`` (and ``id``), optionally complete ones only.
 
-    Completeness is a property of the row, so the filter runs before the de-duplication shuffle.
+    Completeness is a property of the row, so the filter runs first, and only ``id`` and the
+    asked columns reach the de-duplication shuffle; query text travels only when asked for.
     """
-    needed = list(dict.fromkeys(["id", *columns, *(["workgroup", "database", "query"] if complete_only else [])]))
-    df = log.select(*needed)
-    if complete_only:
-        df = df.filter(is_complete())
-    return distinct_by_key(df, ["id"]).select("id", *columns)
+    df = log.filter(is_complete()) if complete_only else log
+    return distinct_by_key(df.select("id", *[c for c in columns if c != "id"]), ["id"])
 
 
 def filter_lookback(log: DataFrame, as_of: datetime | str, days: object = DEFAULT_DAYS) -> DataFrame:
@@ -85,12 +83,21 @@ def latest_executions(
 ) -> DataFrame:
     """The newest executions of the look-back window, ties by id; ``limit=None`` keeps them all.
 
-    Incomplete rows are kept. With a limit Spark plans a bounded top-k per task and merges it.
+    Incomplete rows are kept. With a limit, the newest ``limit`` ids are chosen from the narrow
+    ``(id, time)`` pairs first, and only those executions' full rows are fetched, through a
+    broadcast whose size the limit bounds; query texts of the rest of the window never move.
     """
     cols = ["id", "workgroup", "database", "statement_type", TS, "query"]
-    recent = distinct_by_key(filter_lookback(log.select(*cols), as_of, days), ["id"])
-    ordered = recent.orderBy(F.col(TS).desc(), F.col("id").asc())
-    return ordered.limit(limit) if limit is not None else ordered
+    recent = filter_lookback(log.select(*cols), as_of, days)
+    if limit is None:
+        return distinct_by_key(recent, ["id"]).orderBy(F.col(TS).desc(), F.col("id").asc())
+    newest = (
+        distinct_by_key(recent.select("id", TS), ["id"])
+        .orderBy(F.col(TS).desc(), F.col("id").asc())
+        .limit(limit)
+    )
+    rows = distinct_by_key(recent.join(F.broadcast(newest.select("id")), "id", "left_semi"), ["id"])
+    return rows.orderBy(F.col(TS).desc(), F.col("id").asc())
 
 
 def usage_period_summary(log: DataFrame) -> DataFrame:
@@ -199,24 +206,31 @@ def distinct_query_counts(details: DataFrame) -> DataFrame:
 def query_log_quality(log: DataFrame) -> DataFrame:
     """Ten data-quality counts of the query log, one ``check_name, value`` row each.
 
-    One hash aggregation gathers each execution's copies (copies agree on every column, so
-    grouping by id and the checked columns is grouping by id); a global aggregation then counts
-    rows, distinct rows and the incomplete and comment-only ones among the distinct rows.
+    Each row is reduced to its id and six flags before anything moves; copies of an execution
+    agree on every column, so grouping by id and flags is grouping by id. A global aggregation
+    then counts rows, distinct rows and the flagged ones among the distinct rows. No query text
+    is shuffled.
     """
-    per_id = log.groupBy("id", "workgroup", "database", "query", "statement_type").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
     incomplete = is_blank("workgroup") | is_blank("database") | is_blank("query")
-    comment_only = ~is_blank("query") & (normalize_query_text("query") == "")
+    flags = log.select(
+        "id",
+        is_blank("workgroup").alias("no_workgroup"),
+        is_blank("database").alias("no_database"),
+        is_blank("query").alias("no_query"),
+        F.col("statement_type").isNull().alias("no_type"),
+        (~is_blank("query") & (normalize_query_text("query") == "")).alias("comment_only"),
+        incomplete.alias("incomplete"),
+    )
+    per_id = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("copies"))
     counts = per_id.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count(F.when(is_blank("workgroup"), 1)).alias("missing_workgroup"),
-        F.count(F.when(is_blank("database"), 1)).alias("missing_database"),
-        F.count(F.when(is_blank("query"), 1)).alias("missing_query"),
-        F.count(F.when(F.col("statement_type").isNull(), 1)).alias("missing_statement_type"),
-        F.count(F.when(comment_only, 1)).alias("comment_only"),
-        F.count(F.when(incomplete, 1)).alias("incomplete"),
+        F.count(F.when(F.col("no_workgroup"), 1)).alias("missing_workgroup"),
+        F.count(F.when(F.col("no_database"), 1)).alias("missing_database"),
+        F.count(F.when(F.col("no_query"), 1)).alias("missing_query"),
+        F.count(F.when(F.col("no_type"), 1)).alias("missing_statement_type"),
+        F.count(F.when(F.col("comment_only"), 1)).alias("comment_only"),
+        F.count(F.when(F.col("incomplete"), 1)).alias("incomplete"),
     )
     counts = counts.select(
         "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
