@@ -15,7 +15,8 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -137,12 +138,48 @@ def bucket_daily_average_stream(spark: SparkSession, source_dir: str, result_dir
     return _run_aggregate(agg, result_dir, checkpoint, available_now)
 
 
+def _newest_per_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the highest ``batch`` per group, by aggregation (partial, no sort)."""
+    values = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
+    return newest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def compacted_dir(result_dir: str) -> str:
+    """Where compacted snapshots of an update-mode result are kept."""
+    return result_dir.rstrip("/") + "_compacted"
+
+
+def compact_stream_result(spark: SparkSession, result_dir: str, keys: Sequence[str]) -> str:
+    """Writes the current result as one snapshot ``upto=<last batch>`` next to the batch folders.
+
+    Readers then combine the newest snapshot with only the batches after it, so reading stays
+    cheap however long the stream runs. Batch folders are left in place; retention is the
+    owner's choice.
+    """
+    rows = _all_result_rows(spark, result_dir)
+    upto = rows.agg(F.max("batch")).first()[0]
+    path = os.path.join(compacted_dir(result_dir), f"upto={upto}")
+    _newest_per_group(rows.filter(F.col("batch") <= upto), keys).withColumn("batch", F.lit(upto)).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return path
+
+
+def _all_result_rows(spark: SparkSession, result_dir: str) -> DataFrame:
+    batches = spark.read.parquet(result_dir)
+    try:
+        snaps = spark.read.parquet(compacted_dir(result_dir))
+    except AnalysisException:
+        return batches
+    upto = snaps.agg(F.max("upto")).first()[0]
+    snapshot = snaps.filter(F.col("upto") == upto).drop("upto")
+    return snapshot.unionByName(batches.filter(F.col("batch") > upto))
+
+
 def read_stream_result(spark: SparkSession, result_dir: str, keys: Sequence[str]) -> DataFrame:
     """The current result of an update-mode aggregate: the newest row of each group."""
-    rows = spark.read.parquet(result_dir)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    latest = rows.withColumn("__r", F.row_number().over(newest)).filter(F.col("__r") == 1)
-    return latest.drop("__r", "batch")
+    return _newest_per_group(_all_result_rows(spark, result_dir), keys).drop("batch")
 
 
 def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:

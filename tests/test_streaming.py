@@ -30,5 +30,11 @@ def test_restart_keeps_each_execution_once(spark, scratch):
     sj.land_executions(spark, src, landed, lck).awaitTermination()
     got = {(str(r.date), r.executions) for r in sj.read_stream_result(spark, out, ["date"]).collect()}
     assert got == {("2024-01-01", 2), ("2023-12-30", 1)}
+    sj.compact_stream_result(spark, out, ["date"])
+    third = [("e", "w1", "2024-01-01T12:00:00", "select 9"), ("b", "w1", "2024-01-01T11:00:00", "select 2")]
+    batch(spark, third).coalesce(1).write.mode("append").parquet(src)
+    sj.usage_by_day_stream(spark, src, out, ckpt).awaitTermination()
+    got = {(str(r.date), r.executions) for r in sj.read_stream_result(spark, out, ["date"]).collect()}
+    assert got == {("2024-01-01", 3), ("2023-12-30", 1)}
     ids = sorted(r.id for r in sj.read_landed(spark, landed).collect())
     assert ids == ["a", "b", "c", "d"]
