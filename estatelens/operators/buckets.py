@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.numbers import bytes_to_gib
-from estatelens.functions.time import as_utc, timestamp_literal
+from estatelens.functions.time import as_utc, timestamp_literal, utc_date
 from estatelens.operators.common import append_total_row
 
 DEFAULT_REGION = "us-east-1"
@@ -77,6 +77,28 @@ def daily_metric_average(points: DataFrame, as_of: datetime | str) -> DataFrame:
     )
 
 
+def bucket_size_trend(points: DataFrame) -> DataFrame:
+    """Daily standard-storage bytes per bucket over all landed points, with the change from the
+    bucket's previous day that has points (NULL on its first day).
+
+    Exact repeated points count once; a day's value is the mean of its points. The window runs
+    per bucket over its days only, a month of rows however large the metric table is.
+    """
+    kept = points.filter(
+        (F.col("namespace") == SIZE_NAMESPACE)
+        & (F.col("metric_name") == SIZE_METRIC)
+        & (F.col("storage_type") == SIZE_STORAGE_TYPE)
+    ).distinct()
+    daily = kept.groupBy("sp_connection_name", "region", "bucket_name", utc_date("ts").alias("date")).agg(
+        F.avg("value").alias("average_bytes")
+    )
+    w = Window.partitionBy("sp_connection_name", "region", "bucket_name").orderBy("date")
+    return daily.select(
+        F.col("sp_connection_name").alias("profile_discovery"), "region", "bucket_name", "date", "average_bytes",
+        (F.col("average_bytes") - F.lag("average_bytes").over(w)).alias("change_bytes"),
+    )
+
+
 def bucket_sizes(buckets: DataFrame, points: DataFrame, as_of: datetime | str) -> DataFrame:
     """Size in GiB per bucket from the latest daily average of its own connection, name and region.
 

@@ -205,6 +205,25 @@ def instance_storage(instances: DataFrame, volumes: DataFrame) -> DataFrame:
     )
 
 
+def stopped_instance_storage(instances: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Volumes and GiB attached to stopped instances, per account and region of the instances.
+
+    Storage of a stopped machine is still paid for; this finds it. A volume shared by two
+    stopped instances counts once per instance, as attached storage does everywhere else.
+    """
+    stopped = distinct_by_key(
+        instances.filter(F.col("instance_state") == "stopped").select("instance_id", "account_id", "region"),
+        ["instance_id"],
+    )
+    per = storage_by_instance(volumes)
+    joined = stopped.join(per, "instance_id", "left")
+    return joined.groupBy("account_id", "region").agg(
+        F.count(F.lit(1)).alias("stopped_instances"),
+        F.coalesce(F.sum("volumes"), F.lit(0)).cast("long").alias("volumes"),
+        F.coalesce(F.sum("total_volume_size_gb"), F.lit(0)).cast("long").alias("size_gb"),
+    )
+
+
 def attached_volume_ids(instances: DataFrame, volumes: DataFrame) -> DataFrame:
     """Distinct ids of volumes attached to at least one instance of the inventory."""
     pairs = volume_instance_pairs(volumes).select("instance_id", "volume_id")

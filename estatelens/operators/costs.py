@@ -60,3 +60,17 @@ def cost_by_account_month(costs: DataFrame) -> DataFrame:
         "account_id", "period_start", "unblended_cost", "amortized_cost",
         F.when(follows, F.col("unblended_cost") - prev_cost).alias("change"),
     )
+
+
+def service_cost_share(costs: DataFrame) -> DataFrame:
+    """Each service's USD unblended cost per account and month and its share of the account's month.
+
+    The share is NULL when the account's month sums to zero or has no USD amount. The window
+    runs over the already aggregated services of one account and month.
+    """
+    per_service = costs.groupBy("account_id", "period_start", "service").agg(usd_sum("unblended_cost"))
+    month_total = F.sum("unblended_cost").over(Window.partitionBy("account_id", "period_start"))
+    return per_service.select(
+        "account_id", "period_start", "service", "unblended_cost",
+        F.when(month_total != 0, F.col("unblended_cost") / month_total).alias("share"),
+    )

@@ -50,6 +50,16 @@ def bucket_size_by_account_job(spark: SparkSession, root: str, as_of: datetime |
     return bk.bucket_size_by_account(table(spark, root, "s3_bucket"), points, day)
 
 
+def bucket_size_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily standard-storage bytes per bucket with the change from its previous day."""
+    return bk.bucket_size_trend(table(spark, root, "bucket_metric_points"))
+
+
+def service_cost_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's share of its account's monthly USD unblended cost."""
+    return co.service_cost_share(table(spark, root, COSTS))
+
+
 def monthly_cost_by_region_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly USD cost per connection and region."""
     return co.monthly_cost_by_region(table(spark, root, COSTS))
@@ -145,3 +155,26 @@ SELECT m.account_id, m.period_start, m.unblended_cost, m.amortized_cost, m.unble
 FROM m LEFT JOIN m p ON p.account_id = m.account_id
   AND CAST(p.period_start AT TIME ZONE 'UTC' AS DATE) = CAST((m.period_start AT TIME ZONE 'UTC') - INTERVAL 1 MONTH AS DATE)
 """
+
+BUCKET_SIZE_TREND_SQL = """
+WITH d AS (
+  SELECT sp_connection_name, region, bucket_name,
+         (DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER)) AS date, avg(value) AS average_bytes
+  FROM (SELECT DISTINCT * FROM bucket_metric_points
+        WHERE namespace = 'AWS/S3' AND metric_name = 'BucketSizeBytes' AND storage_type = 'StandardStorage')
+  GROUP BY ALL)
+SELECT sp_connection_name AS profile_discovery, region, bucket_name, date, average_bytes,
+       average_bytes - lag(average_bytes) OVER (PARTITION BY sp_connection_name, region, bucket_name ORDER BY date) AS change_bytes
+FROM d
+"""
+
+SERVICE_COST_SHARE_SQL = f"""
+WITH s AS (
+  SELECT account_id, period_start, service,
+         sum(unblended_cost_amount) FILTER (WHERE unblended_cost_unit = 'USD') AS unblended_cost
+  FROM {COSTS} GROUP BY account_id, period_start, service)
+SELECT account_id, period_start, service, unblended_cost,
+       CASE WHEN sum(unblended_cost) OVER (PARTITION BY account_id, period_start) <> 0
+            THEN unblended_cost / sum(unblended_cost) OVER (PARTITION BY account_id, period_start) END AS share
+FROM s
+"""

@@ -51,6 +51,11 @@ def node_group_shapes_job(spark: SparkSession, root: str) -> DataFrame:
     return cap.node_group_shapes(table(spark, root, "eks_node_group"), cap.catalog_for(shapes, "compute"))
 
 
+def stopped_instance_storage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Volumes and GiB attached to stopped instances per account and region."""
+    return cap.stopped_instance_storage(table(spark, root, "ec2_instance"), table(spark, root, "ebs_volume"))
+
+
 def unknown_shapes_job(spark: SparkSession, root: str) -> DataFrame:
     """Shape names used by the fleet that their catalog lacks."""
     uses = cap.shape_uses(
@@ -256,3 +261,13 @@ SELECT * FROM d
 UNION ALL
 SELECT NULL, 'TOTAL', sum(vcpu), sum(memory_gb), NULL, NULL, NULL, NULL FROM d
 """
+
+STOPPED_INSTANCE_STORAGE_SQL = f"""
+WITH {PAIRS_CTE},
+per AS (SELECT instance_id, count(*) AS volumes, sum(size) AS size FROM pairs GROUP BY instance_id)
+SELECT i.account_id, i.region, count(*) AS stopped_instances,
+       CAST(coalesce(sum(p.volumes), 0) AS BIGINT) AS volumes, CAST(coalesce(sum(p.size), 0) AS BIGINT) AS size_gb
+FROM inst i LEFT JOIN per p ON p.instance_id = i.instance_id
+WHERE i.instance_state = 'stopped'
+GROUP BY i.account_id, i.region
+"""
