@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import buckets as bk
 from estatelens.operators import costs as co
-from estatelens.plans.common import as_of_or_end_of_data, table
+from estatelens.plans.common import as_of_or_end_of_data, publish, table
 
 COSTS = "cost_by_service_usage_type_monthly"
 
@@ -38,10 +38,12 @@ def bucket_daily_average_job(spark: SparkSession, root: str, as_of: datetime | s
     )
 
 
-def bucket_size_report_job(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
-    """Standard-storage GiB per bucket with a TOTAL row."""
+def bucket_size_report_job(
+    spark: SparkSession, root: str, as_of: datetime | str | None = None, out: str | None = None
+) -> DataFrame:
+    """Standard-storage GiB per bucket with a TOTAL row; written as CSV to ``out`` when given."""
     points, day = _points_and_date(spark, root, as_of)
-    return bk.bucket_size_report(table(spark, root, "s3_bucket"), points, day)
+    return publish(bk.bucket_size_report(table(spark, root, "s3_bucket"), points, day), out)
 
 
 def bucket_size_by_account_job(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import capacity as cap
 from estatelens.operators import reports as rep
-from estatelens.plans.common import table
+from estatelens.plans.common import publish, table
 
 
 def shape_catalog_job(spark: SparkSession, root: str) -> DataFrame:
@@ -73,26 +73,33 @@ def fleet_capacity_totals_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def instance_storage_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Attached storage, vCPU and memory per group of alike instances, with a TOTAL row."""
-    return rep.instance_storage_report(
+def instance_storage_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Attached storage, vCPU and memory per group of alike instances, with a TOTAL row.
+
+    Sorted by title with TOTAL last; written as a CSV dataset to ``out`` when given.
+    """
+    report = rep.instance_storage_report(
         table(spark, root, "ec2_instance"), table(spark, root, "ebs_volume"), table(spark, root, "instance_shapes")
     )
+    return publish(report, out)
 
 
-def compute_capacity_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every instance with catalog vCPU and memory, plus a TOTAL row."""
-    return rep.compute_capacity_report(table(spark, root, "ec2_instance"), table(spark, root, "instance_shapes"))
+def compute_capacity_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every instance with catalog vCPU and memory, plus a TOTAL row; written to ``out`` when given."""
+    report = rep.compute_capacity_report(table(spark, root, "ec2_instance"), table(spark, root, "instance_shapes"))
+    return publish(report, out)
 
 
-def db_capacity_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every database instance with catalog vCPU and memory, plus a TOTAL row."""
-    return rep.db_capacity_report(table(spark, root, "rds_db_instance"), table(spark, root, "instance_shapes"))
+def db_capacity_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every database instance with catalog vCPU and memory, plus a TOTAL row; written to ``out`` when given."""
+    report = rep.db_capacity_report(table(spark, root, "rds_db_instance"), table(spark, root, "instance_shapes"))
+    return publish(report, out)
 
 
-def cache_capacity_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every cache cluster with catalog vCPU and memory, plus a TOTAL row."""
-    return rep.cache_capacity_report(table(spark, root, "elasticache_cluster"), table(spark, root, "instance_shapes"))
+def cache_capacity_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every cache cluster with catalog vCPU and memory, plus a TOTAL row; written to ``out`` when given."""
+    report = rep.cache_capacity_report(table(spark, root, "elasticache_cluster"), table(spark, root, "instance_shapes"))
+    return publish(report, out)
 
 
 # Parsed shapes, stated independently: units mean first digit run / first digits-and-dots run.

@@ -18,7 +18,7 @@ from estatelens.operators.reports import (
     instance_storage_report,
 )
 from estatelens.operators.buckets import bucket_size_report
-from estatelens.plans.common import as_of_or_end_of_data, table
+from estatelens.plans.common import as_of_or_end_of_data, publish, table
 from estatelens.sources import files
 from estatelens.sources.schemas import L, S, struct_schema
 from estatelens.sources.tables import read_table
@@ -54,10 +54,7 @@ def instances_in_scope_job(spark: SparkSession, root: str) -> DataFrame:
 
 def etl_job_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per ETL job of the landed listing pages; written as CSV when ``out`` is given and jobs exist."""
-    jobs = ls.flatten_etl_jobs(table(spark, root, "job_pages"))
-    if out is not None:
-        files.write_if_not_empty(jobs, out)
-    return jobs
+    return publish(ls.flatten_etl_jobs(table(spark, root, "job_pages")), out, only_if_rows=True)
 
 
 def etl_jobs_by_profile_region_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.time import as_utc, next_midnight
+from estatelens.sources.files import write_if_not_empty, write_report_csv
 from estatelens.sources.tables import read_table
 
 
@@ -28,3 +29,16 @@ def as_of_or_end_of_data(df: DataFrame, ts_col: str, as_of: datetime | str | Non
     if newest is None:
         return as_utc("1970-01-01T00:00:00")
     return next_midnight(newest)
+
+
+def publish(df: DataFrame, out: str | None, only_if_rows: bool = False) -> DataFrame:
+    """Writes ``df`` as a CSV dataset with a header at ``out`` (overwriting) when a path is given.
+
+    With ``only_if_rows`` a report without rows leaves no output. Returns ``df`` unchanged.
+    """
+    if out is not None:
+        if only_if_rows:
+            write_if_not_empty(df, out)
+        else:
+            write_report_csv(df, out)
+    return df

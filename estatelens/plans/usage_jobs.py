@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import approx
 from estatelens.operators import usage as use
-from estatelens.plans.common import as_of_or_end_of_data, table
+from estatelens.plans.common import as_of_or_end_of_data, publish, table
 
 LOG = "query_execution"
 
@@ -94,23 +94,28 @@ def latest_executions_job(
 
 def query_usage_report_job(
     spark: SparkSession, root: str, as_of: datetime | str | None = None,
-    days: object = use.DEFAULT_DAYS, limit: int | None = use.DEFAULT_LIMIT,
+    days: object = use.DEFAULT_DAYS, limit: int | None = use.DEFAULT_LIMIT, out: str | None = None,
 ) -> DataFrame:
-    """Period summary and six breakdowns of the look-back window, as one long table."""
+    """Period summary and six breakdowns of the look-back window, as one long table.
+
+    Written as CSV to ``out`` when given, unless no usable rows remain.
+    """
     log = _log(spark, root)
-    return use.query_usage_report(log, as_of_or_end_of_data(log, use.TS, as_of), days, limit)
+    report = use.query_usage_report(log, as_of_or_end_of_data(log, use.TS, as_of), days, limit)
+    return publish(report, out, only_if_rows=True)
 
 
 def connection_usage_report_job(
     spark: SparkSession, root: str, names: Sequence[str] | None = None, as_of: datetime | str | None = None,
     days: object = use.DEFAULT_DAYS, limit: int | None = use.DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The query usage report over chosen connections; by default those the connections table lists."""
+    """The query usage report over the named connections; no names means every connection.
+
+    The restriction comes first, so the cap counts only the chosen connections' executions; an
+    unknown name selects nothing. The report date defaults to the end of the whole log.
+    """
     log = _log(spark, root)
-    if names is None:
-        names = [r["connection"] for r in table(spark, root, "connections").select("connection").distinct().collect()]
-    restricted = use.filter_connections(log, names) if names else log.limit(0)
-    return use.query_usage_report(restricted, as_of_or_end_of_data(log, use.TS, as_of), days, limit)
+    return use.connection_usage_report(log, names, as_of_or_end_of_data(log, use.TS, as_of), days, limit)
 
 
 def approx_distinct_queries_by_day_job(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +271,5 @@ rep AS (
 SELECT * FROM rep
 """
 
-CONNECTION_USAGE_REPORT_SQL = QUERY_USAGE_REPORT_SQL.replace(
-    "FROM query_execution)\nWHERE",
-    "FROM query_execution WHERE sp_connection_name IN (SELECT connection FROM connections))\nWHERE",
-)
+# With no names given the report covers every connection.
+CONNECTION_USAGE_REPORT_SQL = QUERY_USAGE_REPORT_SQL

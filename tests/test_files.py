@@ -47,3 +47,18 @@ def test_write_if_not_empty(spark, scratch):
     empty = spark.createDataFrame([], "k string")
     assert files.write_if_not_empty(empty, os.path.join(scratch, "none")) == 0
     assert not os.path.exists(os.path.join(scratch, "none"))
+
+
+def test_report_jobs_write_csv_when_asked(spark, data_dir, scratch):
+    from estatelens.plans.capacity_jobs import instance_storage_report_job
+    from estatelens.plans.usage_jobs import query_usage_report_job
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "storage")
+    report = instance_storage_report_job(spark, root, out=out)
+    back = files.read_report_csv(spark, out)
+    assert back.count() == report.count()
+    assert back.columns == report.columns
+    empty_out = os.path.join(scratch, "usage")
+    query_usage_report_job(spark, root, as_of="2030-01-01T00:00:00Z", days=1, out=empty_out)
+    assert not os.path.exists(empty_out)

@@ -92,3 +92,14 @@ def test_misra_gries_bound_on_a_skewed_partition():
     assert n == len(texts)
     assert 500 - n / 11 <= counts["hot"] <= 500
     assert 120 - n / 11 <= counts.get("warm", 0) <= 120
+
+
+def test_connection_restriction(spark):
+    lg = log(spark)
+    other = lg.limit(1).selectExpr("'e9' AS id", "workgroup", "database", "statement_type",
+                                   "submission_date_time", "query", "'c2' AS sp_connection_name", "region", "account_id")
+    both = lg.unionByName(other)
+    only_c2 = rows(use.connection_usage_report(both, ["c2"], AS_OF, days=3))
+    assert ("summary", "2024-01-28 23:59:59", "2024-01-28 23:59:59", 1, None) in only_c2
+    assert use.connection_usage_report(both, ["nobody"], AS_OF, days=3).count() == 0
+    assert rows(use.connection_usage_report(both, [], AS_OF, days=3)) == rows(use.query_usage_report(both, AS_OF, days=3))
