@@ -1,7 +1,9 @@
-"""Outcome labels for table-collection attempts."""
+"""Outcome labels for table-collection attempts and record counts of collected tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,29 @@ def classify_collection_log(attempts: DataFrame, force: bool = False) -> DataFra
         .otherwise("ignored" if force else "fatal")
     )
     return attempts.withColumn("status", status)
+
+
+def record_counts_by_connection(
+    df: DataFrame, table_name: str, copy_key: Sequence[str] | None = None, rows_unique: bool = False
+) -> DataFrame:
+    """``table_name, profile_discovery, records, distinct_records`` per collecting connection.
+
+    What is hashed to count distinct rows follows what the table promises: with ``rows_unique``
+    every row is distinct and nothing is shuffled beyond the partial counts; with a ``copy_key``
+    rows that agree on it are copies, so distinct keys are counted (only the key moves);
+    otherwise whole rows are compared.
+    """
+    conn = F.col("sp_connection_name").alias("profile_discovery")
+    if rows_unique:
+        counts = df.groupBy(conn).agg(F.count(F.lit(1)).alias("records"))
+        counts = counts.withColumn("distinct_records", F.col("records"))
+    elif copy_key:
+        counts = df.groupBy(conn).agg(
+            F.count(F.lit(1)).alias("records"), F.count_distinct(*[F.col(k) for k in copy_key]).alias("distinct_records")
+        )
+    else:
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        counts = per_row.groupBy(conn).agg(
+            F.sum("__n").cast("long").alias("records"), F.count(F.lit(1)).alias("distinct_records")
+        )
+    return counts.select(F.lit(table_name).alias("table_name"), "profile_discovery", "records", "distinct_records")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import listings as ls
+from estatelens.operators.collection import record_counts_by_connection
 from estatelens.operators import scope as sc
 from estatelens.operators.inventory import COMPUTE_INSTANCE_COLUMNS, buckets, compute_instances, node_groups, service_usage_costs
 from estatelens.operators.reports import (
@@ -62,20 +63,25 @@ def etl_jobs_by_profile_region_job(spark: SparkSession, root: str) -> DataFrame:
     return ls.etl_jobs_by_profile_region(table(spark, root, "job_pages"))
 
 
+# What each resource table promises about repeated rows: a key whose equal rows are copies, or
+# that no row repeats at all. Tables missing here are compared row by row.
+COPY_KEYS = {"ec2_instance": ("instance_id",), "ebs_volume": ("volume_id",), "query_execution": ("id",)}
+UNIQUE_ROW_TABLES = (
+    "rds_db_instance", "elasticache_cluster", "eks_node_group", "cost_by_service_usage_type_monthly", "s3_bucket",
+)
+
+
 def inventory_counts_by_connection_job(spark: SparkSession, root: str) -> DataFrame:
     """Records and distinct records per resource table and connection.
 
-    Each table is grouped by all its columns once (distinct rows with their multiplicity), then
-    per connection; partial aggregation keeps a hot connection from landing in one task.
+    Distinct rows are counted the cheapest way each table's promises allow; partial aggregation
+    keeps a hot connection from landing in one task.
     """
     out = None
     for name in CONNECTION_TABLES:
-        df = read_table(spark, root, name)
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-        counts = per_row.groupBy("sp_connection_name").agg(
-            F.sum("__n").cast("long").alias("records"), F.count(F.lit(1)).alias("distinct_records")
-        ).select(F.lit(name).alias("table_name"), F.col("sp_connection_name").alias("profile_discovery"),
-                 "records", "distinct_records")
+        counts = record_counts_by_connection(
+            read_table(spark, root, name), name, COPY_KEYS.get(name), rows_unique=name in UNIQUE_ROW_TABLES
+        )
         out = counts if out is None else out.unionByName(counts)
     return out
 

@@ -93,3 +93,16 @@ def test_collection_labels(spark):
     forced = [r.status for r in classify_collection_log(attempts, force=True).orderBy("table_name").collect()]
     assert plain == ["ok", "no_data", "denied", "fatal", "fatal"]
     assert forced == ["ok", "no_data", "denied", "fatal", "ignored"]
+
+
+def test_record_counts_each_way(spark):
+    from estatelens.operators.collection import record_counts_by_connection
+
+    df = spark.createDataFrame(
+        [("c1", "a", 1), ("c1", "a", 1), ("c1", "b", 2), ("c2", "z", 9)], "sp_connection_name string, k string, v long"
+    )
+    whole = {tuple(r) for r in record_counts_by_connection(df, "t").collect()}
+    keyed = {tuple(r) for r in record_counts_by_connection(df, "t", ["k"]).collect()}
+    assert whole == keyed == {("t", "c1", 3, 2), ("t", "c2", 1, 1)}
+    unique = {tuple(r) for r in record_counts_by_connection(df.distinct(), "t", rows_unique=True).collect()}
+    assert unique == {("t", "c1", 2, 2), ("t", "c2", 1, 1)}
