@@ -22,7 +22,7 @@ from estatelens.operators.buckets import bucket_size_report
 from estatelens.plans.common import as_of_or_end_of_data, publish, table
 from estatelens.sources import files
 from estatelens.sources.schemas import L, S, struct_schema
-from estatelens.sources.tables import read_table
+from estatelens.sources.tables import read_api_pages, read_table
 
 # Tables a full inventory export covers by default.
 EXPORT_TABLES = (
@@ -58,6 +58,19 @@ def etl_job_report_job(spark: SparkSession, root: str, out: str | None = None) -
     return publish(ls.flatten_etl_jobs(table(spark, root, "job_pages")), out, only_if_rows=True)
 
 
+def query_frequency_report_job(
+    spark: SparkSession, id_pages_path: str, documents_path: str, out: str | None = None
+) -> DataFrame:
+    """Executions per database and query text from landed id listing pages and execution documents.
+
+    Both are JSON Lines read under declared nested schemas. Written as CSV to ``out`` when given
+    and rows exist.
+    """
+    pages = read_api_pages(spark, id_pages_path, "execution_id_pages")
+    docs = read_api_pages(spark, documents_path, "execution_documents")
+    return publish(ls.query_frequency_report(pages, docs), out, only_if_rows=True)
+
+
 def etl_jobs_by_profile_region_job(spark: SparkSession, root: str) -> DataFrame:
     """ETL job counts per profile and region."""
     return ls.etl_jobs_by_profile_region(table(spark, root, "job_pages"))

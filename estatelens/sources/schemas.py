@@ -112,3 +112,23 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Tables that the bulk export knows how to read under a declared schema.
 INVENTORY_TABLES = tuple(SCHEMAS)
+
+# Landed API responses, one JSON document per line, each tagged with the profile and region (and
+# workgroup for execution listings) it was collected for.
+NAME_STRUCT = struct_schema(("Name", S))
+API_SCHEMAS: dict[str, T.StructType] = {
+    "workgroup_pages": struct_schema(
+        ("profile", S), ("region", S), ("WorkGroups", T.ArrayType(NAME_STRUCT)), ("NextToken", S),
+    ),
+    "execution_id_pages": struct_schema(
+        ("profile", S), ("region", S), ("workgroup", S), ("QueryExecutionIds", T.ArrayType(S)), ("NextToken", S),
+    ),
+    "execution_documents": struct_schema(
+        ("profile", S), ("region", S), ("id", S),
+        ("QueryExecution", struct_schema(
+            ("Query", S), ("QueryExecutionContext", struct_schema(("Database", S))),
+        )),
+    ),
+    "bucket_pages": struct_schema(("profile", S), ("Buckets", T.ArrayType(NAME_STRUCT))),
+    "bucket_locations": struct_schema(("profile", S), ("bucket_name", S), ("location", S)),
+}

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.sources.schemas import SCHEMAS
+from estatelens.sources.schemas import API_SCHEMAS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -48,3 +48,11 @@ def scan_resource_table(spark: SparkSession, root: str, table: str, fmt: str = "
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Several landed tables, in the order asked for."""
     return [read_table(spark, root, n) for n in names]
+
+
+def read_api_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Landed API responses of one kind (see ``API_SCHEMAS``), JSON Lines under a declared nested schema.
+
+    Only the fields the schema names are parsed; anything else in the documents is skipped.
+    """
+    return spark.read.schema(API_SCHEMAS[kind]).json(path)

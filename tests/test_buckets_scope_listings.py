@@ -106,3 +106,25 @@ def test_record_counts_each_way(spark):
     assert whole == keyed == {("t", "c1", 3, 2), ("t", "c2", 1, 1)}
     unique = {tuple(r) for r in record_counts_by_connection(df.distinct(), "t", rows_unique=True).collect()}
     assert unique == {("t", "c1", 2, 2), ("t", "c2", 1, 1)}
+
+
+def test_api_pages_read_as_nested_json(spark, scratch):
+    import json
+    import os
+
+    from estatelens.plans.collection_jobs import query_frequency_report_job
+
+    pages, docs = os.path.join(scratch, "pages.json"), os.path.join(scratch, "docs.json")
+    with open(pages, "w") as f:
+        f.write(json.dumps({"profile": "p", "region": "r", "workgroup": "w", "QueryExecutionIds": ["q1", "q2", "None", ""],
+                            "NextToken": "t", "Extra": {"ignored": 1}}) + "\n")
+        f.write(json.dumps({"profile": "p", "region": "r", "workgroup": "w"}) + "\n")
+    with open(docs, "w") as f:
+        f.write(json.dumps({"profile": "p", "region": "r", "id": "q1",
+                            "QueryExecution": {"Query": "select\n1", "QueryExecutionContext": {"Database": "db"}}}) + "\n")
+        f.write(json.dumps({"profile": "p", "region": "other", "id": "q2",
+                            "QueryExecution": {"Query": "select 2", "QueryExecutionContext": {}}}) + "\n")
+    out = os.path.join(scratch, "freq")
+    got = [tuple(r) for r in query_frequency_report_job(spark, pages, docs, out=out).collect()]
+    assert got == [("db", "select 1", 1)]
+    assert os.path.isdir(out)
