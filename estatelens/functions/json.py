@@ -20,6 +20,16 @@ def json_string_array(col: Column | str) -> Column:
     return F.from_json(_col(col), "array<string>")
 
 
+def explode_json_strings(col: Column | str) -> Column:
+    """One row per element of a JSON array of strings, repeats kept; NULL or ``[]`` gives no row."""
+    return F.explode(json_string_array(col))
+
+
+def explode_json_objects(col: Column | str, schema: str) -> Column:
+    """One row per element of a JSON array of objects, parsed with ``schema`` (a struct DDL)."""
+    return F.explode(F.from_json(_col(col), f"array<{schema}>"))
+
+
 def json_array_size(col: Column | str) -> Column:
     """Number of elements of a JSON array: 0 for ``[]``, NULL for NULL or a non-array."""
     return F.json_array_length(_col(col))

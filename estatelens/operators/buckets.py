@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.numbers import bytes_to_gib
 from estatelens.functions.time import as_utc, timestamp_literal, utc_date
-from estatelens.operators.common import append_total_row
 
 DEFAULT_REGION = "us-east-1"
 PERIOD_SECONDS = 86400
@@ -99,16 +98,25 @@ def bucket_size_trend(points: DataFrame) -> DataFrame:
     )
 
 
+def pick_bucket_datapoint(daily: DataFrame) -> DataFrame:
+    """One daily average per connection, region and bucket: the one of the latest period with data."""
+    return daily.groupBy("sp_connection_name", "region", "bucket_name").agg(
+        F.max_by("average_bytes", "period_start").alias("average_bytes")
+    )
+
+
+def bucket_size_total(sizes: DataFrame) -> DataFrame:
+    """The sum of the already truncated bucket sizes as ``DECIMAL(20, 2)``; 0.00 when there are none."""
+    return sizes.agg(F.coalesce(F.sum("size_gb"), F.lit(0)).cast("decimal(20,2)").alias("size_gb"))
+
+
 def bucket_sizes(buckets: DataFrame, points: DataFrame, as_of: datetime | str) -> DataFrame:
     """Size in GiB per bucket from the latest daily average of its own connection, name and region.
 
     Buckets without points in the range give no row. Columns: ``profile_discovery, bucket_name,
     region, size_gb, account_id``.
     """
-    daily = daily_metric_average(points, as_of)
-    latest = daily.groupBy("sp_connection_name", "region", "bucket_name").agg(
-        F.max_by("average_bytes", "period_start").alias("average_bytes")
-    )
+    latest = pick_bucket_datapoint(daily_metric_average(points, as_of))
     located = buckets.select(
         "sp_connection_name", F.col("title").alias("bucket_name"),
         default_bucket_region("location_constraint").alias("region"), "account_id",
@@ -130,9 +138,7 @@ def join_bucket_sizes(listing: DataFrame, locations: DataFrame, daily: DataFrame
     located = listing.join(locations, ["profile", "bucket_name"], "left").select(
         "profile", "bucket_name", default_bucket_region("location").alias("region")
     )
-    latest = daily.groupBy(F.col("sp_connection_name").alias("profile"), "region", "bucket_name").agg(
-        F.max_by("average_bytes", "period_start").alias("average_bytes")
-    )
+    latest = pick_bucket_datapoint(daily).withColumnRenamed("sp_connection_name", "profile")
     sized = located.join(latest, ["profile", "bucket_name", "region"], "inner")
     return sized.select(
         F.col("profile").alias("profile_discovery"), "bucket_name", "region", bytes_to_gib("average_bytes").alias("size_gb")
@@ -142,13 +148,11 @@ def join_bucket_sizes(listing: DataFrame, locations: DataFrame, daily: DataFrame
 def bucket_size_report(buckets: DataFrame, points: DataFrame, as_of: datetime | str) -> DataFrame:
     """Per-bucket standard-storage GiB with a last ``TOTAL`` row (0.00 when there is no bucket)."""
     sizes = bucket_sizes(buckets, points, as_of).drop("account_id")
-    with_total = append_total_row(sizes, "profile_discovery", ["size_gb"])
-    with_total = with_total.select(
-        "profile_discovery", "bucket_name", "region",
-        F.when(F.col("profile_discovery") == "TOTAL", F.coalesce(F.col("size_gb"), F.lit(0).cast("decimal(20,2)")))
-        .otherwise(F.col("size_gb")).cast("decimal(20,2)").alias("size_gb"),
+    total = bucket_size_total(sizes).select(
+        F.lit("TOTAL").alias("profile_discovery"), F.lit(None).cast("string").alias("bucket_name"),
+        F.lit(None).cast("string").alias("region"), "size_gb",
     )
-    return with_total
+    return sizes.unionByName(total)
 
 
 def bucket_size_by_account(buckets: DataFrame, points: DataFrame, as_of: datetime | str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from estatelens.functions.json import (
     attachment_instance_ids,
     canonical_json_object,
+    explode_json_strings,
     json_field_text,
-    json_string_array,
 )
 from estatelens.functions.numbers import coerce_number, extract_quantity
 from estatelens.operators.common import BROADCAST_MAX_ROWS, checked_dimension, decimal_sum, distinct_by_key
@@ -136,23 +136,31 @@ def instance_ids(instances: DataFrame) -> DataFrame:
     return instances.select("instance_id").distinct()
 
 
-def attached_volume_edges(instances: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Edge table ``instance_id, volume_id, size``; instances without volumes keep one NULL edge.
+def join_attached_volumes(instances: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Each distinct instance row with every volume attached to it (``volume_id, size``).
 
-    Written as an inner join plus an anti join rather than one outer join: an instance that owns
-    a third of all volumes then only lengthens the probe side, which adaptive execution can split,
-    and the anti join sees the volume side already reduced to distinct instance ids.
+    A volume matches when any attachment's ``InstanceId`` equals the instance id; a pair matches
+    once, a shared volume matches each of its instances, and an instance without volumes keeps
+    one row with NULL volume columns. Written as an inner join plus an anti join rather than one
+    outer join: an instance that owns a third of all volumes then only lengthens the probe side,
+    which adaptive execution can split, and the anti join sees the volume side already reduced to
+    distinct instance ids.
     """
-    ids = instance_ids(instances)
+    inst = instances.distinct()
     pairs = volume_instance_pairs(volumes)
-    matched = pairs.join(ids, "instance_id", "inner").select("instance_id", "volume_id", "size")
+    matched = pairs.join(inst, "instance_id", "inner")
     owners = pairs.select("instance_id").distinct()
-    lonely = ids.join(owners, "instance_id", "left_anti").select(
-        "instance_id", F.lit(None).cast("string").alias("volume_id"), F.lit(None).cast("long").alias("size")
+    lonely = inst.join(owners, "instance_id", "left_anti").select(
+        "*", F.lit(None).cast("string").alias("volume_id"), F.lit(None).cast("long").alias("size")
     )
     return matched.unionByName(lonely)
 
 
+def attached_volume_edges(instances: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Edge table ``instance_id, volume_id, size``; instances without volumes keep one NULL edge."""
+    return join_attached_volumes(instances.select("instance_id"), volumes).select("instance_id", "volume_id", "size")
+
+
 def storage_by_instance(volumes: DataFrame) -> DataFrame:
     """``instance_id, volumes, total_volume_size_gb`` summed over distinct attached pairs.
 
@@ -297,7 +305,7 @@ def node_group_types(node_groups: DataFrame) -> DataFrame:
 
     A NULL or empty array gives no row. The element is in column ``instance_type``.
     """
-    return node_groups.withColumn("instance_type", F.explode(json_string_array("instance_types")))
+    return node_groups.withColumn("instance_type", explode_json_strings("instance_types"))
 
 
 def node_group_shapes(node_groups: DataFrame, compute: DataFrame) -> DataFrame:

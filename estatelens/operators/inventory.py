@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.json import json_array_size, json_field_text, json_string_array
+from estatelens.functions.json import explode_json_strings, json_array_size, json_field_text, json_string_array
 from estatelens.operators.common import distinct_by_key
 from estatelens.sources.schemas import COST_MEASURES
 
@@ -86,14 +86,13 @@ def node_groups(df: DataFrame, keep_empty: bool = False) -> DataFrame:
     Scaling bounds are the JSON text of ``DesiredSize``, ``MaxSize`` and ``MinSize``. A NULL or
     empty ``instance_types`` gives no row unless ``keep_empty`` keeps one with a NULL type.
     """
-    explode = F.explode_outer if keep_empty else F.explode
     return df.select(
         "region", "title", "status", "cluster_name", "nodegroup_name",
         json_field_text("scaling_config", "DesiredSize").alias("scaling_desiredsize"),
         json_field_text("scaling_config", "MaxSize").alias("scaling_maxsize"),
         json_field_text("scaling_config", "MinSize").alias("scaling_minsize"),
         "ami_type", "capacity_type", "release_version", "version",
-        explode(json_string_array("instance_types")).alias("instance_types"),
+        (explode_json_strings("instance_types") if not keep_empty else F.explode_outer(json_string_array("instance_types"))).alias("instance_types"),
         "disk_size", "account_id", profile_discovery(),
     )
 
@@ -136,6 +135,11 @@ def service_usage_costs(df: DataFrame) -> DataFrame:
     )
 
 
+def cost_by_service_usage_monthly(df: DataFrame) -> DataFrame:
+    """The monthly cost report per account, service and usage type (see ``service_usage_costs``)."""
+    return service_usage_costs(df)
+
+
 def cost_by_region_monthly(df: DataFrame) -> DataFrame:
     """Monthly cost per connection and region with the seven amount and unit pairs."""
     return df.select(profile_discovery(), "estimated", "period_start", "period_end", "region", *_measures())

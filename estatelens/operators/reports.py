@@ -29,6 +29,11 @@ def sort_with_total_last(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(is_total.asc(), *[F.col(k).asc_nulls_last() for k in keys])
 
 
+def sort_by_title(storage: DataFrame) -> DataFrame:
+    """The storage report sorted by title ascending (NULL last), ties by the other keys, TOTAL last."""
+    return sort_with_total_last(storage, "title", "instance_type", "operating_system", "instance_state", "tags")
+
+
 def instance_storage_report(instances: DataFrame, volumes: DataFrame, shapes: DataFrame) -> DataFrame:
     """Attached storage, vCPU and memory per group of alike instances, with a fleet TOTAL row.
 
@@ -39,7 +44,7 @@ def instance_storage_report(instances: DataFrame, volumes: DataFrame, shapes: Da
     storage = instance_storage(instances, volumes)
     enriched = enrich_with_shapes(storage, catalog_for(shapes, "compute"), "instance_type")
     report = append_total_row(enriched, "instance_type", CAPACITY, TOTAL)
-    return sort_with_total_last(report, "title", "instance_type", "operating_system", "instance_state", "tags")
+    return sort_by_title(report)
 
 
 def compute_capacity_report(instances: DataFrame, shapes: DataFrame) -> DataFrame:

@@ -184,9 +184,14 @@ def rank_top(counts: DataFrame, k: int = DEFAULT_TOP, text_col: str = "query_nor
     return top.withColumn("rank", F.row_number().over(order))
 
 
+def rank_top_queries(counts: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
+    """The ``k`` most executed normalized texts of ``query_norm, executions`` counts, ranked 1..k."""
+    return rank_top(counts, k, "query_norm")
+
+
 def top_queries(log: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     """The ``k`` most executed normalized queries: ``rank, preview, executions``."""
-    ranked = rank_top(normalized_query_counts(log), k)
+    ranked = rank_top_queries(normalized_query_counts(log), k)
     return ranked.select(F.col("rank").cast("int"), preview_text("query_norm").alias("preview"), "executions")
 
 

@@ -101,3 +101,10 @@ def test_shape_catalog_rejects_repeated_keys(spark):
     dup = shapes(spark).unionByName(shapes(spark))
     with pytest.raises(ValueError):
         cap.catalog_for(dup, "compute")
+
+
+def test_join_attached_volumes_keeps_instance_columns(spark):
+    rows = cap.join_attached_volumes(instances(spark).select("instance_id", "title"), volumes(spark)).collect()
+    got = sorted((r.instance_id, r.title, r.volume_id) for r in rows if r.volume_id is not None)
+    assert got == [("i-1", "web", "v1"), ("i-1", "web", "v3"), ("i-2", "web", "v2"), ("i-3", "db", "v3"), ("i-3", "db", "v4")]
+    assert [(r.instance_id, r.volume_id) for r in rows if r.volume_id is None] == [("i-4", None)]

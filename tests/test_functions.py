@@ -88,3 +88,13 @@ def test_utc_expressions_ignore_session_zone(spark):
     assert row[0] == "2024-01-30"
     assert row[1] == "2024-01-30 23:30:15"
     assert row[2] == 1706655600
+
+
+def test_explode_json_helpers(spark):
+    from estatelens.functions.json import explode_json_objects, explode_json_strings
+
+    df = spark.createDataFrame([('["a","a"]',), ("[]",), (None,)], "v string")
+    assert [r[0] for r in df.select(explode_json_strings("v")).collect()] == ["a", "a"]
+    objs = spark.createDataFrame([('[{"InstanceId":"i-1","Device":"x"},{"Device":"y"}]',)], "v string")
+    got = [tuple(r[0]) for r in objs.select(explode_json_objects("v", "struct<InstanceId:string,Device:string>")).collect()]
+    assert got == [("i-1", "x"), (None, "y")]
