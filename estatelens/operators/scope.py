@@ -47,7 +47,7 @@ def expand_region_scope(
     scoped = connections.filter(~is_blank("profile")).select(
         "connection", "profile", F.explode(F.array_distinct(expanded)).alias("region")
     )
-    return scoped.dropDuplicates(["connection", "region"])
+    return scoped.distinct()
 
 
 def union_accounts(frames_by_connection: Mapping[str, DataFrame]) -> DataFrame:
