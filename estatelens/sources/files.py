@@ -1,7 +1,7 @@
 """CSV report files: writing, reading back under a declared schema, mixed encodings and exports.
 
 Reports are written with Spark's own CSV writer as datasets (one folder, several part files,
-each with the header), so no report ever passes through one task or the driver.
+each with the header), so no report ever passes through one task or the Spark driver process.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def utf8_files(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], li
     """Splits the files found under ``paths`` into wholly valid UTF-8 files and the others.
 
     Every line of every file is checked in parallel; only the per-file verdicts (one row per
-    file) reach the driver.
+    file) reach the Spark driver process.
     """
     lines = spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("file"), F.is_valid_utf8("value").alias("ok"))
     verdicts = lines.groupBy("file").agg(F.bool_and("ok").alias("ok")).collect()
