@@ -103,3 +103,14 @@ def test_connection_restriction(spark):
     assert ("summary", "2024-01-28 23:59:59", "2024-01-28 23:59:59", 1, None) in only_c2
     assert use.connection_usage_report(both, ["nobody"], AS_OF, days=3).count() == 0
     assert rows(use.connection_usage_report(both, [], AS_OF, days=3)) == rows(use.query_usage_report(both, AS_OF, days=3))
+
+
+def test_latest_executions_ties_and_no_cap(spark):
+    lg = log(spark)
+    same = lg.filter("id = 'e5'").selectExpr("'e0' AS id", "workgroup", "database", "statement_type",
+                                             "submission_date_time", "query", "sp_connection_name", "region", "account_id")
+    both = lg.unionByName(same)
+    capped = [r.id for r in use.latest_executions(both, AS_OF, days=3, limit=2).collect()]
+    assert capped == ["e0", "e5"]
+    everything = [r.id for r in use.latest_executions(both, AS_OF, days=3, limit=None).collect()]
+    assert everything == ["e0", "e5", "e4", "e3", "e2", "e1"]
