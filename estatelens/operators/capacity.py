@@ -257,6 +257,17 @@ def unattached_volumes(volumes: DataFrame, instances: DataFrame) -> DataFrame:
     )
 
 
+def unattached_volume_sizes(volumes: DataFrame, instances: DataFrame) -> DataFrame:
+    """``volume_id, size, volume_type, account_id, region`` of each volume attached to no instance.
+
+    The narrow form of ``unattached_volumes`` for roll-ups: no attachment text is shuffled.
+    """
+    vols = distinct_by_key(
+        volumes.select("volume_id", "size", "volume_type", "account_id", "region"), ["volume_id"]
+    )
+    return vols.join(attached_volume_ids(instances, volumes), "volume_id", "left_anti")
+
+
 def volume_storage_by_account_region(volumes: DataFrame, instances: DataFrame) -> DataFrame:
     """Volume count and GiB per account and region, split into attached and unattached GiB."""
     vols = distinct_by_key(volumes.select("volume_id", "size", "account_id", "region"), ["volume_id"])

@@ -74,3 +74,63 @@ def service_cost_share(costs: DataFrame) -> DataFrame:
         "account_id", "period_start", "service", "unblended_cost",
         F.when(month_total != 0, F.col("unblended_cost") / month_total).alias("share"),
     )
+
+
+# Usage types that bill GiB-months of block storage: "<region code>-VolumeUsage[.<suffix>]".
+VOLUME_USAGE = r"VolumeUsage(\.[A-Za-z0-9]+)?$"
+# Billing suffixes that differ from the volume type names: no suffix is magnetic ("standard"),
+# ".piops" is provisioned-IOPS io1; every other suffix is the volume type itself.
+VOLUME_USAGE_TYPES = {"": "standard", "piops": "io1"}
+STORAGE_UNIT = "GB-Mo"
+
+
+def volume_type_of_usage(col: Column | str) -> Column:
+    """The volume type a storage usage type bills (``USE1-VolumeUsage.gp3`` is ``gp3``), else NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    suffix = F.regexp_extract(c, VOLUME_USAGE, 1).substr(2, 64)
+    mapped = F.coalesce(
+        *[F.when(suffix == k, F.lit(v)) for k, v in VOLUME_USAGE_TYPES.items()], suffix
+    )
+    return F.when(c.rlike(VOLUME_USAGE), mapped)
+
+
+def volume_storage_rates(costs: DataFrame) -> DataFrame:
+    """USD per GiB-month for each account, region and volume type, from its newest billed month.
+
+    A month's rate is its USD unblended cost over its GiB-months of that volume type. Only months
+    in which both sums are positive count, so a month of credits alone gives no rate. Columns:
+    ``account_id, region, volume_type, rate_month, usd_per_gb_month``.
+    """
+    billed = costs.filter(F.col("usage_quantity_unit") == STORAGE_UNIT).select(
+        "account_id", "region", volume_type_of_usage("usage_type").alias("volume_type"), "period_start",
+        F.col("usage_quantity_amount").alias("gb_months"),
+        F.when(F.col("unblended_cost_unit") == CURRENCY, F.col("unblended_cost_amount")).alias("usd"),
+    ).filter(F.col("volume_type").isNotNull())
+    monthly = billed.groupBy("account_id", "region", "volume_type", "period_start").agg(
+        F.sum("gb_months").alias("gb_months"), F.sum("usd").alias("usd")
+    ).filter((F.col("gb_months") > 0) & (F.col("usd") > 0))
+    newest = monthly.groupBy("account_id", "region", "volume_type").agg(
+        F.max(F.struct("period_start", "usd", "gb_months")).alias("m")
+    )
+    return newest.select(
+        "account_id", "region", "volume_type", F.col("m.period_start").alias("rate_month"),
+        (F.col("m.usd") / F.col("m.gb_months")).alias("usd_per_gb_month"),
+    )
+
+
+def unattached_volume_cost(unattached: DataFrame, costs: DataFrame) -> DataFrame:
+    """Monthly USD that unattached volumes cost, per account, region and volume type.
+
+    ``unattached`` holds one row per unattached volume (``account_id, region, volume_type,
+    size``). Its GiB are priced at the rate of the same account, region and type; with no billed
+    month for them, rate and cost are NULL. Both sides are aggregated to one row per group before
+    they meet.
+    """
+    per = unattached.groupBy("account_id", "region", "volume_type").agg(
+        F.count(F.lit(1)).alias("volumes"), F.sum("size").cast("long").alias("size_gb")
+    )
+    priced = per.join(volume_storage_rates(costs), ["account_id", "region", "volume_type"], "left")
+    return priced.select(
+        "account_id", "region", "volume_type", "volumes", "size_gb", "rate_month", "usd_per_gb_month",
+        (F.col("size_gb") * F.col("usd_per_gb_month")).alias("monthly_cost"),
+    )

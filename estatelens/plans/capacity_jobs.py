@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import capacity as cap
+from estatelens.operators import costs as co
 from estatelens.operators import reports as rep
 from estatelens.plans.common import publish, table
 
@@ -29,6 +30,12 @@ def unattached_volumes_job(spark: SparkSession, root: str) -> DataFrame:
     return cap.unattached_volumes(table(spark, root, "ebs_volume"), table(spark, root, "ec2_instance"))
 
 
+def unattached_volume_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly USD of unattached volumes per account, region and type, priced by the cost facts."""
+    unattached = cap.unattached_volume_sizes(table(spark, root, "ebs_volume"), table(spark, root, "ec2_instance"))
+    return co.unattached_volume_cost(unattached, table(spark, root, "cost_by_service_usage_type_monthly"))
+
+
 def volume_storage_by_account_region_job(spark: SparkSession, root: str) -> DataFrame:
     """Volume count and GiB per account and region, attached and unattached."""
     return cap.volume_storage_by_account_region(table(spark, root, "ebs_volume"), table(spark, root, "ec2_instance"))
@@ -150,6 +157,31 @@ SELECT volume_id, size, volume_type, state, account_id, region,
 FROM vols WHERE volume_id NOT IN (SELECT volume_id FROM pairs)
 """
 
+UNATTACHED_VOLUME_COST_SQL = f"""
+WITH {PAIRS_CTE},
+un AS (
+  SELECT account_id, region, volume_type, count(*) AS volumes, CAST(sum(size) AS BIGINT) AS size_gb
+  FROM vols WHERE volume_id NOT IN (SELECT volume_id FROM pairs) GROUP BY ALL),
+billed AS (
+  SELECT account_id, region, period_start,
+         CASE regexp_extract(usage_type, 'VolumeUsage(\\.[A-Za-z0-9]+)?$', 1)
+           WHEN '' THEN 'standard' WHEN '.piops' THEN 'io1'
+           ELSE substr(regexp_extract(usage_type, 'VolumeUsage(\\.[A-Za-z0-9]+)?$', 1), 2) END AS volume_type,
+         sum(usage_quantity_amount) AS gb_months,
+         sum(unblended_cost_amount) FILTER (WHERE unblended_cost_unit = 'USD') AS usd
+  FROM cost_by_service_usage_type_monthly
+  WHERE usage_quantity_unit = 'GB-Mo' AND regexp_matches(usage_type, 'VolumeUsage(\\.[A-Za-z0-9]+)?$')
+  GROUP BY ALL),
+rates AS (
+  SELECT account_id, region, volume_type, max(period_start) AS rate_month,
+         arg_max(usd / gb_months, period_start) AS usd_per_gb_month
+  FROM billed WHERE gb_months > 0 AND usd > 0 GROUP BY ALL)
+SELECT u.account_id, u.region, u.volume_type, u.volumes, u.size_gb, r.rate_month, r.usd_per_gb_month,
+       u.size_gb * r.usd_per_gb_month AS monthly_cost
+FROM un u LEFT JOIN rates r
+  ON r.account_id = u.account_id AND r.region = u.region AND r.volume_type = u.volume_type
+"""
+
 VOLUME_STORAGE_BY_ACCOUNT_REGION_SQL = f"""
 WITH {PAIRS_CTE}
 SELECT account_id, region, count(*) AS volumes, CAST(sum(size) AS BIGINT) AS size_gb,

@@ -108,3 +108,44 @@ def test_join_attached_volumes_keeps_instance_columns(spark):
     got = sorted((r.instance_id, r.title, r.volume_id) for r in rows if r.volume_id is not None)
     assert got == [("i-1", "web", "v1"), ("i-1", "web", "v3"), ("i-2", "web", "v2"), ("i-3", "db", "v3"), ("i-3", "db", "v4")]
     assert [(r.instance_id, r.volume_id) for r in rows if r.volume_id is None] == [("i-4", None)]
+
+
+def test_unattached_volume_cost_prices_newest_billed_month(spark):
+    import datetime as dt
+
+    from estatelens.operators import costs as co
+
+    def month(m):
+        return dt.datetime(2026, m, 1, tzinfo=dt.timezone.utc)
+
+    def fact(usage_type, m, gb, usd, unit="GB-Mo", region="us-east-1"):
+        return dict(account_id="012345678901", region=region, service="Block Storage", usage_type=usage_type,
+                    period_start=month(m), period_end=month(m + 1), usage_quantity_amount=gb,
+                    usage_quantity_unit=unit, unblended_cost_amount=usd, unblended_cost_unit="USD",
+                    sp_connection_name="prod_012345678901")
+
+    costs = frame(spark, "cost_by_service_usage_type_monthly", [
+        fact("USE1-VolumeUsage.gp3", 1, 100.0, 8.0),
+        fact("USE1-VolumeUsage.gp3", 2, 100.0, 10.0),
+        fact("USE1-VolumeUsage.gp3", 3, 50.0, -4.0),  # a month of credits gives no rate
+        fact("USE1-VolumeUsage", 2, 10.0, 0.5),  # magnetic storage has no suffix
+        fact("USE1-VolumeUsage.piops", 2, 20.0, 2.5),  # provisioned-IOPS io1
+        fact("USE1-VolumeP-IOPS.io2", 2, 1000.0, 65.0, unit="IOPS-Mo"),
+        fact("USE1-VolumeUsage.st1", 2, 10.0, 1.0, unit=None),
+        fact("USE1-SnapshotUsage", 2, 10.0, 0.5),
+        fact("APS1-VolumeUsage.gp3", 2, 10.0, 1.0, region="ap-southeast-1"),
+    ])
+    un = frame(spark, "ebs_volume", [
+        dict(volume_id=v, size=s, volume_type=t, **COMMON)
+        for v, s, t in [("a", 10, "gp3"), ("b", 30, "gp3"), ("c", 4, "standard"), ("d", 8, "io1"),
+                        ("e", 5, "st1"), ("f", 6, None)]
+    ])
+    got = {r.volume_type: r for r in co.unattached_volume_cost(un, costs).collect()}
+    assert set(got) == {"gp3", "standard", "io1", "st1", None}
+    assert (got["gp3"].volumes, got["gp3"].size_gb) == (2, 40)
+    assert got["gp3"].rate_month.replace(tzinfo=None) == month(2).replace(tzinfo=None)
+    assert abs(got["gp3"].usd_per_gb_month - 0.1) < 1e-12 and abs(got["gp3"].monthly_cost - 4.0) < 1e-9
+    assert abs(got["standard"].monthly_cost - 0.2) < 1e-9
+    assert abs(got["io1"].monthly_cost - 1.0) < 1e-9
+    assert got["st1"].usd_per_gb_month is None and got["st1"].monthly_cost is None
+    assert got[None].size_gb == 6 and got[None].monthly_cost is None
