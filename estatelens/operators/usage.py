@@ -159,6 +159,38 @@ def workgroup_daily_usage(log: DataFrame) -> DataFrame:
     )
 
 
+def workgroup_last_use(log: DataFrame, as_of: datetime | str, days: object = DEFAULT_DAYS) -> DataFrame:
+    """When each workgroup of each connection and region last ran a complete execution.
+
+    Every workgroup named by a row of the log appears, also one with incomplete rows only.
+    ``executions`` counts its complete executions, ``recent_executions`` those of the look-back
+    window, ``last_execution`` is the newest complete one (NULL when none) and
+    ``days_since_last`` the UTC days from it to ``as_of``. ``idle`` marks workgroups without a
+    complete execution in the window: collection targets that nobody uses. Idle ones come
+    first, longest unused first.
+    """
+    keys = ["sp_connection_name", "region", "workgroup"]
+    when = as_utc(as_of)
+    cutoff = when - timedelta(days=lookback_days(days))
+    ex = distinct_by_key(
+        log.filter(~is_blank("workgroup")).select("id", *keys, TS, is_complete().alias("complete")), ["id"]
+    )
+    done = F.col("complete")
+    per = ex.groupBy(*keys).agg(
+        F.count(F.when(done, 1)).alias("executions"),
+        F.count(F.when(done & (F.col(TS) >= timestamp_literal(cutoff)), 1)).alias("recent_executions"),
+        F.max(F.when(done, F.col(TS))).alias("last_execution"),
+    )
+    out = per.select(
+        *keys, "executions", "recent_executions", "last_execution",
+        F.datediff(F.lit(when.date()), utc_date("last_execution")).alias("days_since_last"),
+        (F.col("recent_executions") == 0).alias("idle"),
+    )
+    return out.orderBy(
+        F.col("idle").desc(), F.col("last_execution").asc_nulls_first(), *[F.col(k).asc() for k in keys]
+    )
+
+
 def normalized_executions(log: DataFrame, *extra: str) -> DataFrame:
     """Complete executions, one per id, with their normalized text in ``query_norm``."""
     ex = executions(log, ["query", *extra])

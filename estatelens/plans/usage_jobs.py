@@ -62,6 +62,14 @@ def workgroup_daily_usage_job(spark: SparkSession, root: str) -> DataFrame:
     return use.workgroup_daily_usage(_log(spark, root))
 
 
+def workgroup_last_use_job(
+    spark: SparkSession, root: str, as_of: datetime | str | None = None, days: object = use.DEFAULT_DAYS
+) -> DataFrame:
+    """Last complete execution per workgroup, with the idle ones of the look-back window first."""
+    log = _log(spark, root)
+    return use.workgroup_last_use(log, as_of_or_end_of_data(log, use.TS, as_of), days)
+
+
 def normalized_query_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Complete executions per normalized query text."""
     return use.normalized_query_counts(_log(spark, root))
@@ -251,6 +259,24 @@ WHERE submission_date_time >= {AS_OF_EXPR} - INTERVAL 30 DAY
 ORDER BY submission_date_time DESC, id LIMIT 10000
 """
 
+WORKGROUP_LAST_USE_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT id, sp_connection_name, region, workgroup, submission_date_time,
+         coalesce(database, '') <> '' AND coalesce(query, '') <> '' AS complete
+  FROM query_execution WHERE coalesce(workgroup, '') <> ''),
+g AS (
+  SELECT sp_connection_name, region, workgroup,
+         count(*) FILTER (WHERE complete) AS executions,
+         count(*) FILTER (WHERE complete AND submission_date_time >= {AS_OF_EXPR} - INTERVAL 30 DAY) AS recent_executions,
+         max(submission_date_time) FILTER (WHERE complete) AS last_execution
+  FROM d GROUP BY ALL)
+SELECT *,
+       CAST((DATE '1970-01-01' + CAST(floor(epoch({AS_OF_EXPR}) / 86400) AS INTEGER))
+            - (DATE '1970-01-01' + CAST(floor(epoch(last_execution) / 86400) AS INTEGER)) AS INTEGER) AS days_since_last,
+       recent_executions = 0 AS idle
+FROM g
+"""
+
 QUERY_USAGE_REPORT_SQL = f"""
 WITH w AS ({LATEST_EXECUTIONS_SQL}),
 k AS (SELECT * FROM w WHERE coalesce(workgroup, '') <> '' AND coalesce(database, '') <> '' AND coalesce(query, '') <> ''),

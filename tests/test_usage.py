@@ -114,3 +114,23 @@ def test_latest_executions_ties_and_no_cap(spark):
     assert capped == ["e0", "e5"]
     everything = [r.id for r in use.latest_executions(both, AS_OF, days=3, limit=None).collect()]
     assert everything == ["e0", "e5", "e4", "e3", "e2", "e1"]
+
+
+def test_workgroup_last_use_flags_idle_workgroups(spark):
+    common = {"account_id": "000000000001", "region": "us-east-1", "sp_connection_name": "c1"}
+    extra = frame(spark, "query_execution", [
+        dict(id=i, workgroup=w, database=d, submission_date_time=datetime(2024, 1, 10, tzinfo=timezone.utc),
+             query=q, **common)
+        for i, w, d, q in [("e6", "old", "sales", "select 3"), ("e7", "broken", None, "select 4"),
+                           ("e8", "", "sales", "select 5"), ("e9", "broken", "sales", "")]
+    ])
+    got = [
+        (r.workgroup, r.executions, r.recent_executions, r.days_since_last, r.idle)
+        for r in use.workgroup_last_use(log(spark).unionByName(extra), AS_OF, days=2).collect()
+    ]
+    assert got == [
+        ("broken", 0, 0, None, True),
+        ("old", 1, 0, 21, True),
+        ("etl", 3, 2, 1, False),
+        ("bi", 1, 1, 1, False),
+    ]
