@@ -94,10 +94,11 @@ def catalog_for(shapes: DataFrame, catalog: str) -> DataFrame:
 
     A catalog without rows gives an empty lookup, so every shape is unknown.
     """
-    lookups = shape_lookups(shapes)
-    if catalog in lookups:
-        return lookups[catalog]
-    return F.broadcast(shape_catalog(shapes.filter(F.col("catalog") == catalog)).drop("catalog"))
+    rows = shapes.filter(F.col("catalog") == catalog)
+    lookup = shape_lookups(rows).get(catalog)
+    if lookup is not None:
+        return lookup
+    return F.broadcast(shape_catalog(rows).drop("catalog"))
 
 
 def enrich_with_shapes(df: DataFrame, catalog: DataFrame, shape_col: str, flag: str | None = None) -> DataFrame:
