@@ -16,7 +16,7 @@ from estatelens.operators.capacity import (
     instance_storage,
     shape_lookups,
 )
-from estatelens.operators.common import append_total_row, distinct_by_key
+from estatelens.operators.common import append_total_row, decimal_sum, distinct_by_key, order_most_first
 from estatelens.operators.inventory import cache_clusters, compute_instances, db_instances
 
 TOTAL = "TOTAL"
@@ -91,3 +91,24 @@ def fleet_capacity_totals(
         row = capacity_totals(enriched).select(F.lit(kind).alias("kind"), "*")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def db_capacity_by_engine(databases: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Database instances, accounts, allocated GiB, vCPU and memory per engine and version.
+
+    Classes the database catalog lacks add no vCPU or memory and are counted in
+    ``unknown_class``. Most instances first, ties by engine and version.
+    """
+    enriched = enrich_with_shapes(
+        databases.select("engine", "engine_version", "class", "allocated_storage", "account_id"),
+        catalog_for(shapes, "database"), "class",
+    )
+    per = enriched.groupBy("engine", "engine_version").agg(
+        F.count(F.lit(1)).alias("instances"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.sum("allocated_storage").cast("long").alias("allocated_storage_gib"),
+        F.count(F.when(F.col("vcpu").isNull(), 1)).alias("unknown_class"),
+        decimal_sum("vcpu").alias("vcpu"),
+        decimal_sum("memory_gb").alias("memory_gb"),
+    )
+    return order_most_first(per, "instances", "engine", "engine_version")

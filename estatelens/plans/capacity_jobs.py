@@ -80,6 +80,11 @@ def fleet_capacity_totals_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def db_capacity_by_engine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Database instances, accounts, allocated GiB, vCPU and memory per engine and version."""
+    return rep.db_capacity_by_engine(table(spark, root, "rds_db_instance"), table(spark, root, "instance_shapes"))
+
+
 def instance_storage_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Attached storage, vCPU and memory per group of alike instances, with a TOTAL row.
 
@@ -241,6 +246,15 @@ FROM r LEFT JOIN shapes s ON s.instance_type = r.shape AND s.catalog = r.catalog
 GROUP BY r.kind
 """
 
+DB_CAPACITY_BY_ENGINE_SQL = f"""
+WITH {SHAPES_CTE}
+SELECT d.engine, d.engine_version, count(*) AS instances, count(DISTINCT d.account_id) AS accounts,
+       CAST(sum(d.allocated_storage) AS BIGINT) AS allocated_storage_gib,
+       count(*) FILTER (WHERE s.vcpu IS NULL) AS unknown_class, sum(s.vcpu) AS vcpu, sum(s.memory_gb) AS memory_gb
+FROM rds_db_instance d LEFT JOIN (SELECT * FROM shapes WHERE catalog = 'database') s ON s.instance_type = d.class
+GROUP BY d.engine, d.engine_version
+"""
+
 COMPUTE_CAPACITY_REPORT_SQL = f"""
 WITH {SHAPES_CTE},
 d AS (

@@ -149,3 +149,22 @@ def test_unattached_volume_cost_prices_newest_billed_month(spark):
     assert abs(got["io1"].monthly_cost - 1.0) < 1e-9
     assert got["st1"].usd_per_gb_month is None and got["st1"].monthly_cost is None
     assert got[None].size_gb == 6 and got[None].monthly_cost is None
+
+
+def test_db_capacity_by_engine(spark):
+    dbs = frame(spark, "rds_db_instance", [
+        {"db_instance_identifier": i, "title": i, "engine": e, "engine_version": v, "class": c,
+         "allocated_storage": g, "account_id": a, "region": "us-east-1", "sp_connection_name": "c"}
+        for i, e, v, c, g, a in [
+            ("d1", "postgres", "16.1", "db.x1", 100, "1"), ("d2", "postgres", "16.1", "db.x1", 50, "2"),
+            ("d3", "postgres", "16.1", "db.none", None, "2"), ("d4", "mysql", "8.0", None, 20, "1"),
+            ("d5", "mysql", None, "db.x1", 10, "1"),
+        ]
+    ])
+    got = {(r.engine, r.engine_version): r for r in rep.db_capacity_by_engine(dbs, shapes(spark)).collect()}
+    pg = got[("postgres", "16.1")]
+    assert (pg.instances, pg.accounts, pg.allocated_storage_gib, pg.unknown_class, pg.vcpu) == (3, 2, 150, 1, 8.0)
+    my = got[("mysql", "8.0")]
+    assert (my.instances, my.unknown_class, my.vcpu) == (1, 1, None)
+    assert got[("mysql", None)].vcpu == 4.0
+    assert [k for k in got] == [("postgres", "16.1"), ("mysql", "8.0"), ("mysql", None)]
