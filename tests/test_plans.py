@@ -18,6 +18,7 @@ JOBS = [
     cj.unattached_volumes_job, cj.volume_storage_by_account_region_job, cj.unknown_shapes_job,
     cj.fleet_capacity_totals_job, cj.compute_capacity_report_job, bc.bucket_size_report_job,
     uj.query_usage_report_job, uj.normalized_query_counts_job, uj.usage_by_day_job,
+    cj.unattached_volume_cost_job, cj.db_capacity_by_engine_job, uj.workgroup_last_use_job,
 ]
 
 
@@ -40,3 +41,18 @@ def test_catalog_join_is_broadcast_and_scan_is_pruned(spark, data_dir):
     assert "BroadcastHashJoin" in text
     usage = uj.usage_by_workgroup_job(spark, os.path.join(data_dir, "sf0.01"))
     assert "ReadSchema: struct<id:string,workgroup:string,database:string,query:string>" in plan_text(usage)
+
+
+def test_storage_rates_filter_reaches_the_scan_and_attachments_stay_out_of_the_shuffle(spark, data_dir):
+    text = plan_text(cj.unattached_volume_cost_job(spark, os.path.join(data_dir, "sf0.01")))
+    assert "EqualTo(usage_quantity_unit,GB-Mo)" in text
+    for line in text.splitlines():
+        if "Exchange hashpartitioning" in line:
+            assert "attachments" not in line
+
+
+def test_workgroup_last_use_shuffles_no_query_text(spark, data_dir):
+    text = plan_text(uj.workgroup_last_use_job(spark, os.path.join(data_dir, "sf0.01"), as_of="2027-01-01T00:00:00Z"))
+    for line in text.splitlines():
+        if "Exchange hashpartitioning" in line:
+            assert "query#" not in line and "database#" not in line
