@@ -285,6 +285,30 @@ def volume_storage_by_account_region(volumes: DataFrame, instances: DataFrame) -
     )
 
 
+def volume_encryption_summary(volumes: DataFrame) -> DataFrame:
+    """Volumes and GiB per account, region and volume type, split by encryption at rest.
+
+    Unencrypted storage is what a security review or a migration has to re-key first. A volume
+    whose flag was not landed counts as ``unknown_volumes`` and on neither side; the share is
+    the encrypted part of the group's GiB, NULL when the group holds no GiB.
+    """
+    vols = distinct_by_key(
+        volumes.select("volume_id", "size", "volume_type", "encrypted", "account_id", "region"), ["volume_id"]
+    )
+    enc = F.col("encrypted")
+    out = vols.groupBy("account_id", "region", "volume_type").agg(
+        F.count(F.lit(1)).alias("volumes"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("size_gb"),
+        F.count(F.when(enc, 1)).alias("encrypted_volumes"),
+        F.coalesce(F.sum(F.when(enc, F.col("size"))), F.lit(0)).cast("long").alias("encrypted_gb"),
+        F.count(F.when(~enc, 1)).alias("unencrypted_volumes"),
+        F.coalesce(F.sum(F.when(~enc, F.col("size"))), F.lit(0)).cast("long").alias("unencrypted_gb"),
+        F.count(F.when(enc.isNull(), 1)).alias("unknown_volumes"),
+    )
+    share = F.when(F.col("size_gb") > 0, F.col("encrypted_gb") / F.col("size_gb"))
+    return out.withColumn("encrypted_share", share)
+
+
 def capacity_by_account_region(instances: DataFrame, compute: DataFrame) -> DataFrame:
     """Instance count, running count, unknown shapes, vCPU and memory per account and region."""
     inst = distinct_by_key(

@@ -41,6 +41,11 @@ def volume_storage_by_account_region_job(spark: SparkSession, root: str) -> Data
     return cap.volume_storage_by_account_region(table(spark, root, "ebs_volume"), table(spark, root, "ec2_instance"))
 
 
+def volume_encryption_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Encrypted and unencrypted volumes and GiB per account, region and volume type."""
+    return cap.volume_encryption_summary(table(spark, root, "ebs_volume"))
+
+
 def capacity_by_account_region_job(spark: SparkSession, root: str) -> DataFrame:
     """Instances, vCPU and memory per account and region from the compute catalog."""
     shapes = table(spark, root, "instance_shapes")
@@ -195,6 +200,19 @@ SELECT account_id, region, count(*) AS volumes, CAST(sum(size) AS BIGINT) AS siz
 FROM vols GROUP BY account_id, region
 """
 
+VOLUME_ENCRYPTION_SUMMARY_SQL = """
+SELECT account_id, region, volume_type, count(*) AS volumes, CAST(coalesce(sum(size), 0) AS BIGINT) AS size_gb,
+       count(*) FILTER (WHERE encrypted) AS encrypted_volumes,
+       CAST(coalesce(sum(size) FILTER (WHERE encrypted), 0) AS BIGINT) AS encrypted_gb,
+       count(*) FILTER (WHERE NOT encrypted) AS unencrypted_volumes,
+       CAST(coalesce(sum(size) FILTER (WHERE NOT encrypted), 0) AS BIGINT) AS unencrypted_gb,
+       count(*) FILTER (WHERE encrypted IS NULL) AS unknown_volumes,
+       CASE WHEN coalesce(sum(size), 0) > 0
+            THEN CAST(coalesce(sum(size) FILTER (WHERE encrypted), 0) AS DOUBLE) / sum(size) END AS encrypted_share
+FROM (SELECT DISTINCT volume_id, size, volume_type, encrypted, account_id, region FROM ebs_volume)
+GROUP BY account_id, region, volume_type
+"""
+
 CAPACITY_BY_ACCOUNT_REGION_SQL = f"""
 WITH {SHAPES_CTE}, inst AS (SELECT DISTINCT * FROM ec2_instance)
 SELECT i.account_id, i.region, count(*) AS instances,

@@ -168,3 +168,26 @@ def test_db_capacity_by_engine(spark):
     assert (my.instances, my.unknown_class, my.vcpu) == (1, 1, None)
     assert got[("mysql", None)].vcpu == 4.0
     assert [k for k in got] == [("postgres", "16.1"), ("mysql", "8.0"), ("mysql", None)]
+
+
+def test_volume_encryption_summary_splits_by_flag(spark):
+    rows = [
+        ("v1", 10, "gp3", True),
+        ("v2", 20, "gp3", False),
+        ("v3", 30, "gp3", None),
+        ("v4", None, "gp3", True),
+        ("v5", 0, "io2", False),
+        ("v6", 5, None, True),
+        ("v1", 10, "gp3", True),  # landed twice
+    ]
+    vols = frame(spark, "ebs_volume", [dict(volume_id=v, size=s, volume_type=t, encrypted=e, **COMMON) for v, s, t, e in rows])
+    got = {
+        r.volume_type: (r.volumes, r.size_gb, r.encrypted_volumes, r.encrypted_gb, r.unencrypted_volumes,
+                        r.unencrypted_gb, r.unknown_volumes, r.encrypted_share)
+        for r in cap.volume_encryption_summary(vols).collect()
+    }
+    assert got == {
+        "gp3": (4, 60, 2, 10, 1, 20, 1, 10 / 60),
+        "io2": (1, 0, 0, 0, 1, 0, 0, None),
+        None: (1, 5, 1, 5, 0, 0, 0, 1.0),
+    }
