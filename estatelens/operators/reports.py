@@ -112,3 +112,27 @@ def db_capacity_by_engine(databases: DataFrame, shapes: DataFrame) -> DataFrame:
         decimal_sum("memory_gb").alias("memory_gb"),
     )
     return order_most_first(per, "instances", "engine", "engine_version")
+
+
+def cache_capacity_by_engine(caches: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Cache clusters, accounts, nodes, vCPU and memory per engine and engine version.
+
+    vCPU and memory are the node type's figures times the cluster's node count, so they size the
+    whole cache estate. A node type the cache catalog lacks (or NULL) adds none and is counted in
+    ``unknown_node_type``; a NULL node count adds no nodes and no capacity. Most clusters first,
+    ties by engine and version.
+    """
+    enriched = enrich_with_shapes(
+        caches.select("engine", "engine_version", "cache_node_type", "num_cache_nodes", "account_id"),
+        catalog_for(shapes, "cache"), "cache_node_type",
+    )
+    nodes = F.col("num_cache_nodes").cast("decimal(20,0)")
+    per = enriched.groupBy("engine", "engine_version").agg(
+        F.count(F.lit(1)).alias("clusters"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.sum("num_cache_nodes").cast("long").alias("nodes"),
+        F.count(F.when(F.col("vcpu").isNull(), 1)).alias("unknown_node_type"),
+        F.sum(F.col("vcpu").cast("decimal(28,6)") * nodes).cast("double").alias("vcpu"),
+        F.sum(F.col("memory_gb").cast("decimal(28,6)") * nodes).cast("double").alias("memory_gb"),
+    )
+    return order_most_first(per, "clusters", "engine", "engine_version")

@@ -90,6 +90,11 @@ def db_capacity_by_engine_job(spark: SparkSession, root: str) -> DataFrame:
     return rep.db_capacity_by_engine(table(spark, root, "rds_db_instance"), table(spark, root, "instance_shapes"))
 
 
+def cache_capacity_by_engine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cache clusters, accounts, nodes and node-weighted vCPU and memory per engine and version."""
+    return rep.cache_capacity_by_engine(table(spark, root, "elasticache_cluster"), table(spark, root, "instance_shapes"))
+
+
 def instance_storage_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Attached storage, vCPU and memory per group of alike instances, with a TOTAL row.
 
@@ -273,6 +278,15 @@ FROM rds_db_instance d LEFT JOIN (SELECT * FROM shapes WHERE catalog = 'database
 GROUP BY d.engine, d.engine_version
 """
 
+CACHE_CAPACITY_BY_ENGINE_SQL = f"""
+WITH {SHAPES_CTE}
+SELECT c.engine, c.engine_version, count(*) AS clusters, count(DISTINCT c.account_id) AS accounts,
+       CAST(sum(c.num_cache_nodes) AS BIGINT) AS nodes, count(*) FILTER (WHERE s.vcpu IS NULL) AS unknown_node_type,
+       sum(s.vcpu * c.num_cache_nodes) AS vcpu, sum(s.memory_gb * c.num_cache_nodes) AS memory_gb
+FROM elasticache_cluster c LEFT JOIN (SELECT * FROM shapes WHERE catalog = 'cache') s ON s.instance_type = c.cache_node_type
+GROUP BY c.engine, c.engine_version
+"""
+
 COMPUTE_CAPACITY_REPORT_SQL = f"""
 WITH {SHAPES_CTE},
 d AS (

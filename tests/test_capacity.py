@@ -170,6 +170,32 @@ def test_db_capacity_by_engine(spark):
     assert [k for k in got] == [("postgres", "16.1"), ("mysql", "8.0"), ("mysql", None)]
 
 
+def test_cache_capacity_by_engine_weights_by_node_count(spark):
+    catalog = frame(spark, "instance_shapes", [
+        dict(api_name="cache.x1", catalog="cache", vcpus="2 vCPUs", memory="3.09 GiB"),
+        dict(api_name="db.x1", catalog="database", vcpus="4", memory="16"),
+    ])
+    caches = frame(spark, "elasticache_cluster", [
+        {"cache_cluster_id": c, "title": c, "engine": e, "engine_version": v, "cache_node_type": t,
+         "num_cache_nodes": n, "account_id": a, "region": "us-east-1", "sp_connection_name": "c"}
+        for c, e, v, t, n, a in [
+            ("r1", "redis", "7.1", "cache.x1", 3, "1"), ("r2", "redis", "7.1", "cache.x1", 1, "2"),
+            ("r3", "redis", "7.1", "cache.none", 2, "2"), ("r4", "redis", "7.1", None, 1, "2"),
+            ("m1", "memcached", "1.6", "cache.x1", None, "1"), ("m2", "memcached", None, "db.x1", 2, "1"),
+            ("r1", "redis", "7.1", "cache.x1", 3, "1"),  # a second row counts again, as in the other capacity reports
+        ]
+    ])
+    got = {(r.engine, r.engine_version): r for r in rep.cache_capacity_by_engine(caches, catalog).collect()}
+    redis = got[("redis", "7.1")]
+    assert (redis.clusters, redis.accounts, redis.nodes, redis.unknown_node_type) == (5, 2, 10, 2)
+    assert redis.vcpu == 14.0 and abs(redis.memory_gb - 21.63) < 1e-9
+    mc = got[("memcached", "1.6")]
+    assert (mc.clusters, mc.nodes, mc.unknown_node_type, mc.vcpu) == (1, None, 0, None)
+    other = got[("memcached", None)]
+    assert (other.unknown_node_type, other.vcpu, other.memory_gb) == (1, None, None)
+    assert list(got) == [("redis", "7.1"), ("memcached", "1.6"), ("memcached", None)]
+
+
 def test_volume_encryption_summary_splits_by_flag(spark):
     rows = [
         ("v1", 10, "gp3", True),

@@ -19,6 +19,7 @@ JOBS = [
     cj.fleet_capacity_totals_job, cj.compute_capacity_report_job, bc.bucket_size_report_job,
     uj.query_usage_report_job, uj.normalized_query_counts_job, uj.usage_by_day_job,
     cj.unattached_volume_cost_job, cj.db_capacity_by_engine_job, uj.workgroup_last_use_job,
+    cj.cache_capacity_by_engine_job,
 ]
 
 
