@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each document's set of word shingles is summarised by 256 minima. Bands of whole minima propose
+Each document's set of word shingles is summarised by 512 minima. Bands of whole minima propose
 candidates; only the low bits of the minima are kept and packed, and the share of agreeing bit
 groups, corrected for chance agreement, estimates the similarity of a candidate pair. Pairs that
 pass a generous estimate are confirmed on their full shingle sets.
@@ -20,13 +20,13 @@ from estatelens.llm.components import connected_components
 from estatelens.llm.words import LOWER_ASCII, SPACED_WORDS, split_words, text_blocks, window_hashes
 from estatelens.operators.common import cut_lineage
 
-HASHES = 256
-#: Minima in a band; 42 bands of 6 miss a pair of similarity 0.8 with a probability of 3 in a million.
-BAND_ROWS = 6
+HASHES = 512
+#: Minima in a band, and bands: they miss a pair of similarity 0.8 with a probability of 3 in a million.
+BAND_ROWS, BANDS = 6, 42
 #: Low bits kept of each minimum.
 BITS = 4
-#: How far an estimate may lie below the wanted similarity: six standard deviations at 0.8.
-MARGIN = 0.16
+#: How far an estimate may lie below the wanted similarity: 4.5 standard deviations at 0.8.
+MARGIN = 0.083
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLANES = HASHES // 64
@@ -58,9 +58,8 @@ def _packed(minima: np.ndarray) -> np.ndarray:
 
 def _bands(minima: np.ndarray) -> np.ndarray:
     """One long for each band; equal only for equal minima of the same band."""
-    count = HASHES // BAND_ROWS
-    rows = minima[:, : count * BAND_ROWS].astype(np.uint64).reshape(len(minima), count, BAND_ROWS)
-    keys = np.broadcast_to(np.arange(count, dtype=np.uint64), rows.shape[:2]).copy()
+    rows = minima[:, : BANDS * BAND_ROWS].astype(np.uint64).reshape(len(minima), BANDS, BAND_ROWS)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2]).copy()
     for k in range(BAND_ROWS):
         keys = (keys ^ rows[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(29)
@@ -128,7 +127,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
                 )
                 yield pa.RecordBatch.from_arrays([part.column("id"), members], ["id", "members"])
 
-    sets = cut_lineage(docs.join(wanted, "id", "left_semi").mapInArrow(full_sets, "id long, members array<long>"))
+    # The wanted ids grow with the corpus, so they are never broadcast.
+    sets = cut_lineage(docs.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(full_sets, "id long, members array<long>"))
     shared = F.size(F.array_intersect("members_a", "members_b"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("members_a")), "a")
@@ -161,14 +161,17 @@ def near_duplicate_groups(
     copies = known.select("id", "digest").join(firsts, "digest").filter("id != first")
     copies = cut_lineage(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     stand_ins = known.join(firsts, (known.digest == firsts.digest) & (known.id == firsts["first"]), "left_semi")
-    in_bands = stand_ins.select("id", F.explode("bands").alias("band"))
+    in_bands = stand_ins.select("id", F.posexplode("bands").alias("place", "band"))
     met = in_bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last")
-    met = cut_lineage(in_bands.join(met, "band").select("band", "id", "hub"))
+    met = cut_lineage(in_bands.join(met, "band").select("band", "place", "id", "hub"))
 
-    # Then every member of a band against the band's smallest one, which joins most of a large group.
-    low_bits = signed.groupBy("id").agg(F.min("low_bits").alias("low_bits"))
+    # Then each document against two of those that are smallest in its bands, the one it shares most
+    # bands with and the smallest of all, which joins most of a large group at one or two pairs a member.
+    low_bits = stand_ins.select("id", "low_bits")
     least = percent / 100 - MARGIN
-    pairs = met.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    shared = met.filter("id != hub").groupBy("id", "hub").count()
+    nearest = shared.groupBy("id").agg(F.max(F.struct("count", -F.col("hub")))["col2"].alias("near"), F.min("hub").alias("low"))
+    pairs = nearest.select(F.explode(F.array_distinct(F.array(-F.col("near"), "low"))).alias("a"), F.col("id").alias("b"))
     pairs = pairs.join(low_bits.select(F.col("id").alias("b"), F.col("low_bits").alias("bits_b")), "b").join(
         low_bits.select(F.col("id").alias("a"), F.col("low_bits").alias("bits_a")), "a"
     )
@@ -176,24 +179,24 @@ def near_duplicate_groups(
     links = cut_lineage(_confirmed(pairs, texts, shingle, percent).union(copies))
     groups = connected_components(links)
 
-    # Last, all remaining candidates: members of a band that are still in different groups.
-    placed = (
-        met.join(groups, met.id == groups.node, "left")
-        .select("band", "id", F.coalesce("component", "id").alias("component"))
+    # Last, all remaining candidates: members of a band that are still in different groups. A pair is
+    # taken in the first band it shares, when the sizes of its sets allow the similarity at all.
+    placed = met.join(groups, met.id == groups.node, "left").select(
+        "band", "place", "id", F.coalesce("component", "id").alias("component")
     )
     split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    placed = cut_lineage(placed.join(split.select("band"), "band").join(low_bits, "id"))
+    details = stand_ins.select("id", "n_shingles", "low_bits", "bands")
+    placed = cut_lineage(placed.join(split.select("band"), "band").join(details, "id"))
     a, b = placed.alias("a"), placed.alias("b")
-    rest = (
-        a.join(
-            b,
-            (F.col("a.band") == F.col("b.band"))
-            & (F.col("a.component") < F.col("b.component"))
-            & (estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= least),
-        )
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
-    )
+    fewer, more = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    rest = a.join(
+        b,
+        (F.col("a.band") == F.col("b.band"))
+        & (F.col("a.component") < F.col("b.component"))
+        & (100 * fewer >= percent * more)
+        & (estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= least)
+        & ~F.arrays_overlap(F.slice("a.bands", 1, F.col("a.place")), F.slice("b.bands", 1, F.col("a.place"))),
+    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     more = cut_lineage(_confirmed(rest, texts, shingle, percent))
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return (
