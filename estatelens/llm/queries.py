@@ -6,15 +6,62 @@ vector, with ids, counts and digests in place of long values, so that two runs c
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estatelens.llm.byte_pairs import decode_tokens, encode_texts
 from estatelens.llm.near_duplicates import near_duplicate_groups
+from estatelens.llm.token_counts import count_tokens
+from estatelens.llm.token_files import read_token_files, write_token_files
+
+#: Longest document, in tokens, that fits a training context.
+CONTEXT_TOKENS = 2048
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A path for this run alone in the folder that all executors share."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return f"{shared or spark.conf.get('spark.sql.warehouse.dir')}/{name}-{uuid.uuid4().hex}"
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as digests."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    decoded = decode_tokens(encode_texts(_table(spark, sf_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes the corpus as token files and returns where each document lies in them, read back."""
+    path = _new_folder(spark, "token-files")
+    write_token_files(_table(spark, sf_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training context."""
+    counts = count_tokens(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents grouped by near-equal text, on shingles of four words."""
     return near_duplicate_groups(_table(spark, sf_dir, "documents"), shingle=4)
