@@ -110,3 +110,27 @@ def map_texts(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(work, f"id {id_type}, value {kind}").withColumnRenamed("id", id_col)
+
+
+def change_texts(
+    docs: DataFrame, text_col: str, setup: Callable[[], Callable[[list[str]], tuple[list[bool], list[str]]]]
+) -> DataFrame:
+    """The rows of ``docs`` that a function of many texts keeps, with the texts it gives and all other columns.
+
+    ``setup`` is called once a task and returns the function, which says for each text whether its
+    row stays and what the text becomes. A null text counts as empty and stays null.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = setup()
+        for batch in batches:
+            at = batch.schema.get_field_index(text_col)
+            for first, texts in text_runs(batch.column(at)):
+                part = batch.slice(first, len(texts))
+                keep, changed = function(texts)
+                null = part.column(at).is_null().to_pylist()
+                new = pa.array([None if gone else t for gone, t in zip(null, changed, strict=True)], part.schema.field(at).type)
+                columns = [new if i == at else column for i, column in enumerate(part.columns)]
+                yield pa.RecordBatch.from_arrays(columns, schema=part.schema).filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(work, docs.schema)
