@@ -9,13 +9,16 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm.byte_pairs import decode_tokens, encode_texts
+from estatelens.llm.decontamination import find_benchmark_passages
 from estatelens.llm.near_duplicates import near_duplicate_groups
+from estatelens.llm.secrets import RULES, find_secrets
 from estatelens.llm.token_counts import count_tokens
 from estatelens.llm.token_files import read_token_files, write_token_files
+from estatelens.llm.toxicity import learn_toxicity, toxicity_scores
 
 #: Longest document, in tokens, that fits a training context.
 CONTEXT_TOKENS = 2048
@@ -65,3 +68,45 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents grouped by near-equal text, on shingles of four words."""
     return near_duplicate_groups(_table(spark, sf_dir, "documents"), shingle=4)
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and which items those are."""
+    found = find_benchmark_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labels of the documents that are not held out."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_toxicity(docs, labels.filter(~held_out))
+    scores = toxicity_scores(docs, model)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind, and where they are."""
+    base = [rule.kind for rule in RULES[:3]]
+    found = find_secrets(_table(spark, sf_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    found = found.withColumn("base", F.filter("spans", lambda s: s.kind.isin(base)))
+    counts = [
+        F.size(F.array_remove(F.array_compact(F.transform("base", lambda s: s.kind)), kind)) for kind in base
+    ]
+    counts = [(F.size("base") - other).cast("long").alias(f"n_{kind}") for other, kind in zip(counts, base, strict=True)]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
