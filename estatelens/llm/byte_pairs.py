@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.pieces import MOST_PIECES, WORD_PATTERN, PieceTable, map_texts, special_splitter
+from estatelens.llm.pieces import PieceTable, map_texts
 
 NEVER = 1 << 60
 
@@ -54,7 +54,6 @@ class BytePairs:
         for token in self.ids:
             self._reach[token[-2:]] = max(self._reach.get(token[-2:], 1), len(token))
         self._fits: dict[tuple[int, int], bool] = {}
-        self._words: dict[bytes, bytes] = {}
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether token ``b`` can stand after ``a``: no merge joins them while they are being built.
@@ -80,15 +79,16 @@ class BytePairs:
         self._fits[key] = fits
         return fits
 
-    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The token ids of distinct words, as little-endian unsigned 32-bit integers.
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The token ids of each of some distinct words, as little-endian unsigned 32-bit integers.
 
         Sorted words come in the order of a depth-first walk over their trie. ``path`` holds the last
         token and the depth at which it begins for each node on the way to the current word.
         """
         found, path, before = {}, [(0, 0)], b""
         ids, reach, may_follow, fits = self.ids, self._reach, self.may_follow, self._fits
-        for word in sorted(words):
+        encoded = [word.encode() for word in words]
+        for word in sorted(encoded):
             shared = 0
             for x, y in zip(before, word, strict=False):
                 if x != y:
@@ -110,31 +110,13 @@ class BytePairs:
                 tokens.append(token)
             found[word] = np.array(tokens[::-1], "<u4").tobytes()
             before = word
-        return found
-
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        split, specials = special_splitter(self.specials), self.specials
-        rows: list[list] = []
-        for piece in pieces:
-            row: list = []
-            for part in split(piece):
-                if part in specials:
-                    row.append(specials[part])
-                else:
-                    row += [w.encode() for w in WORD_PATTERN.findall(part)]
-            rows.append(row)
-        known, wanted = self._words, {w for row in rows for w in row if isinstance(w, bytes)}
-        if len(known) > MOST_PIECES // 2:
-            known.clear()
-        known |= self.encode_words(list(wanted.difference(known)))
-        known |= {i: np.array([i], "<u4").tobytes() for i in specials.values()}
-        return [b"".join([known[w] for w in row]) for row in rows]
+        return [found[word] for word in encoded]
 
 
 @cache
 def _loaded(text: str) -> tuple[BytePairs, PieceTable]:
     pairs = BytePairs(text)
-    return pairs, PieceTable(pairs.encode_pieces, pairs.specials)
+    return pairs, PieceTable(pairs.encode_words, {t: i.to_bytes(4, "little") for t, i in pairs.specials.items()})
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

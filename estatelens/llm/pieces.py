@@ -37,16 +37,42 @@ def special_splitter(specials: Iterable[str]) -> Callable[[str], list[str]]:
 
 
 class PieceTable:
-    """Token bytes of texts, made from those of their pieces by ``encode``.
+    """Token bytes of texts, made from those of their pieces, and these from those of their words.
 
-    ``encode`` turns a list of strings into a list of their token ids as bytes. A key without a
-    space stands for itself after a space; a key that begins with a space stands for what follows.
+    ``encode_words`` gives the token ids of distinct words as bytes, ``specials`` those of the
+    special strings. A key without a space stands for itself after a space; a key that begins with
+    a space stands for what follows.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], specials: Iterable[str] = ()) -> None:
-        self._encode, self._known = encode, {}
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], specials: dict[str, bytes]) -> None:
+        self._encode_words, self._specials = encode_words, specials
+        self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
         self._split = special_splitter(specials)
 
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        rows = []
+        for piece in pieces:
+            if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+                rows.append((piece,))
+                continue
+            row: list[str] = []
+            for part in self._split(piece):
+                row += [part] if part in self._specials else WORD_PATTERN.findall(part)
+            rows.append(row)
+        known = self._words
+        new = list(set().union(*rows).difference(known, self._specials))
+        if len(known) + len(new) > MOST_PIECES // 2:
+            known.clear()
+            new = list(set().union(*rows).difference(self._specials))
+        known.update(zip(new, self._encode_words(new), strict=True))
+        known.update(self._specials)
+        found = [known[row[0]] if len(row) == 1 else b"".join(map(known.__getitem__, row)) for row in rows]
+        for word in new:
+            if len(word) > LONGEST_PIECE:
+                del known[word]
+        return found
+
     def _keys(self, text: str) -> list[str]:
         if not _LOOSE_SPACE.search(text):
             keys = text.split(" ")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estatelens.llm.byte_pairs import byte_letters
 from estatelens.llm.pieces import PieceTable, text_runs
 
 #: Token ids after which a block is closed; a longer document fills a block of its own.
@@ -82,18 +84,19 @@ def _table(tokenizer: str) -> tuple[PieceTable, int]:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer)
-    library.no_truncation()
-    library.no_padding()
-    added = library.get_added_tokens_decoder().values()
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        found = [e.ids for e in library.encode_batch_fast(pieces, add_special_tokens=False)]
-        ends = np.cumsum([width * len(ids) for ids in found]).tolist()
-        data = np.array([i for ids in found for i in ids], f"<u{width}").tobytes()
+    width = 2 if library.get_vocab_size() <= 1 << 16 else 4
+    added = {t.content: i.to_bytes(width, "little") for i, t in library.get_added_tokens_decoder().items()}
+    # Words are cut and spelled in the vocabulary's letters here, so the library's merge model gets them as they are.
+    letters = str.maketrans({chr(byte): letter for letter, byte in byte_letters().items()})
+    merge = library.model.tokenize
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        rows = [[t.id for t in merge(word.encode().decode("latin-1").translate(letters))] for word in words]
+        data = np.array(list(chain.from_iterable(rows)), f"<u{width}").tobytes()
+        ends = np.cumsum([width * len(row) for row in rows]).tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
-    width = 2 if library.get_vocab_size() <= 1 << 16 else 4
-    return PieceTable(encode, [t.content for t in added]), width
+    return PieceTable(encode_words, added), width
 
 
 def _block(ids: list[int | None], rows: list[bytes], width: int) -> list:
