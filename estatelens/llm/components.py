@@ -11,8 +11,8 @@ from estatelens.operators.common import cut_lineage
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of ``edges`` (``a``, ``b``, both long).
 
-    Returns one row ``node``, ``component`` for every node with an edge to another node; others
-    are their own component. Each round points every neighbour of a node at the smallest node
+    Returns one row ``node``, ``component`` for every node that can reach a smaller one; all others
+    are the smallest of their own component. Each round points every neighbour of a node at the smallest node
     around it, first among larger and then among smaller neighbours, until nothing moves. No
     neighbourhood is gathered in one place: nodes meet their smallest neighbour by a join, which
     adaptive execution can split for nodes with very many edges.
