@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from estatelens.llm.byte_pairs import decode_tokens, encode_texts
 from estatelens.llm.decontamination import find_benchmark_passages
 from estatelens.llm.near_duplicates import near_duplicate_groups
+from estatelens.llm.repeated_passages import remove_repeated_passages
 from estatelens.llm.secrets import RULES, find_secrets
+from estatelens.llm.surrogates import replace_personal_data
 from estatelens.llm.token_counts import count_tokens
 from estatelens.llm.token_files import read_token_files, write_token_files
 from estatelens.llm.toxicity import learn_toxicity, toxicity_scores
+from estatelens.llm.vector_links import vector_links
 
 #: Longest document, in tokens, that fits a training context.
 CONTEXT_TOKENS = 2048
@@ -110,3 +113,24 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with made-up data of the same form in place of personal data.
+
+    The key comes from the setting ``estatelens.surrogates.key``; whoever has it can tell which
+    surrogate a known value gets, so set a secret one wherever that matters.
+    """
+    key = spark.conf.get("estatelens.surrogates.key", "not secret")
+    return replace_personal_data(_table(spark, sf_dir, "documents"), key)
+
+
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-equal embeddings: links and components at a cosine of 0.95."""
+    return vector_links(_table(spark, sf_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stays when passages of 13 words that earlier ones hold are removed."""
+    found = remove_repeated_passages(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
