@@ -47,10 +47,10 @@ def attachment_instance_ids(col: Column | str) -> Column:
 
 
 def canonical_json_object(col: Column | str) -> Column:
-    """A JSON object of string values rewritten compactly with keys in ascending binary order.
+    """A JSON object rewritten compactly with keys in ascending order and values of their own types.
 
     Key order and spacing of the input do not matter, so equal objects compare equal. NULL stays
-    NULL and ``{}`` stays ``{}``. Non-ASCII text is kept as it is, not escaped.
+    NULL and ``{}`` stays ``{}``. Non-ASCII text is kept as it is, not escaped. An object that
+    repeats a key is not a valid one and gives NULL, as does text that is not JSON.
     """
-    m = F.from_json(_col(col), "map<string,string>")
-    return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(m))))
+    return F.to_json(F.try_parse_json(_col(col)))

@@ -15,10 +15,11 @@ def _col(c: Column | str) -> Column:
 def coerce_number(col: Column | str) -> Column:
     """The whole text read as a number (double), else NULL.
 
-    ``'16'`` gives 16; ``'16 GiB'`` and ``'8d'`` give NULL. The text goes through a decimal,
-    because a direct cast to double would accept suffixes such as ``d`` and words such as ``NaN``.
+    ``'16'`` gives 16 and ``'0.1234567'`` all its digits; ``'16 GiB'`` and ``'8d'`` give NULL. The
+    form is checked first, because a cast alone would accept suffixes such as ``d`` and words such as ``NaN``.
     """
-    return _col(col).try_cast("decimal(38,6)").cast("double")
+    c = _col(col).cast("string")
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
 
 
 def extract_quantity(col: Column | str, integer: bool = False) -> Column:

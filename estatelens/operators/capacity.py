@@ -379,7 +379,7 @@ def shape_uses(
 
 def unknown_shapes(uses: DataFrame, shapes: DataFrame) -> DataFrame:
     """Shapes that their catalog lacks: ``source, shape, uses, accounts``."""
-    known = checked_dimension(shapes.select("catalog", F.col("api_name").alias("shape")), "shape")
+    known = shapes.select("catalog", F.col("api_name").alias("shape"))
     missing = uses.join(known, ["catalog", "shape"], "left_anti")
     return missing.groupBy("source", "shape").agg(
         F.count(F.lit(1)).alias("uses"), F.count_distinct("account_id").alias("accounts")

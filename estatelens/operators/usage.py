@@ -286,6 +286,7 @@ def query_usage_report(
     days: object = DEFAULT_DAYS,
     limit: int | None = DEFAULT_LIMIT,
     k: int = DEFAULT_TOP,
+    whole_texts: bool = False,
 ) -> DataFrame:
     """Period summary and six breakdowns of the look-back window as one long table.
 
@@ -294,8 +295,15 @@ def query_usage_report(
     slot. The summary and five key breakdowns come from one grouping-sets aggregation; the
     top-query ranking from one aggregation over normalized text. Both read the window once,
     from the shared checkpoint folder when one is set. No usable rows, no output.
+
+    ``limit=None`` counts every execution of the window, without sorting it. Top queries show a
+    preview of their text unless ``whole_texts`` is set.
     """
-    window = latest_executions(log, as_of, days, limit).filter(is_complete())
+    if limit is None:
+        cols = ["id", "workgroup", "database", "statement_type", TS, "query"]
+        window = distinct_by_key(filter_lookback(log.select(*cols), as_of, days).filter(is_complete()), ["id"])
+    else:
+        window = latest_executions(log, as_of, days, limit).filter(is_complete())
     kept = cut_lineage(window.select(
         "workgroup", "database", "statement_type", TS, utc_date_text(TS).alias("day"), "query"
     ))
@@ -332,7 +340,8 @@ def query_usage_report(
     norm = kept.select(normalize_query_text("query").alias("query_norm"))
     counts = norm.groupBy("query_norm").agg(F.count(F.lit(1)).alias("executions"))
     top = rank_top(counts, k).select(
-        F.lit("top_query").alias("section"), preview_text("query_norm").alias("key1"),
+        F.lit("top_query").alias("section"),
+        (F.col("query_norm") if whole_texts else preview_text("query_norm")).alias("key1"),
         F.lit(None).cast("string").alias("key2"), "executions", F.col("rank").cast("int"),
     )
     return breakdowns.unionByName(top)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,11 @@ def as_of_or_end_of_data(df: DataFrame, ts_col: str, as_of: datetime | str | Non
     """
     if as_of is not None:
         return as_utc(as_of)
-    newest = df.agg(F.max(ts_col).alias("m")).first()["m"]
+    # As a number: a collected timestamp would come in the time zone of this process.
+    newest = df.agg(F.unix_micros(F.max(ts_col)).alias("m")).first()["m"]
     if newest is None:
         return as_utc("1970-01-01T00:00:00")
-    return next_midnight(newest)
+    return next_midnight(datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=newest))
 
 
 def publish(df: DataFrame, out: str | None, only_if_rows: bool = False) -> DataFrame:

@@ -113,6 +113,17 @@ def query_usage_report_job(
     return publish(report, out, only_if_rows=True)
 
 
+def full_usage_report_job(
+    spark: SparkSession, root: str, as_of: datetime | str | None = None,
+    days: object = use.DEFAULT_DAYS, out: str | None = None,
+) -> DataFrame:
+    """The query usage report over every execution of the look-back window, with whole query texts."""
+    log = _log(spark, root)
+    as_of = as_of_or_end_of_data(log, use.TS, as_of)
+    report = use.query_usage_report(log, as_of, days, limit=None, whole_texts=True)
+    return publish(report, out, only_if_rows=True)
+
+
 def connection_usage_report_job(
     spark: SparkSession, root: str, names: Sequence[str] | None = None, as_of: datetime | str | None = None,
     days: object = use.DEFAULT_DAYS, limit: int | None = use.DEFAULT_LIMIT,
@@ -297,5 +308,10 @@ rep AS (
 SELECT * FROM rep
 """
 
+# Every execution of the window counts, and top queries show their whole text.
+FULL_USAGE_REPORT_SQL = QUERY_USAGE_REPORT_SQL.replace("LIMIT 10000", "").replace(
+    "CASE WHEN length(q) > 100 THEN substring(q, 1, 100) || '...' ELSE q END", "q"
+)
+
 # With no names given the report covers every connection.
 CONNECTION_USAGE_REPORT_SQL = QUERY_USAGE_REPORT_SQL

@@ -98,3 +98,29 @@ def test_explode_json_helpers(spark):
     objs = spark.createDataFrame([('[{"InstanceId":"i-1","Device":"x"},{"Device":"y"}]',)], "v string")
     got = [tuple(r[0]) for r in objs.select(explode_json_objects("v", "struct<InstanceId:string,Device:string>")).collect()]
     assert got == [("i-1", "x"), (None, "y")]
+
+
+def test_numbers_keep_all_their_digits(spark):
+    assert one_col(spark, ["0.1234567", "1e3", ".5", "1.2.3", "", "8d"], coerce_number) == [0.1234567, 1000.0, 0.5, None, None, None]
+
+
+def test_json_objects_keep_the_types_of_their_values(spark):
+    texts = ['{"b": 1, "a": {"k": [1, null]}}', '{"a": "1"}', '{"a": 1}', '{"a": 1, "a": 2}', "{}"]
+    assert one_col(spark, texts, canonical_json_object) == ['{"a":{"k":[1,null]},"b":1}', '{"a":"1"}', '{"a":1}', None, "{}"]
+
+
+def test_report_date_does_not_depend_on_the_zone_of_the_process(spark, monkeypatch):
+    """A newest row at 01:00 UTC is still the day before in Sao Paulo."""
+    import time
+    from datetime import datetime, timezone
+
+    from estatelens.plans.common import as_of_or_end_of_data
+
+    monkeypatch.setenv("TZ", "America/Sao_Paulo")
+    time.tzset()
+    try:
+        rows = spark.sql("SELECT timestamp'2026-12-31 01:00:00 UTC' AS ts")
+        assert as_of_or_end_of_data(rows, "ts", None) == datetime(2027, 1, 1, tzinfo=timezone.utc)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
