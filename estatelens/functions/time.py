@@ -35,8 +35,10 @@ def timestamp_literal(value: datetime | str) -> Column:
 
 
 def parse_submission_time(col: Column | str) -> Column:
-    """Timestamp text to a timestamp; text that is not a timestamp gives NULL instead of failing."""
-    return F.try_to_timestamp(_col(col))
+    """Timestamp text to a timestamp, in UTC unless the text names a zone; other text gives NULL."""
+    text = F.trim(_col(col))
+    as_written = [F.concat(text, F.lit("Z")), F.concat(text, F.lit(" 00:00:00Z")), text]
+    return F.coalesce(*[F.try_to_timestamp(t) for t in as_written])
 
 
 def utc_date(col: Column | str) -> Column:

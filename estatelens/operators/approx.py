@@ -1,21 +1,17 @@
 """Approximate query-log statistics with bounded memory per task.
 
 Distinct counts use Spark's HyperLogLog++ aggregate, percentiles its quantile-summary
-aggregate, and heavy hitters a Misra-Gries summary kept per partition and merged by key.
+aggregate, and heavy hitters its frequent-items summary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.text import normalize_query_text
 from estatelens.functions.time import utc_date
-from estatelens.operators.common import cut_lineage
-from estatelens.operators.usage import DEFAULT_TOP, TS, executions, is_complete
+from estatelens.operators.usage import DEFAULT_TOP, TS, executions, is_complete, normalized_executions
 
 # Relative standard deviation asked of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
@@ -45,47 +41,29 @@ def approx_daily_usage_quantiles(log: DataFrame) -> DataFrame:
 
 
 def summary_size(k: int) -> int:
-    """Counters per Misra-Gries summary for a top-``k`` answer.
+    """Texts tracked by the summary of a top-``k`` answer.
 
-    With ``m`` counters an estimate is at most ``N / (m + 1)`` below the true count. ``m >= 100 k``
-    keeps that within a tenth of ``N / k``, and ``m > k * k`` keeps every text above ``N / k`` ahead
-    of all texts that could displace it.
+    A summary of ``m`` texts misjudges a count by less than ``3 N / m``. ``m >= 100 k`` keeps that
+    within a tenth of ``N / k``, and ``m >= 4 k * k`` keeps every text above ``N / k`` ahead of all
+    texts that could displace it.
     """
-    return max(100 * k, k * k + 1)
-
-
-def _misra_gries(m: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            merged = summary.add(batch["query_norm"].value_counts(), fill_value=0)
-            if len(merged) > m:
-                cut = merged.nlargest(m + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            summary = merged.astype("int64")
-        out = pd.DataFrame({"query_norm": summary.index.astype(object), "executions": summary.values.astype("int64")})
-        total = pd.DataFrame({"query_norm": [None], "executions": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
+    return max(100 * k, 4 * k * k)
 
 
 def approx_top_queries(log: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     """At most ``k`` normalized texts with estimated execution counts.
 
-    Executions are de-duplicated by id, then each partition keeps a Misra-Gries summary of
-    ``summary_size(k)`` counters, whatever its size. Summaries are merged by adding counters per
-    text, which under-counts each text by at most ``N / (m + 1)``. Every text with more than
-    ``N / k`` executions is returned; texts estimated below ``N / (10 k)`` are not.
+    Every text with more than ``N / k`` of the ``N`` complete executions is returned, and none with
+    fewer than ``N / (10 k)``: texts estimated below ``N / (5 k)`` are left out. The frequent-items
+    summary reads digests of the texts; only the ``k`` found are joined back to their texts.
     """
-    m = summary_size(k)
-    texts = executions(log, ["query"]).select(normalize_query_text("query").alias("query_norm"))
-    summaries = texts.mapInPandas(_misra_gries(m), "query_norm string, executions long")
-    merged = cut_lineage(summaries.groupBy("query_norm").agg(F.sum("executions").alias("executions")))
-    total = merged.filter(F.col("query_norm").isNull()).select("executions").first()
-    n = int(total["executions"]) if total and total["executions"] is not None else 0
-    floor = n / (10.0 * k)
-    heavy = merged.filter(F.col("query_norm").isNotNull() & (F.col("executions") >= F.lit(floor)))
-    return heavy.orderBy(F.col("executions").desc(), F.col("query_norm").asc()).limit(k)
+    rows = normalized_executions(log).withColumn("digest", F.sha2("query_norm", 256))
+    summary = rows.select("id", "digest").distinct().agg(
+        F.expr(f"approx_top_k(digest, {int(k)}, {summary_size(k)})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    heavy = summary.select(F.explode("top").alias("t"), "n").select(
+        F.col("t.item").alias("digest"), F.col("t.count").alias("executions"), "n"
+    ).filter(F.col("executions") * 5 * k >= F.col("n"))
+    # At most k rows.
+    found = rows.select("digest", "query_norm").join(F.broadcast(heavy), "digest")
+    return found.select("query_norm", "executions").distinct().orderBy(F.col("executions").desc(), "query_norm")

@@ -33,13 +33,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     For an intermediate result that several branches of a plan read: they then scan the written
     table instead of each recomputing it, and a lost executor only costs re-reading files.
-    Without a shared folder ``df`` is returned as it is and the branches recompute it.
+    Without a shared folder ``df`` is returned as it is and the branches recompute it. All tables
+    of an application lie in its folder ``intermediate-<application id>``, which may be deleted
+    once the application has ended.
     """
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         return df
-    path = os.path.join(folder, f"intermediate-{uuid.uuid4().hex}")
+    path = os.path.join(folder, f"intermediate-{spark.sparkContext.applicationId}", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -64,17 +66,13 @@ def append_total_row(
     label_col: str,
     sum_cols: Sequence[str],
     label: str = "TOTAL",
-    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Adds one last row holding ``label`` in ``label_col``, the sums of ``sum_cols`` and NULL elsewhere.
 
-    The row is there even when ``df`` has no rows; its sums are then NULL. ``totals_from`` may
-    give a cheaper frame with the same values to sum (for example one that skips columns the
-    sums do not need).
+    The row is there even when ``df`` has no rows; its sums are then NULL.
     """
-    src = totals_from if totals_from is not None else df
     fields = {f.name: f.dataType for f in df.schema.fields}
-    total = src.agg(
+    total = df.agg(
         *[(decimal_sum(c) if isinstance(fields[c], T.DoubleType) else F.sum(F.col(c))).alias(c) for c in sum_cols]
     )
     cols: list[Column] = []

@@ -20,7 +20,7 @@ from estatelens.functions.text import (
     preview_text,
 )
 from estatelens.functions.time import as_utc, timestamp_literal, utc_date, utc_date_text, utc_text
-from estatelens.operators.common import cut_lineage, distinct_by_key, order_most_first
+from estatelens.operators.common import BROADCAST_MAX_ROWS, cut_lineage, distinct_by_key, order_most_first
 
 DEFAULT_DAYS = 30
 DEFAULT_LIMIT = 10000
@@ -191,10 +191,21 @@ def workgroup_last_use(log: DataFrame, as_of: datetime | str, days: object = DEF
     )
 
 
-def normalized_executions(log: DataFrame, *extra: str) -> DataFrame:
-    """Complete executions, one per id, with their normalized text in ``query_norm``."""
-    ex = executions(log, ["query", *extra])
-    return ex.select("id", *extra, normalize_query_text("query").alias("query_norm"))
+def text_counts(rows: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
+    """Executions per ``keys`` and text, for rows with an ``id`` whose copies agree.
+
+    Copies are removed on the id and a digest of the text, so texts do not move with every
+    execution: each task sends its distinct texts once, to be joined back to the counts.
+    """
+    digest = F.sha2(text_col, 256).alias("digest")
+    counts = rows.select("id", *keys, digest).distinct().groupBy(*keys, "digest").agg(F.count(F.lit(1)).alias("executions"))
+    texts = rows.select(text_col).distinct().select(text_col, digest)
+    return counts.join(texts, "digest").select(*keys, text_col, "executions")
+
+
+def normalized_executions(log: DataFrame) -> DataFrame:
+    """Ids of complete executions with their normalized text in ``query_norm``; landed copies stay."""
+    return log.filter(is_complete()).select("id", normalize_query_text("query").alias("query_norm"))
 
 
 def normalized_query_counts(log: DataFrame) -> DataFrame:
@@ -203,7 +214,7 @@ def normalized_query_counts(log: DataFrame) -> DataFrame:
     The hot dashboard text is combined map-side by the partial aggregation, so it never
     concentrates raw rows in one task.
     """
-    return normalized_executions(log).groupBy("query_norm").agg(F.count(F.lit(1)).alias("executions"))
+    return text_counts(normalized_executions(log), [], "query_norm")
 
 
 def rank_top(counts: DataFrame, k: int = DEFAULT_TOP, text_col: str = "query_norm") -> DataFrame:
@@ -222,8 +233,20 @@ def rank_top_queries(counts: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
 
 
 def top_queries(log: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
-    """The ``k`` most executed normalized queries: ``rank, preview, executions``."""
-    ranked = rank_top_queries(normalized_query_counts(log), k)
+    """The ``k`` most executed normalized queries: ``rank, preview, executions``.
+
+    Executions are counted per digest of their text. Texts are fetched only for digests that reach
+    the ``k``-th largest count, all of its ties included, since ties are ordered by text.
+    """
+    rows = normalized_executions(log).withColumn("digest", F.sha2("query_norm", 256))
+    ids = rows.select("id", "digest").distinct()
+    counts = cut_lineage(ids.groupBy("digest").agg(F.count(F.lit(1)).alias("executions")))
+    least = counts.orderBy(F.col("executions").desc()).limit(k).agg(F.min("executions").alias("n")).first()["n"]
+    leading = counts.filter(F.col("executions") >= F.lit(least or 0))
+    if leading.count() <= BROADCAST_MAX_ROWS:
+        leading = F.broadcast(leading)
+    found = rows.select("digest", "query_norm").join(leading, "digest").select("query_norm", "executions").distinct()
+    ranked = rank_top_queries(found, k)
     return ranked.select(F.col("rank").cast("int"), preview_text("query_norm").alias("preview"), "executions")
 
 
@@ -240,6 +263,14 @@ def distinct_query_counts(details: DataFrame) -> DataFrame:
     return rows.groupBy("database", "query").agg(F.count(F.lit(1)).alias("executions"))
 
 
+def logged_query_counts(log: DataFrame) -> DataFrame:
+    """``distinct_query_counts`` of the query log, whose landed copies of an execution count once."""
+    rows = filter_has_query(log).select(
+        "id", F.coalesce(F.col("database"), F.lit("")).alias("database"), flatten_control_chars("query").alias("query")
+    )
+    return text_counts(rows, ["database"], "query")
+
+
 def query_log_quality(log: DataFrame) -> DataFrame:
     """Ten data-quality counts of the query log, one ``check_name, value`` row each.
 

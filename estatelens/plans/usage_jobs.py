@@ -82,8 +82,7 @@ def top_queries_job(spark: SparkSession, root: str, k: int = use.DEFAULT_TOP) ->
 
 def distinct_query_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Executions per database and exact query text (control characters flattened)."""
-    ex = use.executions(_log(spark, root), ["database", "query"], complete_only=False)
-    return use.distinct_query_counts(ex)
+    return use.logged_query_counts(_log(spark, root))
 
 
 def query_log_quality_job(spark: SparkSession, root: str) -> DataFrame:

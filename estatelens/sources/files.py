@@ -11,11 +11,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from estatelens.operators.common import cut_lineage
+
 # Options that make a written CSV read back unchanged: quotes are doubled inside quoted
 # cells, outer spaces are kept, and an empty string is written as an empty cell.
 CSV_WRITE_OPTIONS = {
@@ -90,13 +92,14 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | None
 def write_if_not_empty(df: DataFrame, path: str) -> int:
     """Writes ``df`` as a CSV dataset unless it has no rows; returns the records written.
 
-    The record count is observed during the write itself, so the data is not read twice.
+    ``df`` is computed once, into the shared work folder, where its records are counted and from
+    where the CSV files are written.
     """
-    if df.isEmpty():
-        return 0
-    obs = Observation()
-    write_report_csv(df.observe(obs, F.count(F.lit(1)).alias("records")), path)
-    return int(obs.get["records"])
+    rows = cut_lineage(df)
+    records = rows.count()
+    if records:
+        write_report_csv(rows, path)
+    return records
 
 
 def row_count_summary(reports: dict[str, DataFrame]) -> DataFrame:
@@ -114,42 +117,23 @@ def row_count_summary(reports: dict[str, DataFrame]) -> DataFrame:
     return union.groupBy("file").agg(F.count(F.lit(1)).alias("lines")).orderBy("file")
 
 
-def utf8_files(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Splits the files found under ``paths`` into wholly valid UTF-8 files and the others.
+def read_csv_any_encoding(
+    spark: SparkSession, folder: str, schema: T.StructType, patterns: Iterable[str] = ("*.csv", "*.log")
+) -> DataFrame:
+    """Reads CSV files of a folder, decoding each wholly valid UTF-8 file as UTF-8 and the rest as Latin-1.
 
-    Every line of every file is checked in parallel; only the per-file verdicts (one row per
-    file) reach the Spark driver process.
+    Every line is checked in parallel. The folder is then read in both encodings, and a file's rows
+    are kept from the one that suits it, so no list of files is made.
     """
-    lines = spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("file"), F.is_valid_utf8("value").alias("ok"))
-    verdicts = lines.groupBy("file").agg(F.bool_and("ok").alias("ok")).collect()
-    good = sorted(r["file"] for r in verdicts if r["ok"])
-    bad = sorted(r["file"] for r in verdicts if not r["ok"])
-    return good, bad
+    names, path = "{" + ",".join(patterns) + "}", F.col("_metadata.file_path").alias("__file")
+    lines = spark.read.option("pathGlobFilter", names).text(folder).select(path, F.is_valid_utf8("value").alias("valid"))
+    checked = cut_lineage(lines.groupBy("__file").agg(F.bool_and("valid").alias("utf8")))
 
+    def decoded(encoding: str, suited: DataFrame) -> DataFrame:
+        reader = spark.read.options(**CSV_READ_OPTIONS, encoding=encoding, pathGlobFilter=names).schema(schema)
+        return reader.csv(folder).select("*", path).join(suited, "__file", "left_semi").drop("__file")
 
-def read_csv_any_encoding(
-    spark: SparkSession, folder: str, schema: T.StructType, patterns: Iterable[str] = ("*.csv", "*.log")
-) -> DataFrame:
-    """Reads CSV files of a folder, decoding each wholly valid UTF-8 file as UTF-8 and the rest as Latin-1."""
-    paths = [os.path.join(folder, p) for p in patterns]
-    existing = []
-    for p in paths:
-        try:
-            spark.read.format("binaryFile").load(p).limit(0).collect()
-            existing.append(p)
-        except AnalysisException:
-            continue
-    good, bad = utf8_files(spark, existing) if existing else ([], [])
-    parts = []
-    for files, encoding in ((good, "UTF-8"), (bad, LATIN_1)):
-        if files:
-            parts.append(spark.read.options(**CSV_READ_OPTIONS).option("encoding", encoding).schema(schema).csv(files))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return decoded("UTF-8", checked.filter("utf8")).unionByName(decoded(LATIN_1, checked.filter("NOT utf8")))
 
 
 def listed_tables(tables: Iterable[str]) -> list[str]:

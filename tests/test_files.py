@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.plans.collection_jobs import export_inventory
@@ -30,6 +31,17 @@ def test_mixed_encodings(spark, scratch):
     assert got == [("1", "São"), ("2", "Zürich ✓"), ("3", "São")]
 
 
+def test_mixed_encodings_with_awkward_file_names_and_cells(spark, scratch):
+    with open(os.path.join(scratch, "x z{1}.log"), "w", encoding="latin-1") as f:
+        f.write('id,name\n1,"São\nPaulo"\n')
+    with open(os.path.join(scratch, "50%20 [a].csv"), "w", encoding="utf-8") as f:
+        f.write('id,name\n2,"Zürich, ✓"\n')
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
+    got = sorted(tuple(r) for r in files.read_csv_any_encoding(spark, scratch, schema).collect())
+    assert got == [("1", "São\nPaulo"), ("2", "Zürich, ✓")]
+
+
 def test_export_skips_empty_repeats_and_restarts(spark, scratch):
     src = os.path.join(scratch, "landed")
     spark.createDataFrame([("a", 1), ("a", 1)], "k string, v long").write.parquet(os.path.join(src, "t_full.parquet"))
@@ -49,6 +61,19 @@ def test_write_if_not_empty(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "none"))
 
 
+def test_a_written_report_is_computed_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    df = spark.range(20).select(counted("id").alias("n"))
+    assert files.write_if_not_empty(df, os.path.join(scratch, "once")) == 20
+    assert seen.value == 20
+
+
 def test_report_jobs_write_csv_when_asked(spark, data_dir, scratch):
     from estatelens.plans.capacity_jobs import instance_storage_report_job
     from estatelens.plans.usage_jobs import query_usage_report_job

@@ -57,3 +57,12 @@ def test_workgroup_last_use_shuffles_no_query_text(spark, data_dir):
     for line in text.splitlines():
         if "Exchange hashpartitioning" in line:
             assert "query#" not in line and "database#" not in line
+
+
+@pytest.mark.parametrize("job", [uj.normalized_query_counts_job, uj.distinct_query_counts_job, uj.top_queries_job,
+                                 uj.approx_top_queries_job], ids=lambda j: j.__name__)
+def test_query_texts_do_not_move_with_every_execution(spark, data_dir, job):
+    for line in plan_text(job(spark, os.path.join(data_dir, "sf0.01"))).splitlines():
+        if "Exchange hashpartitioning" in line:
+            keys = line.split("hashpartitioning(")[1]
+            assert not ("id#" in keys and "query" in keys)

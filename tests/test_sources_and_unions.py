@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from estatelens.functions.time import parse_submission_time
 from estatelens.operators import buckets as bk
@@ -65,6 +66,17 @@ def test_parse_submission_time(spark):
     assert got[0] == datetime(2024, 1, 30, 10, 0) and got[1] is None and got[2] is None
 
 
+def test_submission_times_do_not_follow_the_session_zone(spark):
+    texts = [("2024-01-30 10:00:00",), ("2024-01-30",), ("2024-01-30T10:00:00.5+02:00",), ("2024-01-30 10:00:00 UTC",)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = [r[0] for r in spark.createDataFrame(texts, "t string").select(F.unix_millis(parse_submission_time("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1706608800000, 1706572800000, 1706601600500, 1706608800000]
+
+
 def test_scan_json_and_csv_tables(spark, scratch):
     folder = os.path.join(scratch, "landed")
     os.makedirs(os.path.join(folder, "s3_bucket"))

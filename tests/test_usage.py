@@ -81,17 +81,27 @@ def test_approx_top_queries_finds_heavy_hitters(spark):
     assert heavy["select 1"] == 2
 
 
-def test_misra_gries_bound_on_a_skewed_partition():
-    import pandas as pd
-
+def test_approx_top_queries_bounds_on_a_skewed_log(spark):
     texts = ["hot"] * 500 + [f"t{i}" for i in range(300)] + ["warm"] * 120
-    summarize = approx._misra_gries(10)
-    out = next(summarize(iter([pd.DataFrame({"query_norm": texts[i:i + 97]}) for i in range(0, len(texts), 97)])))
-    counts = dict(zip(out.query_norm, out.executions))
-    n = counts.pop(None)
-    assert n == len(texts)
-    assert 500 - n / 11 <= counts["hot"] <= 500
-    assert 120 - n / 11 <= counts.get("warm", 0) <= 120
+    rows = [{"id": str(i), "workgroup": "w", "database": "d", "query": t} for i, t in enumerate(texts)]
+    found = approx.approx_top_queries(frame(spark, "query_execution", rows + rows[:50]), k=3).collect()
+    counts = {r.query_norm: r.executions for r in found}
+    assert set(counts) == {"hot", "warm"}
+    assert abs(counts["hot"] - 500) <= len(texts) / 30 and abs(counts["warm"] - 120) <= len(texts) / 30
+
+
+def test_top_queries_fetches_all_ties_of_the_last_place(spark):
+    texts = ["b", "a", "d", "c", "e", "e"]
+    rows = [{"id": str(i), "workgroup": "w", "database": "d", "query": t} for i, t in enumerate(texts)]
+    got = [tuple(r) for r in use.top_queries(frame(spark, "query_execution", rows + rows), 3).collect()]
+    assert got == [(1, "e", 2), (2, "a", 1), (3, "b", 1)]
+    assert use.top_queries(frame(spark, "query_execution", []), 3).collect() == []
+
+
+def test_breakdowns_come_most_first_with_ties_by_key(spark):
+    rows = [{"id": str(i), "workgroup": w, "database": "d", "query": "q"} for i, w in enumerate("caabbbz")]
+    got = [tuple(r) for r in use.usage_by_workgroup(frame(spark, "query_execution", rows)).collect()]
+    assert got == [("b", 3), ("a", 2), ("c", 1), ("z", 1)]
 
 
 def test_connection_restriction(spark):
