@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.operators import listings as ls
 from estatelens.operators.collection import record_counts_by_connection
@@ -20,7 +21,7 @@ from estatelens.operators.reports import (
 from estatelens.operators.buckets import bucket_size_report
 from estatelens.plans.common import as_of_or_end_of_data, publish, table
 from estatelens.sources import files
-from estatelens.sources.schemas import L, S, struct_schema
+from estatelens.sources.schemas import L, S, SCHEMAS, struct_schema
 from estatelens.sources.tables import read_api_pages, read_table
 
 # Tables a full inventory export covers by default.
@@ -114,6 +115,22 @@ def inventory_export_job(spark: SparkSession, root: str, tables: Sequence[str] =
     return export_inventory(spark, root, tables, out or files.fresh_folder(spark, "inventory-export"))
 
 
+def volume_snapshot_merge_job(spark: SparkSession, snapshots: str, out: str | None = None) -> DataFrame:
+    """One volume inventory from the snapshots of many accounts, whose columns may differ.
+
+    ``snapshots`` holds a folder ``sp_connection_name=<name>`` for each connection. All are read in
+    one scan under the declared columns, so a column that a snapshot lacks is NULL for its rows.
+    Exact repeats count once. The merged table is written to ``out``.
+    """
+    volumes = spark.read.schema(SCHEMAS["ebs_volume"]).parquet(snapshots).select(
+        "volume_id", "size", "volume_type", "state", "encrypted", "attachments", "region", "account_id",
+        F.col("sp_connection_name").alias("profile_discovery"),
+    )
+    path = out or files.fresh_folder(spark, "volume-inventory")
+    volumes.distinct().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def csv_report_roundtrip_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The compute instance report written as CSV with a header and read back under its declared schema."""
     path = out or files.fresh_folder(spark, "compute-instances-csv")

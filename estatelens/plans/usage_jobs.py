@@ -10,10 +10,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from estatelens.functions.time import parse_submission_time
 from estatelens.operators import approx
 from estatelens.operators import usage as use
 from estatelens.plans.common import as_of_or_end_of_data, publish, table
+from estatelens.sources.files import fresh_folder
 
 LOG = "query_execution"
 
@@ -90,6 +94,22 @@ def query_log_quality_job(spark: SparkSession, root: str) -> DataFrame:
     return use.query_log_quality(_log(spark, root))
 
 
+def text_log_ingest_job(spark: SparkSession, log: DataFrame, out: str | None = None) -> DataFrame:
+    """The typed log of one whose submission times are text; landed copies of an execution count once.
+
+    One write splits the log below ``out``: executions with a time under ``readable=true``, which
+    are returned, the others with their text in ``submission_text`` under ``readable=false``.
+    """
+    typed = log.select(
+        "id", "workgroup", "database", "statement_type", parse_submission_time(use.TS).alias(use.TS), "query",
+        F.col(use.TS).alias("submission_text"),
+    ).distinct()
+    path = out or fresh_folder(spark, "typed-log")
+    typed.withColumn("readable", F.col(use.TS).isNotNull()).write.partitionBy("readable").parquet(path)
+    landed = spark.read.schema(T.StructType([*typed.schema, T.StructField("readable", T.BooleanType())])).parquet(path)
+    return landed.filter("readable").drop("submission_text", "readable")
+
+
 def latest_executions_job(
     spark: SparkSession, root: str, as_of: datetime | str | None = None,
     days: object = use.DEFAULT_DAYS, limit: int | None = use.DEFAULT_LIMIT,

@@ -10,6 +10,8 @@ from estatelens.functions.time import parse_submission_time
 from estatelens.operators import buckets as bk
 from estatelens.operators.capacity import load_shape_catalog, normalize_headers
 from estatelens.operators.scope import union_accounts, union_regions
+from estatelens.plans.collection_jobs import volume_snapshot_merge_job
+from estatelens.plans.usage_jobs import text_log_ingest_job
 from estatelens.sources.files import row_count_summary
 from estatelens.sources.tables import scan_resource_table
 
@@ -89,3 +91,26 @@ def test_scan_json_and_csv_tables(spark, scratch):
     assert (js.title, js.account_id, js.location_constraint) == ("b1", "012345678901", None)
     csv = scan_resource_table(spark, folder, "odd_table", "csv").first()
     assert csv.account_id == "000000000042"
+
+
+def test_snapshots_with_differing_columns_become_one_inventory(spark, scratch):
+    full = spark.createDataFrame([("v1", 8, "gp3", True, "a"), ("v1", 8, "gp3", True, "a")],
+                                 "volume_id string, size long, volume_type string, encrypted boolean, sp_connection_name string")
+    part = spark.createDataFrame([("v2", 9, "007")], "volume_id string, size long, sp_connection_name string")
+    for df in (full, part):
+        df.write.mode("append").partitionBy("sp_connection_name").parquet(f"{scratch}/in")
+    got = volume_snapshot_merge_job(spark, f"{scratch}/in", f"{scratch}/out")
+    found = got.select("volume_id", "size", "volume_type", "encrypted", "profile_discovery")
+    assert sorted(tuple(r) for r in found.collect()) == [("v1", 8, "gp3", True, "a"), ("v2", 9, None, None, "007")]
+
+
+def test_text_log_sets_unreadable_times_aside(spark, scratch):
+    rows = [("1", "2024-01-30T10:00:00Z"), ("1", "2024-01-30T10:00:00Z"), ("2", "unknown"), ("3", None)]
+    log = spark.createDataFrame([(i, "w", "d", None, t, "q") for i, t in rows],
+                                "id string, workgroup string, database string, statement_type string, submission_date_time string, query string")
+    got = text_log_ingest_job(spark, log, f"{scratch}/log")
+    assert got.columns == log.columns and dict(got.dtypes)["submission_date_time"] == "timestamp"
+    assert [(r.id, r.submission_date_time) for r in got.collect()] == [("1", datetime(2024, 1, 30, 10))]
+    aside = spark.read.parquet(f"{scratch}/log/readable=false")
+    assert sorted((r.id, r.submission_text) for r in aside.collect()) == [("2", "unknown"), ("3", None)]
+    assert text_log_ingest_job(spark, log.limit(0), f"{scratch}/none").count() == 0
