@@ -243,19 +243,16 @@ def unattached_volumes(volumes: DataFrame, instances: DataFrame) -> DataFrame:
     """Volumes attached to no instance of the inventory, with the reason.
 
     ``no_attachment``: the array is NULL, empty or has no ``InstanceId`` key; ``instance_absent``:
-    it names only instances missing from the inventory.
+    it names only instances missing from the inventory. Only that reason is shuffled, not the
+    attachment text.
     """
+    reason = F.when(F.size(attachment_instance_ids("attachments")) == 0, "no_attachment").otherwise("instance_absent")
     vols = distinct_by_key(
-        volumes.select("volume_id", "size", "volume_type", "state", "account_id", "region", "attachments"),
+        volumes.select("volume_id", "size", "volume_type", "state", "account_id", "region", reason.alias("reason")),
         ["volume_id"],
     )
     attached = attached_volume_ids(instances, volumes)
-    return vols.join(attached, "volume_id", "left_anti").select(
-        "volume_id", "size", "volume_type", "state", "account_id", "region",
-        F.when(F.size(attachment_instance_ids("attachments")) == 0, F.lit("no_attachment"))
-        .otherwise(F.lit("instance_absent"))
-        .alias("reason"),
-    )
+    return vols.join(attached, "volume_id", "left_anti")
 
 
 def unattached_volume_sizes(volumes: DataFrame, instances: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ def latest_executions(
     """The newest executions of the look-back window, ties by id; ``limit=None`` keeps them all.
 
     Incomplete rows are kept. With a limit, the newest ``limit`` ids are chosen from the narrow
-    ``(id, time)`` pairs first, and only those executions' full rows are fetched, through a
-    broadcast whose size the limit bounds; query texts of the rest of the window never move.
+    ``(id, time)`` pairs first, and only those executions' full rows are fetched. Their ids are
+    broadcast up to ``BROADCAST_MAX_ROWS``; query texts of the rest of the window then never move.
     """
     cols = ["id", "workgroup", "database", "statement_type", TS, "query"]
     recent = filter_lookback(log.select(*cols), as_of, days)
@@ -96,7 +96,8 @@ def latest_executions(
         .orderBy(F.col(TS).desc(), F.col("id").asc())
         .limit(limit)
     )
-    rows = distinct_by_key(recent.join(F.broadcast(newest.select("id")), "id", "left_semi"), ["id"])
+    ids = newest.select("id")
+    rows = distinct_by_key(recent.join(F.broadcast(ids) if limit <= BROADCAST_MAX_ROWS else ids, "id", "left_semi"), ["id"])
     return rows.orderBy(F.col(TS).desc(), F.col("id").asc())
 
 

@@ -38,13 +38,12 @@ FILES_PER_TRIGGER = 100
 
 
 def prefer_disk_backed_state(spark: SparkSession) -> None:
-    """Keeps streaming state in RocksDB unless the session already names another custom provider.
+    """Keeps streaming state in RocksDB unless the session names a provider itself.
 
     The set of seen execution ids only grows, so state must live on local disk with its changes
     logged to the checkpoint, rather than in executor memory.
     """
-    current = spark.conf.get(STATE_PROVIDER_KEY, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 

@@ -66,3 +66,9 @@ def test_query_texts_do_not_move_with_every_execution(spark, data_dir, job):
         if "Exchange hashpartitioning" in line:
             keys = line.split("hashpartitioning(")[1]
             assert not ("id#" in keys and "query" in keys)
+
+
+def test_unattached_volumes_shuffle_no_attachment_text(spark, data_dir):
+    for line in plan_text(cj.unattached_volumes_job(spark, os.path.join(data_dir, "sf0.01"))).splitlines():
+        if "Exchange hashpartitioning" in line or "HashAggregate(keys=[" in line:
+            assert "attachments#" not in line.split("functions=")[0]

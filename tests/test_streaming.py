@@ -38,3 +38,16 @@ def test_restart_keeps_each_execution_once(spark, scratch):
     assert got == {("2024-01-01", 3), ("2023-12-30", 1)}
     ids = sorted(r.id for r in sj.read_landed(spark, landed).collect())
     assert ids == ["a", "b", "c", "d"]
+
+
+def test_a_chosen_state_store_stays(spark):
+    before, own = spark.conf.get(sj.STATE_PROVIDER_KEY, None), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.set(sj.STATE_PROVIDER_KEY, own)
+        sj.prefer_disk_backed_state(spark)
+        assert spark.conf.get(sj.STATE_PROVIDER_KEY) == own
+        spark.conf.unset(sj.STATE_PROVIDER_KEY)
+        sj.prefer_disk_backed_state(spark)
+        assert spark.conf.get(sj.STATE_PROVIDER_KEY) == sj.ROCKSDB_PROVIDER
+    finally:
+        spark.conf.set(sj.STATE_PROVIDER_KEY, before or sj.ROCKSDB_PROVIDER)
