@@ -44,18 +44,11 @@ LATIN_1 = "ISO-8859-1"
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder); there is no
-    machine-local fallback, because a local folder is not visible to other executors.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder; where neither is set, it
+    is the warehouse. A machine-local folder would not be visible to other executors.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        try:
-            value = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            value = None
-    if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    return value
+    chosen = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return chosen or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
