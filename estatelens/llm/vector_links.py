@@ -3,7 +3,9 @@
 Vectors are sorted along many projections, each within coarse cells of a few others. Every vector
 looks at the neighbours in a window around its own place; a pair that lies within such windows on
 enough of all projections is verified by its cosine. The width of the windows and the wanted count
-follow from how far two vectors of the least cosine can lie apart.
+follow from how far two vectors of the least cosine can lie apart. Cells are always looked at whole;
+one that a dense topic fills beyond what a task should hold is dealt into blocks, and every two of
+them form a cell of their own, so that all its pairs still meet.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ PROJECTIONS = 64
 MISS = 1e-4
 #: Unrelated vectors that may share a vector's cell in one order.
 STRANGERS = 50
+#: Vectors that a cell may hold before it is dealt into blocks of half as many.
+CELL_VECTORS = 16_384
 #: Vectors of one component that are compared at once when links are counted.
 BLOCK = 1024
 
@@ -98,37 +103,96 @@ def _by_size(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, np.frombuffer(b"".join(vectors[r].as_py() for r in rows.tolist())).reshape(len(rows), -1)
 
 
-def _placed(layout: Layout):
-    """For every order: the cell of each vector and its place along the order's projection."""
+def _cells(layout: Layout, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For every order: row numbers, the cell of each vector and its place along the order's projection."""
+    for rows, found in _by_size(vectors):
+        unit = _unit(found)
+        for order in range(layout.orders):
+            values = unit @ _directions(unit.shape[1], layout.shared_coordinates + 1, order)
+            shift = np.random.default_rng([order, 1]).random(layout.shared_coordinates)
+            corners = np.floor(values[:, 1:] / layout.cell + shift).astype(np.int64)
+            cells = np.full(len(unit), order * 100_003 + unit.shape[1], np.uint64)
+            for k in range(corners.shape[1]):
+                cells = mix(cells * np.uint64(0x9E3779B97F4A7C15) + corners[:, k].view(np.uint64))
+            yield rows, cells, values[:, 0]
+
+
+def _tallied(layout: Layout):
+    """How many vectors of a batch each cell holds."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, cells, _ in _cells(layout, batch.column(0)):
+                found, counts = np.unique(cells, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["cell", "n"])
+
+    return work
+
+
+def _dense_cells(vectors: DataFrame, layout: Layout, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of more than ``most`` vectors, in rising order, and how many blocks each is dealt into."""
+    if layout.count <= most:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    tallies = vectors.select("vector").mapInArrow(_tallied(layout), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = tallies.filter(F.col("n") > most).toArrow()
+    cells, counts = found["cell"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(cells)
+    return cells[order], -(-2 * counts[order] // most)
+
+
+def _placed(layout: Layout, dense: Broadcast):
+    """For every order: the cell of each vector and its place; of a dense cell, one cell for each two blocks."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, blocks = dense.value
         for batch in batches:
             if not len(batch):
                 continue
-            for rows, vectors in _by_size(batch.column(1)):
-                part, unit = batch.take(pa.array(rows)), _unit(vectors)
-                for order in range(layout.orders):
-                    values = unit @ _directions(unit.shape[1], layout.shared_coordinates + 1, order)
-                    shift = np.random.default_rng([order, 1]).random(layout.shared_coordinates)
-                    corners = np.floor(values[:, 1:] / layout.cell + shift).astype(np.int64)
-                    cells = np.full(len(unit), order * 100_003 + unit.shape[1], np.uint64)
-                    for k in range(corners.shape[1]):
-                        cells = mix(cells * np.uint64(0x9E3779B97F4A7C15) + corners[:, k].view(np.uint64))
+            names = mix(batch.column(0).to_numpy().view(np.uint64))
+            for rows, cells, places in _cells(layout, batch.column(1)):
+                at = np.searchsorted(known, cells)
+                is_dense = np.append(known, np.uint64(0))[at] == cells
+                is_dense &= at < len(known)
+                count = np.where(is_dense, np.append(blocks, 1)[at], 1)
+                own = (names[rows] % count.astype(np.uint64)).astype(np.int64)
+                for step in range(max(1, count.max() - 1)):
+                    chosen = np.flatnonzero((count > step + 1) | (step == 0))
+                    a, n = own[chosen], count[chosen]
+                    b = (a + step + 1) % n
+                    pair = (np.minimum(a, b) * n + np.maximum(a, b)).astype(np.uint64)
+                    cell = np.where(n > 1, mix(cells[chosen] + mix(pair + np.uint64(1))), cells[chosen])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(cells.view(np.int64)), pa.array(values[:, 0]), *part.columns],
+                        [pa.array(cell.view(np.int64)), pa.array(places[chosen]), *batch.take(pa.array(rows[chosen])).columns],
                         ["cell", "place", "id", "vector"],
                     )
 
     return work
 
 
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, cut only where a cell ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cells = batch.column(0).to_numpy()
+        first, last = (int(np.searchsorted(cells, cells[-1], side)) for side in ("left", "right"))
+        if held and held[0].column(0)[0].as_py() != cells[0]:
+            yield pa.concat_batches(held)
+            held = []
+        if first:
+            yield pa.concat_batches([*held, batch.slice(0, first)])
+            held = []
+        held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _met(layout: Layout):
-    """Verified pairs among the vectors of a sorted stretch; a vector gives one for each group it meets."""
+    """Verified pairs among the vectors of sorted cells; a vector gives one for each group it meets."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in _whole_cells(batches):
             cells, places, ids = (batch.column(k).to_numpy() for k in range(3))
             for rows, vectors in _by_size(batch.column(3)):
                 unit = _unit(vectors)
@@ -188,10 +252,12 @@ def vector_links(
     # Equal vectors are one from here on.
     firsts = cut_lineage(usable.groupBy("vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
     layout = Layout(cosine, firsts.count())
+    dense = vectors.sparkSession.sparkContext.broadcast(_dense_cells(firsts, layout, CELL_VECTORS))
     placed = firsts.select(F.col("first").alias("id"), "vector").mapInArrow(
-        _placed(layout), "cell long, place double, id long, vector binary"
+        _placed(layout, dense), "cell long, place double, id long, vector binary"
     )
-    ordered = placed.repartitionByRange("cell", "place").sortWithinPartitions("cell", "place")
+    # No cell lies in two partitions, where its vectors would not meet.
+    ordered = placed.repartitionByRange("cell").sortWithinPartitions("cell", "place")
     pairs = ordered.mapInArrow(_met(layout), "a long, b long").distinct()
     same = usable.join(firsts.select("vector", "first"), "vector").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(pairs.union(same.filter("a != b")))

@@ -1,8 +1,10 @@
+import math
 import re
 
 import numpy as np
 import pytest
 
+import estatelens.llm.vector_links as links_module
 from estatelens.llm.components import connected_components
 from estatelens.llm.near_duplicates import near_duplicate_groups
 from estatelens.llm.repeated_passages import remove_repeated_passages
@@ -102,3 +104,30 @@ def test_vector_links_equal_all_cosines(spark):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_links(vectors).collect()}
     assert found == expected
     assert vector_links(vectors.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("cell_vectors", [16_384, 60])
+def test_near_copies_in_a_dense_topic_are_linked(spark, monkeypatch, cell_vectors):
+    """Near copies that many vectors of their topic lie between, read in batches far smaller than their cells."""
+    monkeypatch.setattr(links_module, "CELL_VECTORS", cell_vectors)
+    draw = np.random.default_rng(5)
+
+    def near(centre, cosine):
+        other = draw.standard_normal(256)
+        other -= other @ centre * centre
+        return cosine * centre + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
+
+    topic = near(np.eye(256)[0], 0.0)
+    members = [near(topic, math.sqrt(0.9)) for _ in range(400)]
+    rows = [(k, v.tolist()) for k, v in enumerate(members + [near(v, 0.97) for v in members[:100]])]
+    unit = np.array([v for _, v in rows])
+    close = unit @ unit.T >= 0.95
+    groups = smallest_reachable(range(500), np.argwhere(close).tolist())
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links(vectors).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == {k: (int(close[k].sum()) - 1, groups[k]) for k in range(500)}
+    assert sum(n for n, _ in found.values()) >= 200
