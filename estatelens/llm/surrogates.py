@@ -34,6 +34,12 @@ PATTERNS = {
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: Attempts after which a surrogate may grow by a character, for forms with few possible values.
 SAME_LENGTH = 8
+#: Marks of the parts of a value: a given name, and the last name or all of any other value.
+GIVEN, WHOLE = "given:", "whole:"
+#: Attempts to find a free given name in the lists before one is made up.
+LISTED = 4
+#: Forms of made-up given names; an even length ends in a vowel.
+GIVEN_FORMS = {"male latin": "Aaaaa", "female latin": "Aaaaaa", "male cyrillic": "Ааааа", "female cyrillic": "Аааааа"}
 
 
 def _kind(value: Column) -> Column:
@@ -58,11 +64,14 @@ def surrogate(kind: Column, core: Column, key: str, attempt: Column) -> Column:
     """A made-up value for ``core`` with its length, separators, letter case and script.
 
     Country codes, top-level domains and the first digit of cards stay; addresses keep to their range
-    and a card with a right check digit gets one.
+    and a card with a right check digit gets one. Given names, whose kind is a gender and a script,
+    come from a list at first and do not keep their length.
     """
     digest = F.sha2(F.concat_ws("\u0000", F.lit(key), kind, attempt.cast("string"), core).cast("binary"), 256)
     shape = F.concat(core, F.repeat(F.lit("0"), F.greatest(attempt - SAME_LENGTH, F.lit(0))))
     shape = F.when(kind == "name", F.concat(core, F.repeat(F.lit("a"), F.greatest(attempt - SAME_LENGTH, 5 - F.length(core), F.lit(0))))).otherwise(shape)
+    for given, form in GIVEN_FORMS.items():
+        shape = F.when(kind == given, F.concat(F.lit(form), F.repeat(F.lit(form[-2:]), F.greatest(attempt - SAME_LENGTH, F.lit(0))))).otherwise(shape)
     # How much at the beginning and the end stays as it is.
     head = F.when(kind == "phone", F.length(F.regexp_extract(core, r"^(\+\d{1,3}(?=[ .(-]))?", 1)))
     head = head.when(kind == "card", 1).when(kind == "account", 2).otherwise(0)
@@ -84,6 +93,10 @@ def surrogate(kind: Column, core: Column, key: str, attempt: Column) -> Column:
     made = F.array_join(F.transform(F.split(shape, ""), letter), "")
     octets = [(F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for k in range(4)]
     with_check = F.concat(F.regexp_extract(made, r"^(.*)\d$", 1), (F.pmod(-_luhn(F.regexp_replace(made, r"\d$", "0")), F.lit(10))).cast("string"))
+    pick = F.conv(F.substring(digest, 1, 4), 16, 10).cast("int")
+    for (gender, script), names in GIVEN_NAMES.items():
+        listed = F.element_at(F.array(*map(F.lit, names)), pick % len(names) + 1)
+        made = F.when((kind == f"{gender} {script}") & (attempt < LISTED), listed).otherwise(made)
     return (
         F.when(kind == "address", F.concat_ws(".", *octets))
         .when((kind == "card") & (_luhn(core) % 10 == 0), with_check)
@@ -102,6 +115,24 @@ def _luhn(number: Column) -> Column:
     return F.aggregate(F.transform(digits, weighted), F.lit(0), lambda a, b: a + b)
 
 
+def _parts() -> Column:
+    """What gets a surrogate of its own in ``value``: itself or the last name, and a given name if there is one.
+
+    Each has ``part``, which names it among those of a text, and ``before``, what stands before its surrogate.
+    """
+    value, is_name = F.col("value"), F.col("kind") == "name"
+    address = F.when(is_name, F.regexp_extract(value, r"^([^ ]+ )", 1)).otherwise("")
+    given = F.when(is_name, F.regexp_extract(value, r"^[^ ]+ ([^ ]+) ", 1)).otherwise("")
+    gender = F.when(value.rlike(rf"^(?:{MALE})\.? "), "male").otherwise("female")
+    script = F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+
+    def part(name: str, kind: Column, core: Column, before: Column) -> Column:
+        return F.struct(F.concat(F.lit(name), value).alias("part"), kind.alias("kind"), core.alias("core"), before.alias("before"))
+
+    whole = part(WHOLE, F.col("kind"), F.col("core"), F.when(given != "", " ").otherwise(address))
+    return F.when(given != "", F.array(whole, part(GIVEN, F.concat_ws(" ", gender, script), given, address))).otherwise(F.array(whole))
+
+
 def surrogate_table(cores: DataFrame, key: str) -> DataFrame:
     """Surrogates of distinct ``kind``, ``core``: none is used twice, and none is a real value of the table.
 
@@ -140,25 +171,17 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         texts.filter(holds).withColumn("values", found).withColumn("row", F.xxhash64("id", "text"))
     )
     values = private.select("row", F.explode(F.array_distinct("values")).alias("value"))
-    values = cut_lineage(values.select("row", "value", _kind(F.col("value")).alias("kind"), _core(F.col("value")).alias("core")))
+    values = values.select("row", "value", _kind(F.col("value")).alias("kind"), _core(F.col("value")).alias("core"))
+    values = cut_lineage(values.select("row", F.explode(_parts()).alias("found")).select("row", "found.*"))
     table = surrogate_table(values.select("kind", "core").distinct(), key)
 
-    address, given = F.regexp_extract("value", r"^([^ ]+ )", 1), F.regexp_extract("value", r"^[^ ]+ ([^ ]+) ", 1)
-    gender = F.when(F.col("value").rlike(rf"^(?:{MALE})\.? "), "male").otherwise("female")
-    script = F.when(F.col("core").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    pick = F.pmod(F.xxhash64(F.lit(key), given), F.lit(16)).cast("int") + 1
-    names = F.lit("")
-    for (g, s), choice in GIVEN_NAMES.items():
-        chosen = F.element_at(F.array(*map(F.lit, choice)), pick)
-        names = F.when((gender == g) & (script == s), F.concat(chosen, F.lit(" "))).otherwise(names)
-    person = F.concat(address, F.when(given != "", names).otherwise(""), F.col("made"))
-    new = F.when(F.col("kind") == "name", person).otherwise(F.col("made"))
     swaps = values.join(table, ["kind", "core"]).groupBy("row").agg(
-        F.map_from_entries(F.collect_set(F.struct("value", new.alias("new")))).alias("swaps")
+        F.map_from_entries(F.collect_set(F.struct("part", F.concat("before", "made").alias("new")))).alias("swaps")
     )
     # The pieces between the values, each followed by the surrogate of the value after it.
     between = F.split("text", ANY, -1)
-    after = F.concat(F.transform("values", lambda v: F.col("swaps")[v]), F.array(F.lit("")))
+    swap = lambda part, v: F.col("swaps")[F.concat(F.lit(part), v)]
+    after = F.concat(F.transform("values", lambda v: F.concat(F.coalesce(swap(GIVEN, v), F.lit("")), swap(WHOLE, v))), F.array(F.lit("")))
     changed = private.join(swaps, "row").select(
         "id",
         F.array_join(F.zip_with(between, after, lambda a, b: F.concat(a, b)), "").alias("text"),

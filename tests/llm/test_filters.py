@@ -118,3 +118,15 @@ def test_surrogates_stay_distinct_where_few_are_possible(spark):
     docs = spark.createDataFrame([(k, f"{k // 10}@{k % 10}.io") for k in range(100)], "doc_id long, text string")
     found = [r.text for r in replace_personal_data(docs, "key").collect()]
     assert len(set(found)) == 100 and not set(found) & {r.text for r in docs.collect()}
+
+
+def test_people_with_one_last_name_stay_apart(spark):
+    """Made-up people: more given names of a gender than there are listed ones to stand in for them."""
+    given = [a + b for a in ("Jo", "Pa", "Ti", "Ru", "Wi") for b in ("hn", "ul", "mo", "ben")]
+    people = [f"{address} {name} Smith" for address in ("Mr", "Mrs") for name in given]
+    docs = spark.createDataFrame(list(enumerate([*people, people[0]])), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert len(set(found.values())) == len(people) and found[0] == found[len(people)]
+    assert len({text.split()[2] for text in found.values()}) == 1
+    assert all(re.fullmatch(r"Mrs? [A-Z][a-z]+ [A-Z][a-z]+", text) for text in found.values())
+    assert not {text.split()[1] for text in found.values()} & set(given)
