@@ -21,6 +21,13 @@ GIVEN_NAMES = {
     ("male", "cyrillic"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Захар", "Иван", "Кирилл", "Лев", "Марк", "Никита", "Олег", "Павел", "Роман", "Степан"],
     ("female", "cyrillic"): ["Алла", "Вера", "Галина", "Дарья", "Ева", "Жанна", "Зоя", "Инна", "Кира", "Лада", "Мария", "Нина", "Ольга", "Полина", "Раиса", "Софья"],
 }
+#: Numbers after +1 have ten digits, so what follows them is never part of them.
+_TEN_DIGITS = r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+#: Others have up to 15 digits and end before a network address or any short number with a dot in it.
+_INTERNATIONAL = (
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:(?! (?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))[ .-]?\d{2,5}){2,4}"
+    r"(?!(?<= \d{2,3})\.\d)(?<!\+" + r"[ .()-]{0,2}\d" * 16 + r"[\d .()-]{0,24})"
+)
 #: What is looked for, in this order where several could begin at the same place.
 PATTERNS = {
     "email": rf"(?<![{_WORD}._%+-])[{_WORD}._%+-]++@[{_WORD}-]++(?:\.[{_WORD}-]++)+",
@@ -28,7 +35,7 @@ PATTERNS = {
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
+    "phone": rf"(?<![\w+])(?:{_TEN_DIGITS}|{_INTERNATIONAL}|(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}})(?!\w)",
     "name": rf"(?<![{_WORD}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())

@@ -130,3 +130,16 @@ def test_people_with_one_last_name_stay_apart(spark):
     assert len({text.split()[2] for text in found.values()}) == 1
     assert all(re.fullmatch(r"Mrs? [A-Z][a-z]+ [A-Z][a-z]+", text) for text in found.values())
     assert not {text.split()[1] for text in found.values()} & set(given)
+
+
+def test_phone_numbers_end_before_other_numbers(spark):
+    """Made-up phone numbers and network addresses."""
+    phones = ["+1 (826) 555-4081", "+44 20 7946 0958"]
+    rest = ["", " 190.137.223.204", " 2024", " 12.50"]
+    docs = spark.createDataFrame([(k, p + r) for k, (p, r) in enumerate((p, r) for p in phones for r in rest)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    for first in (0, 4):
+        phone = found[first]
+        assert phone not in phones and found[first + 2] == phone + " 2024" and found[first + 3] == phone + " 12.50"
+        address = found[first + 1].removeprefix(phone + " ")
+        assert re.fullmatch(r"(?:\d{1,3}\.){3}\d{1,3}", address) and address != "190.137.223.204"
