@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.byte_pairs import decode_tokens, encode_texts
 from estatelens.llm.decontamination import find_benchmark_passages
+from estatelens.llm.importance_sampling import draw_like_target
 from estatelens.llm.near_duplicates import near_duplicate_groups
 from estatelens.llm.repeated_passages import remove_repeated_passages
+from estatelens.llm.repeated_strings import remove_repeated_strings
 from estatelens.llm.secrets import RULES, find_secrets
+from estatelens.llm.storage import shared_folder
 from estatelens.llm.surrogates import replace_personal_data
 from estatelens.llm.token_counts import count_tokens
 from estatelens.llm.token_files import read_token_files, write_token_files
 from estatelens.llm.toxicity import learn_toxicity, toxicity_scores
+from estatelens.llm.vector_codes import codebook_digest, learn_codebooks, vector_codes, with_label_errors
 from estatelens.llm.vector_links import vector_links
 
 #: Longest document, in tokens, that fits a training context.
@@ -37,8 +41,7 @@ def _tokenizer(name: str) -> str:
 
 def _new_folder(spark: SparkSession, name: str) -> str:
     """A path for this run alone in the folder that all executors share."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{shared or spark.conf.get('spark.sql.warehouse.dir')}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,3 +137,22 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document stays when passages of 13 words that earlier ones hold are removed."""
     found = remove_repeated_passages(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def coded_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error of that, and a digest of the codebooks learned for it."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    codebooks = learn_codebooks(vectors)
+    codes = with_label_errors(vector_codes(vectors, codebooks)).drop("label")
+    return codes.withColumn("codebooks_sha256", F.lit(codebook_digest(codebooks)))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts in their words."""
+    return draw_like_target(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), percent=10, longest=1)
+
+
+def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stays when all strings of 400 bytes that occur more than once are removed."""
+    found = remove_repeated_strings(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

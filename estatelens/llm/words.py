@@ -110,6 +110,16 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, f
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
+def byte_runs(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` consecutive bytes; fewer bytes give none."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _powers_to(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(sums) - size])
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of ``size`` consecutive values; fewer values give none."""
     n = len(words) - size + 1
