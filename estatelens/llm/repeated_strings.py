@@ -24,9 +24,11 @@ from estatelens.llm.storage import stored
 from estatelens.llm.words import byte_runs, text_blocks
 
 #: Places of an anchor up to which its stretches go into one index.
-INDEXED_PLACES = 4096
+INDEXED_PLACES = 2048
 #: Bytes of text that fill an index; the stretches of one anchor stay together.
-INDEX_BYTES = 2 << 20
+INDEX_BYTES = 1 << 19
+#: Texts that are cut or put together at once.
+_ROWS = 256
 
 _PLACE = ["doc", "digest_of_text"]
 _POSITION = np.uint64((1 << 31) - 1)
@@ -55,6 +57,12 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     return first[inside[first]], last[inside[first]] + length - 1, hashes[at[first[inside[first]]]]
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(row, _ROWS)
+
+
 def _table(names: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
@@ -83,7 +91,7 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     joined = texts.join(stretches.groupBy(*_PLACE).agg(wanted), _PLACE).select("text", "wanted")
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             for text, rows in zip(batch.column(0), batch.column(1), strict=True):
                 data, rows = text.as_buffer(), pa.Table.from_batches([pa.RecordBatch.from_struct_array(rows.values)])
                 spans = zip(rows["first"].to_pylist(), rows["end"].to_pylist(), strict=True)
@@ -158,7 +166,7 @@ def _without(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     joined = texts.join(parts, _PLACE, "left").select("id", F.coalesce("text", F.lit("")).alias("text"), "parts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             rows = []
             for text, parts in zip(batch.column(1), batch.column(2), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
