@@ -152,7 +152,7 @@ def _counted(stretches: DataFrame, length: int) -> DataFrame:
 
     schema = "anchor long, digest long, since long, high long, low long"
     every = stretches.select("anchor", "digest", "bytes").mapInArrow(windows, schema)
-    several = every.groupBy("high", "low").agg(F.count(F.lit(1)).alias("places")).filter("places > 1")
+    several = stored(every.groupBy("high", "low").agg(F.count(F.lit(1)).alias("places")).filter("places > 1"))
     found = every.join(several.hint("merge"), ["high", "low"], "left_semi")
     # Windows in a row make one part. A stretch has fewer of them than a window has bytes.
     row = F.row_number().over(Window.partitionBy("anchor", "digest").orderBy("since"))
@@ -206,7 +206,9 @@ def remove_repeated_strings(
     stretches = _cut(texts.select(*_PLACE, "text"), length)
     different = F.min("digest") != F.max("digest")
     anchors = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("places"), different.alias("mixed"))
-    shared = stored(stretches.join(anchors.filter("places > 1").hint("merge"), "anchor"))
+    # Stored first: adaptive execution splits an anchor with very many places only in a join of tables.
+    anchors = stored(anchors.filter("places > 1"))
+    shared = stored(stretches.join(anchors.hint("merge"), "anchor"))
     copied = shared.filter("NOT mixed").select(*_PLACE, F.col("first").alias("since"), F.col("end").alias("until"))
 
     # Stretches around one anchor that differ somewhere: each text is looked at once, however many copies it has.
