@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from estatelens.operators.common import cut_lineage
+from estatelens.sources.csv_records import read_csv_records
 
 # Options that make a written CSV read back unchanged: quotes are doubled inside quoted
 # cells, outer spaces are kept, and an empty string is written as an empty cell.
@@ -39,6 +40,8 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 LATIN_1 = "ISO-8859-1"
+# Bytes of a CSV file that one task may read alone.
+LARGE_FILE = 128 << 20
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -70,16 +73,22 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     nested_as_json(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_report_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, large_file: int = LARGE_FILE
+) -> DataFrame:
     """Reads a CSV dataset with a header and quoted, possibly multi-line cells.
 
     With a schema the types are declared; without one every column is text, never inferred,
-    so account ids keep their leading zeros.
+    so account ids keep their leading zeros. Spark reads a file with multi-line cells in one task, so
+    a dataset with a file of more than ``large_file`` bytes goes through ``read_csv_records``.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    if schema is None:
+        schema = reader.csv(path).schema
+    sizes = spark.read.format("binaryFile").load(path).agg(F.max("length").alias("largest"))
+    if (sizes.first()["largest"] or 0) > large_file:
+        return read_csv_records(spark, path, schema)
+    return reader.schema(schema).csv(path)
 
 
 def write_if_not_empty(df: DataFrame, path: str) -> int:
@@ -115,18 +124,9 @@ def read_csv_any_encoding(
 ) -> DataFrame:
     """Reads CSV files of a folder, decoding each wholly valid UTF-8 file as UTF-8 and the rest as Latin-1.
 
-    Every line is checked in parallel. The folder is then read in both encodings, and a file's rows
-    are kept from the one that suits it, so no list of files is made.
+    Files are checked and read in splits by many tasks; no list of files is made.
     """
-    names, path = "{" + ",".join(patterns) + "}", F.col("_metadata.file_path").alias("__file")
-    lines = spark.read.option("pathGlobFilter", names).text(folder).select(path, F.is_valid_utf8("value").alias("valid"))
-    checked = cut_lineage(lines.groupBy("__file").agg(F.bool_and("valid").alias("utf8")))
-
-    def decoded(encoding: str, suited: DataFrame) -> DataFrame:
-        reader = spark.read.options(**CSV_READ_OPTIONS, encoding=encoding, pathGlobFilter=names).schema(schema)
-        return reader.csv(folder).select("*", path).join(suited, "__file", "left_semi").drop("__file")
-
-    return decoded("UTF-8", checked.filter("utf8")).unionByName(decoded(LATIN_1, checked.filter("NOT utf8")))
+    return read_csv_records(spark, folder, schema, patterns, latin_1=True)
 
 
 def listed_tables(tables: Iterable[str]) -> list[str]:
