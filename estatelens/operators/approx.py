@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.text import normalize_query_text
 from estatelens.functions.time import utc_date
-from estatelens.operators.usage import DEFAULT_TOP, TS, executions, is_complete, normalized_executions
+from estatelens.operators.usage import DEFAULT_TOP, TS, executions, is_complete, text_digest
 
 # Relative standard deviation asked of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
@@ -57,13 +57,15 @@ def approx_top_queries(log: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     fewer than ``N / (10 k)``: texts estimated below ``N / (5 k)`` are left out. The frequent-items
     summary reads digests of the texts; only the ``k`` found are joined back to their texts.
     """
-    rows = normalized_executions(log).withColumn("digest", F.sha2("query_norm", 256))
-    summary = rows.select("id", "digest").distinct().agg(
+    complete, text = log.filter(is_complete()), normalize_query_text("query").alias("query_norm")
+    rows = complete.select("id", text).select("id", text_digest("query_norm"))
+    summary = rows.distinct().agg(
         F.expr(f"approx_top_k(digest, {int(k)}, {summary_size(k)})").alias("top"), F.count(F.lit(1)).alias("n")
     )
     heavy = summary.select(F.explode("top").alias("t"), "n").select(
         F.col("t.item").alias("digest"), F.col("t.count").alias("executions"), "n"
     ).filter(F.col("executions") * 5 * k >= F.col("n"))
     # At most k rows.
-    found = rows.select("digest", "query_norm").join(F.broadcast(heavy), "digest")
-    return found.select("query_norm", "executions").distinct().orderBy(F.col("executions").desc(), "query_norm")
+    texts = complete.select("query").distinct().select(text).distinct()
+    found = texts.withColumn("digest", text_digest("query_norm")).join(F.broadcast(heavy), "digest")
+    return found.select("query_norm", "executions").orderBy(F.col("executions").desc(), "query_norm")

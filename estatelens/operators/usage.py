@@ -20,7 +20,13 @@ from estatelens.functions.text import (
     preview_text,
 )
 from estatelens.functions.time import as_utc, timestamp_literal, utc_date, utc_date_text, utc_text
-from estatelens.operators.common import BROADCAST_MAX_ROWS, cut_lineage, distinct_by_key, order_most_first
+from estatelens.operators.common import (
+    BROADCAST_MAX_ROWS,
+    checked_dimension,
+    cut_lineage,
+    distinct_by_key,
+    order_most_first,
+)
 
 DEFAULT_DAYS = 30
 DEFAULT_LIMIT = 10000
@@ -78,6 +84,16 @@ def filter_connections(log: DataFrame, names: Sequence[str] | None = None) -> Da
     return log.filter(F.col("sp_connection_name").isin(list(names)))
 
 
+def filter_profiled_connections(log: DataFrame, connections: DataFrame) -> DataFrame:
+    """Keeps the executions of connections that have a profile, so that are collected.
+
+    Where the log is stored in a folder for each connection, Spark reads only the folders of those
+    that remain once the connections table has been filtered.
+    """
+    chosen = connections.filter(~is_blank("profile")).select(F.col("connection").alias("sp_connection_name")).distinct()
+    return log.join(checked_dimension(chosen, "sp_connection_name"), "sp_connection_name", "left_semi")
+
+
 def latest_executions(
     log: DataFrame, as_of: datetime | str, days: object = DEFAULT_DAYS, limit: int | None = DEFAULT_LIMIT
 ) -> DataFrame:
@@ -192,30 +208,36 @@ def workgroup_last_use(log: DataFrame, as_of: datetime | str, days: object = DEF
     )
 
 
-def text_counts(rows: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
+def text_digest(text_col: str = "query") -> Column:
+    """A short text that stands for a long one where rows move between tasks."""
+    return F.md5(F.col(text_col).cast("binary")).alias("digest")
+
+
+def text_counts(rows: DataFrame, keys: Sequence[str], text_col: str, as_text: Column | None = None) -> DataFrame:
     """Executions per ``keys`` and text, for rows with an ``id`` whose copies agree.
 
     Copies are removed on the id and a digest of the text, so texts do not move with every
-    execution: each task sends its distinct texts once, to be joined back to the counts.
+    execution: each task sends its distinct texts once, to be joined back to the counts. With
+    ``as_text`` executions are counted per that form of the text, made once for each distinct text.
     """
-    digest = F.sha2(text_col, 256).alias("digest")
-    counts = rows.select("id", *keys, digest).distinct().groupBy(*keys, "digest").agg(F.count(F.lit(1)).alias("executions"))
-    texts = rows.select(text_col).distinct().select(text_col, digest)
-    return counts.join(texts, "digest").select(*keys, text_col, "executions")
-
-
-def normalized_executions(log: DataFrame) -> DataFrame:
-    """Ids of complete executions with their normalized text in ``query_norm``; landed copies stay."""
-    return log.filter(is_complete()).select("id", normalize_query_text("query").alias("query_norm"))
+    ids = rows.select("id", *keys, text_digest(text_col)).distinct()
+    counts = ids.groupBy(*keys, "digest").agg(F.count(F.lit(1)).alias("executions"))
+    texts = rows.select(text_col).distinct()
+    if as_text is None:
+        texts = texts.select(text_digest(text_col), text_col)
+        return counts.join(texts, "digest").select(*keys, text_col, "executions")
+    texts = texts.select(text_digest(text_col), as_text.alias("query_norm"))
+    joined = counts.join(texts, "digest").groupBy(*keys, "query_norm")
+    return joined.agg(F.sum("executions").alias("executions"))
 
 
-def normalized_query_counts(log: DataFrame) -> DataFrame:
-    """Complete executions per normalized query text (case, comments and spacing ignored).
+def normalized_query_counts(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Complete executions per normalized query text (case, comments and spacing ignored), and per ``keys`` if given.
 
     The hot dashboard text is combined map-side by the partial aggregation, so it never
-    concentrates raw rows in one task.
+    concentrates raw rows in one task. Each distinct text is normalized once.
     """
-    return text_counts(normalized_executions(log), [], "query_norm")
+    return text_counts(log.filter(is_complete()), keys, "query", normalize_query_text("query"))
 
 
 def rank_top(counts: DataFrame, k: int = DEFAULT_TOP, text_col: str = "query_norm") -> DataFrame:
@@ -234,20 +256,8 @@ def rank_top_queries(counts: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
 
 
 def top_queries(log: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
-    """The ``k`` most executed normalized queries: ``rank, preview, executions``.
-
-    Executions are counted per digest of their text. Texts are fetched only for digests that reach
-    the ``k``-th largest count, all of its ties included, since ties are ordered by text.
-    """
-    rows = normalized_executions(log).withColumn("digest", F.sha2("query_norm", 256))
-    ids = rows.select("id", "digest").distinct()
-    counts = cut_lineage(ids.groupBy("digest").agg(F.count(F.lit(1)).alias("executions")))
-    least = counts.orderBy(F.col("executions").desc()).limit(k).agg(F.min("executions").alias("n")).first()["n"]
-    leading = counts.filter(F.col("executions") >= F.lit(least or 0))
-    if leading.count() <= BROADCAST_MAX_ROWS:
-        leading = F.broadcast(leading)
-    found = rows.select("digest", "query_norm").join(leading, "digest").select("query_norm", "executions").distinct()
-    ranked = rank_top_queries(found, k)
+    """The ``k`` most executed normalized queries: ``rank, preview, executions``."""
+    ranked = rank_top_queries(normalized_query_counts(log), k)
     return ranked.select(F.col("rank").cast("int"), preview_text("query_norm").alias("preview"), "executions")
 
 
@@ -309,38 +319,14 @@ def query_log_quality(log: DataFrame) -> DataFrame:
     return counts.unpivot([], counts.columns, "check_name", "value")
 
 
-REPORT_SECTIONS = ("workgroup", "database", "statement_type", "day", "workgroup_database")
-
+def _breakdowns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Period summary and five breakdowns of complete executions, one row each, from one aggregation.
 
-def query_usage_report(
-    log: DataFrame,
-    as_of: datetime | str,
-    days: object = DEFAULT_DAYS,
-    limit: int | None = DEFAULT_LIMIT,
-    k: int = DEFAULT_TOP,
-    whole_texts: bool = False,
-) -> DataFrame:
-    """Period summary and six breakdowns of the look-back window as one long table.
-
-    Rows are ``section, key1, key2, executions, rank``. The window keeps the ``limit`` newest
-    executions first and drops incomplete ones after that, so an incomplete execution can take a
-    slot. The summary and five key breakdowns come from one grouping-sets aggregation; the
-    top-query ranking from one aggregation over normalized text. Both read the window once,
-    from the shared checkpoint folder when one is set. No usable rows, no output.
-
-    ``limit=None`` counts every execution of the window, without sorting it. Top queries show a
-    preview of their text unless ``whole_texts`` is set.
+    With ``by`` there is a summary and a set of breakdowns for each of its values.
     """
-    if limit is None:
-        cols = ["id", "workgroup", "database", "statement_type", TS, "query"]
-        window = distinct_by_key(filter_lookback(log.select(*cols), as_of, days).filter(is_complete()), ["id"])
-    else:
-        window = latest_executions(log, as_of, days, limit).filter(is_complete())
-    kept = cut_lineage(window.select(
-        "workgroup", "database", "statement_type", TS, utc_date_text(TS).alias("day"), "query"
-    ))
+    keys = ["workgroup", "database", "statement_type", "day"]
     sets = [[], ["workgroup"], ["database"], ["statement_type"], ["day"], ["workgroup", "database"]]
-    grouped = kept.groupingSets(sets, "workgroup", "database", "statement_type", "day").agg(
+    grouped = rows.withColumn("day", utc_date_text(TS)).groupingSets([[*by, *s] for s in sets], *by, *keys).agg(
         F.count(F.lit(1)).alias("executions"),
         F.min(TS).alias("first_time"),
         F.max(TS).alias("last_time"),
@@ -363,20 +349,69 @@ def query_usage_report(
         .when(F.col("gid") == 14, F.col("day"))
     )
     key2 = F.when(F.col("gid") == 15, utc_text("last_time")).when(F.col("gid") == 3, F.col("database"))
-    breakdowns = grouped.filter(
-        (F.col("executions") > 0) & ~((F.col("gid") == 13) & F.col("statement_type").isNull())
-    ).select(
-        section.alias("section"), key1.alias("key1"), key2.alias("key2"), "executions",
+    missing = (F.col("executions") == 0) | ((F.col("gid") == 13) & F.col("statement_type").isNull())
+    return grouped.filter(~missing).select(
+        *by, section.alias("section"), key1.alias("key1"), key2.alias("key2"), "executions",
         F.lit(None).cast("int").alias("rank"),
     )
-    norm = kept.select(normalize_query_text("query").alias("query_norm"))
-    counts = norm.groupBy("query_norm").agg(F.count(F.lit(1)).alias("executions"))
-    top = rank_top(counts, k).select(
-        F.lit("top_query").alias("section"),
-        (F.col("query_norm") if whole_texts else preview_text("query_norm")).alias("key1"),
-        F.lit(None).cast("string").alias("key2"), "executions", F.col("rank").cast("int"),
+
+
+def _top_section(ranked: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
+    return ranked.select(
+        *by, F.lit("top_query").alias("section"), text.alias("key1"), F.lit(None).cast("string").alias("key2"),
+        "executions", F.col("rank").cast("int"),
     )
-    return breakdowns.unionByName(top)
+
+
+def query_usage_report(
+    log: DataFrame,
+    as_of: datetime | str,
+    days: object = DEFAULT_DAYS,
+    limit: int = DEFAULT_LIMIT,
+    k: int = DEFAULT_TOP,
+) -> DataFrame:
+    """Period summary and six breakdowns of the newest executions of the look-back window as one long table.
+
+    Rows are ``section, key1, key2, executions, rank``. The window keeps the ``limit`` newest
+    executions first and drops incomplete ones after that, so an incomplete execution can take a
+    slot. The chosen executions are written once to the shared checkpoint folder when one is set.
+    No usable rows, no output. Top queries show a preview of their text.
+    """
+    window = latest_executions(log, as_of, days, limit).filter(is_complete())
+    kept = cut_lineage(window.select("id", "workgroup", "database", "statement_type", TS, "query"))
+    top = rank_top(normalized_query_counts(kept), k)
+    return _breakdowns(kept).unionByName(_top_section(top, preview_text("query_norm")))
+
+
+def full_usage_report(
+    log: DataFrame, as_of: datetime | str, days: object = DEFAULT_DAYS, k: int = DEFAULT_TOP
+) -> DataFrame:
+    """The same sections over every complete execution of the look-back window, with whole query texts.
+
+    Copies of an execution are removed on its id and the grouped columns; query texts are counted
+    by digest, so none of them moves with every execution.
+    """
+    window = filter_lookback(log, as_of, days).filter(is_complete())
+    rows = distinct_by_key(window.select("id", "workgroup", "database", "statement_type", TS), ["id"])
+    top = rank_top(normalized_query_counts(window), k)
+    return _breakdowns(rows).unionByName(_top_section(top, F.col("query_norm")))
+
+
+def account_usage_report(
+    log: DataFrame, as_of: datetime | str, days: object = DEFAULT_DAYS, k: int = DEFAULT_TOP
+) -> DataFrame:
+    """The full usage report of every connection of ``log`` apart, tagged with ``profile_discovery``.
+
+    All connections share one aggregation. The ``k`` leading texts of a connection are first chosen in
+    each task, so a connection with very many texts is not sorted whole.
+    """
+    by = ["profile_discovery"]
+    window = filter_lookback(log, as_of, days).filter(is_complete())
+    window = window.withColumnRenamed("sp_connection_name", by[0])
+    rows = distinct_by_key(window.select("id", *by, "workgroup", "database", "statement_type", TS), ["id"])
+    order = Window.partitionBy(*by).orderBy(F.col("executions").desc(), F.col("query_norm").asc())
+    top = normalized_query_counts(window, by).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return _breakdowns(rows, by).unionByName(_top_section(top, F.col("query_norm"), by))
 
 
 def connection_usage_report(
@@ -384,7 +419,7 @@ def connection_usage_report(
     names: Sequence[str] | None,
     as_of: datetime | str,
     days: object = DEFAULT_DAYS,
-    limit: int | None = DEFAULT_LIMIT,
+    limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """The query usage report over the chosen connections only (all when ``names`` is empty)."""
     return query_usage_report(filter_connections(log, names), as_of, days, limit)

@@ -18,6 +18,7 @@ from estatelens.operators import approx
 from estatelens.operators import usage as use
 from estatelens.plans.common import as_of_or_end_of_data, publish, table
 from estatelens.sources.files import fresh_folder
+from estatelens.sources.schemas import SCHEMAS
 
 LOG = "query_execution"
 
@@ -138,11 +139,34 @@ def full_usage_report_job(
 ) -> DataFrame:
     """The query usage report over every execution of the look-back window, with whole query texts."""
     log = _log(spark, root)
-    as_of = as_of_or_end_of_data(log, use.TS, as_of)
-    report = use.query_usage_report(log, as_of, days, limit=None, whole_texts=True)
+    report = use.full_usage_report(log, as_of_or_end_of_data(log, use.TS, as_of), days)
     return publish(report, out, only_if_rows=True)
 
 
+def land_log_by_connection(log: DataFrame, path: str) -> None:
+    """Stores a query log with a folder for each connection, so that reports on some of them read only theirs.
+
+    Rows are first brought together by connection; one with very many rows is written by several tasks.
+    """
+    log.hint("rebalance", F.col("sp_connection_name")).write.partitionBy("sp_connection_name").parquet(path)
+
+
+def account_usage_report_job(
+    spark: SparkSession, root: str, names: Sequence[str] | None = None, as_of: datetime | str | None = None,
+    days: object = use.DEFAULT_DAYS, log_path: str | None = None, out: str | None = None,
+) -> DataFrame:
+    """The full usage report of each chosen connection apart; by default of all connections with a profile.
+
+    ``log_path`` is a log stored by ``land_log_by_connection``; without it the landed log is read.
+    The report date is taken from the whole log, so all connections share one window. An unknown
+    name, or a connection without counted executions, gives no row.
+    """
+    log = _log(spark, root) if log_path is None else spark.read.schema(SCHEMAS[LOG]).parquet(log_path)
+    as_of = as_of_or_end_of_data(log, use.TS, as_of)
+    chosen = use.filter_connections(log, names) if names else use.filter_profiled_connections(log, table(spark, root, "connections"))
+    return publish(use.account_usage_report(chosen, as_of, days), out, only_if_rows=True)
+
+
 def connection_usage_report_job(
     spark: SparkSession, root: str, names: Sequence[str] | None = None, as_of: datetime | str | None = None,
     days: object = use.DEFAULT_DAYS, limit: int | None = use.DEFAULT_LIMIT,
@@ -334,3 +358,26 @@ FULL_USAGE_REPORT_SQL = QUERY_USAGE_REPORT_SQL.replace("LIMIT 10000", "").replac
 
 # With no names given the report covers every connection.
 CONNECTION_USAGE_REPORT_SQL = QUERY_USAGE_REPORT_SQL
+
+# The report of each connection with a profile, over one window for all of them.
+ACCOUNT_USAGE_REPORT_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT id, workgroup, database, statement_type, submission_date_time, query, sp_connection_name AS p
+  FROM query_execution
+  WHERE submission_date_time >= {AS_OF_EXPR} - INTERVAL 30 DAY
+    AND coalesce(workgroup, '') <> '' AND coalesce(database, '') <> '' AND coalesce(query, '') <> ''
+    AND sp_connection_name IN (SELECT connection FROM connections WHERE coalesce(profile, '') <> '')),
+t AS (
+  SELECT p, q, n, row_number() OVER (PARTITION BY p ORDER BY n DESC, q) AS r
+  FROM (SELECT p, {NORMALIZE_SQL_EXPR} AS q, count(*) AS n FROM k GROUP BY 1, 2))
+SELECT p AS profile_discovery, 'summary' AS section,
+       strftime(min(submission_date_time) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS key1,
+       strftime(max(submission_date_time) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS key2,
+       count(*) AS executions, CAST(NULL AS INTEGER) AS rank FROM k GROUP BY p
+UNION ALL SELECT p, 'workgroup', workgroup, NULL, count(*), NULL FROM k GROUP BY p, workgroup
+UNION ALL SELECT p, 'database', database, NULL, count(*), NULL FROM k GROUP BY p, database
+UNION ALL SELECT p, 'statement_type', statement_type, NULL, count(*), NULL FROM k WHERE statement_type IS NOT NULL GROUP BY p, statement_type
+UNION ALL SELECT p, 'day', CAST({UTC_DATE_EXPR} AS VARCHAR), NULL, count(*), NULL FROM k GROUP BY 1, 3
+UNION ALL SELECT p, 'workgroup_database', workgroup, database, count(*), NULL FROM k GROUP BY p, workgroup, database
+UNION ALL SELECT p, 'top_query', q, NULL, n, CAST(r AS INTEGER) FROM t WHERE r <= 10
+"""

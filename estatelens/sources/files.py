@@ -11,12 +11,11 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from estatelens.operators.common import cut_lineage
 from estatelens.sources.csv_records import read_csv_records
 
 # Options that make a written CSV read back unchanged: quotes are doubled inside quoted
@@ -94,14 +93,13 @@ def read_report_csv(
 def write_if_not_empty(df: DataFrame, path: str) -> int:
     """Writes ``df`` as a CSV dataset unless it has no rows; returns the records written.
 
-    ``df`` is computed once, into the shared work folder, where its records are counted and from
-    where the CSV files are written.
+    The records are counted while they are written.
     """
-    rows = cut_lineage(df)
-    records = rows.count()
-    if records:
-        write_report_csv(rows, path)
-    return records
+    if df.isEmpty():
+        return 0
+    written = Observation()
+    write_report_csv(df.observe(written, F.count(F.lit(1)).alias("records")), path)
+    return written.get["records"]
 
 
 def row_count_summary(reports: dict[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Physical plan checks: no pair-producing joins, no Python in the hot path, pushed filters."""
 
 import os
+import re
 
 import pytest
 
@@ -72,3 +73,22 @@ def test_unattached_volumes_shuffle_no_attachment_text(spark, data_dir):
     for line in plan_text(cj.unattached_volumes_job(spark, os.path.join(data_dir, "sf0.01"))).splitlines():
         if "Exchange hashpartitioning" in line or "HashAggregate(keys=[" in line:
             assert "attachments#" not in line.split("functions=")[0]
+
+
+@pytest.mark.parametrize("job", [uj.top_queries_job, uj.full_usage_report_job, uj.account_usage_report_job])
+def test_no_query_text_moves_with_every_execution(spark, data_dir, job):
+    exchanges = [line for line in plan_text(job(spark, os.path.join(data_dir, "sf0.01"))).splitlines() if "Exchange hash" in line]
+    assert exchanges
+    assert not any("id#" in line and "query#" in line for line in exchanges)
+
+
+def test_account_report_reads_only_folders_of_chosen_connections(spark, data_dir, scratch):
+    root, path = os.path.join(data_dir, "sf0.01"), os.path.join(scratch, "log")
+    uj.land_log_by_connection(spark.read.parquet(os.path.join(root, "query_execution.parquet")), path)
+    report = uj.account_usage_report_job(spark, root, log_path=path)
+    assert "dynamicpruningexpression(sp_connection_name" in plan_text(report)
+    assert sorted(report.collect(), key=str) == sorted(uj.account_usage_report_job(spark, root).collect(), key=str)
+    name = report.first()["profile_discovery"]
+    alone = uj.account_usage_report_job(spark, root, [name, name, "unknown"], log_path=path)
+    assert re.search(r"PartitionFilters: \[[^\]]*sp_connection_name", plan_text(alone))
+    assert sorted(alone.collect(), key=str) == sorted(report.filter(report["profile_discovery"] == name).collect(), key=str)
