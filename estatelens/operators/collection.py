@@ -54,3 +54,34 @@ def record_counts_by_connection(
             F.sum("__n").cast("long").alias("records"), F.count(F.lit(1)).alias("distinct_records")
         )
     return counts.select(F.lit(table_name).alias("table_name"), "profile_discovery", "records", "distinct_records")
+
+
+def collection_status(attempts: DataFrame, force: bool = False) -> DataFrame:
+    """Every landed collection attempt with its outcome label and the records it brought."""
+    return classify_collection_log(attempts, force).select(
+        "attempt_id", "table_name", F.col("sp_connection_name").alias("profile_discovery"),
+        "exit_code", "row_count", "status",
+    )
+
+
+def collection_gaps(attempts: DataFrame, connections: DataFrame) -> DataFrame:
+    """Tables that a connection still lacks after all its attempts, so that the next run collects only those.
+
+    Every table that any connection was asked for is expected of each. One successful attempt is enough,
+    also if it brought no rows; attempts have no order, so a later failure changes nothing.
+    """
+    tried = classify_collection_log(attempts).groupBy("sp_connection_name", "table_name").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") == "denied").alias("denied"),
+        F.bool_or(F.col("exit_code") == 0).alias("collected"),
+    )
+    # The names of all tables that exist: some hundreds, however many connections there are.
+    names = attempts.agg(F.collect_set("table_name").alias("names")).scalar()
+    expected = connections.select(F.col("connection").alias("sp_connection_name")).distinct().withColumn("names", names)
+    expected = expected.select("sp_connection_name", F.explode("names").alias("table_name"))
+    lacking = expected.join(tried, ["sp_connection_name", "table_name"], "left").filter(~F.coalesce("collected", F.lit(False)))
+    attempted, denied = (F.coalesce(c, F.lit(0)) for c in ("attempts", "denied"))
+    return lacking.select(
+        F.col("sp_connection_name").alias("profile_discovery"), "table_name",
+        attempted.alias("attempts"), denied.alias("denied"), (attempted - denied).alias("failed"),
+    )

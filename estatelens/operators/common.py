@@ -86,9 +86,9 @@ def append_total_row(
     return df.unionByName(total.select(*cols))
 
 
-def decimal_sum(col: str, scale: int = 6) -> Column:
+def decimal_sum(col: str) -> Column:
     """A sum that does not depend on the order rows arrive in: summed as a decimal, then a double."""
-    return F.sum(F.col(col).cast(f"decimal(28,{scale})")).cast("double")
+    return F.sum(F.col(col).cast("decimal(38,15)")).cast("double")
 
 
 def order_most_first(df: DataFrame, count_col: str, *keys: str) -> DataFrame:

@@ -76,6 +76,41 @@ def service_cost_share(costs: DataFrame) -> DataFrame:
     )
 
 
+def cost_change_drivers(costs: DataFrame) -> DataFrame:
+    """Why a bill changed from one month to the next, per account, service and usage type.
+
+    Each month is compared with the calendar month before it wherever either has a row. The change
+    splits into what more or less usage cost at the old price and the rest, which the price explains.
+    A month without a row costs 0; an amount in another unit than USD is not known. Both effects are
+    NULL unless both months have a known cost and a positive quantity of the same unit.
+    """
+    keys = ["account_id", "service", "usage_type", "month"]
+    facts = costs.select(
+        *keys[:3], utc_date("period_start").alias("month"),
+        F.when(F.col("unblended_cost_unit") == "USD", F.col("unblended_cost_amount")).alias("cost"),
+        F.when(F.col("usage_quantity_amount") > 0, F.col("usage_quantity_amount")).alias("quantity"),
+        F.col("usage_quantity_unit").alias("unit"),
+    ).distinct()
+    now = facts.select(*keys, F.struct("cost", "quantity", "unit").alias("now"))
+    before = facts.select(*keys[:3], F.add_months("month", 1).alias("month"), F.struct("cost", "quantity", "unit").alias("before"))
+    first, last = (facts.agg(f("month")).scalar() for f in (F.min, F.max))
+    both = now.join(before, keys, "full_outer").filter((F.col("month") > first) & (F.col("month") <= last))
+    cost, previous = (F.when(F.col(m).isNull(), 0.0).otherwise(F.col(f"{m}.cost")) for m in ("now", "before"))
+    growth = F.when(F.col("now.unit") == F.col("before.unit"), F.col("now.quantity") / F.col("before.quantity") - 1)
+    # A missing month has no quantity, so both effects are NULL then.
+    usage = F.when(cost.isNotNull(), previous * growth)
+    return both.select(
+        *keys[:3], F.timestamp_seconds(F.unix_date("month").cast("long") * 86400).alias("period_start"),
+        *[
+            value.cast("decimal(20,2)").alias(name)
+            for name, value in (
+                ("previous_cost", previous), ("cost", cost), ("change", cost - previous),
+                ("usage_effect", usage), ("price_effect", cost - previous - usage),
+            )
+        ],
+    )
+
+
 # Usage types that bill GiB-months of block storage: "<region code>-VolumeUsage[.<suffix>]".
 VOLUME_USAGE = r"VolumeUsage(\.[A-Za-z0-9]+)?$"
 # Billing suffixes that differ from the volume type names: no suffix is magnetic ("standard"),

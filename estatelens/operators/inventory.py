@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.json import explode_json_strings, json_array_size, json_field_text, json_string_array
+from estatelens.functions.json import (
+    explode_json_objects,
+    explode_json_strings,
+    json_array_size,
+    json_field_text,
+    json_string_array,
+)
+from estatelens.functions.time import parse_submission_time
 from estatelens.operators.common import distinct_by_key
 from estatelens.sources.schemas import COST_MEASURES
 
@@ -68,6 +75,27 @@ def cache_clusters(df: DataFrame) -> DataFrame:
     )
 
 
+ATTACHMENT = "struct<InstanceId:string,Device:string,State:string,AttachTime:string,DeleteOnTermination:boolean>"
+
+
+def volume_attachments(df: DataFrame) -> DataFrame:
+    """One row for each object of a volume's attachments, with all its fields; landed copies of a volume count once.
+
+    Keys are case-sensitive, and one that is missing gives NULL. Objects that are equal are all kept.
+    """
+    volumes = df.select("volume_id", "attachments", "region", "account_id", profile_discovery()).distinct()
+    objects = volumes.select("*", explode_json_objects("attachments", ATTACHMENT).alias("attached"))
+    return objects.select(
+        "volume_id",
+        F.col("attached.InstanceId").alias("instance_id"),
+        F.col("attached.Device").alias("device"),
+        F.col("attached.State").alias("state"),
+        parse_submission_time("attached.AttachTime").alias("attach_time"),
+        F.col("attached.DeleteOnTermination").alias("delete_on_termination"),
+        "region", "account_id", "profile_discovery",
+    )
+
+
 def file_systems(df: DataFrame) -> DataFrame:
     """Eleven columns per network file system, with bytes per storage tier as JSON text."""
     return df.select(

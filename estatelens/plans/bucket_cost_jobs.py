@@ -57,6 +57,11 @@ def bucket_size_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return bk.bucket_size_trend(table(spark, root, "bucket_metric_points"))
 
 
+def cost_change_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Why each account's bill changed from month to month: how much comes from usage and how much from price."""
+    return co.cost_change_drivers(table(spark, root, "cost_by_service_usage_type_monthly"))
+
+
 def service_cost_share_job(spark: SparkSession, root: str) -> DataFrame:
     """Each service's share of its account's monthly USD unblended cost."""
     return co.service_cost_share(table(spark, root, COSTS))
@@ -180,3 +185,20 @@ SELECT account_id, period_start, service, unblended_cost,
             THEN unblended_cost / sum(unblended_cost) OVER (PARTITION BY account_id, period_start) END AS share
 FROM s
 """
+
+COST_CHANGE_DRIVERS_SQL = """
+WITH f AS (
+  SELECT DISTINCT account_id, service, usage_type, period_start AT TIME ZONE 'UTC' AS m,
+         CASE WHEN unblended_cost_unit = 'USD' THEN unblended_cost_amount END AS cost,
+         usage_quantity_amount AS q, usage_quantity_unit AS u, true AS there
+  FROM cost_by_service_usage_type_monthly),
+j AS (
+  SELECT account_id, service, usage_type, m, CASE WHEN b.there THEN b.cost ELSE 0 END AS p0, CASE WHEN n.there THEN n.cost ELSE 0 END AS p1,
+         CASE WHEN n.q > 0 AND b.q > 0 AND n.u = b.u AND n.cost IS NOT NULL THEN b.cost * (n.q / b.q - 1) END AS ue
+  FROM f n FULL JOIN (SELECT * REPLACE (m + INTERVAL 1 MONTH AS m) FROM f) b USING (account_id, service, usage_type, m)
+  WHERE m > (SELECT min(m) FROM f) AND m <= (SELECT max(m) FROM f))
+SELECT account_id, service, usage_type, m AT TIME ZONE 'UTC' AS period_start, CAST(p0 AS DECIMAL(20, 2)) AS previous_cost,
+       CAST(p1 AS DECIMAL(20, 2)) AS cost, CAST(p1 - p0 AS DECIMAL(20, 2)) AS change,
+       CAST(ue AS DECIMAL(20, 2)) AS usage_effect, CAST(p1 - p0 - ue AS DECIMAL(20, 2)) AS price_effect
+FROM j
+"""

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import listings as ls
-from estatelens.operators.collection import record_counts_by_connection
+from estatelens.operators.collection import collection_gaps, collection_status, record_counts_by_connection
 from estatelens.operators import scope as sc
-from estatelens.operators.inventory import COMPUTE_INSTANCE_COLUMNS, buckets, compute_instances, node_groups, service_usage_costs
+from estatelens.operators.inventory import COMPUTE_INSTANCE_COLUMNS, buckets, compute_instances, file_systems, node_groups, service_usage_costs
 from estatelens.operators.reports import (
     cache_capacity_report,
     compute_capacity_report,
@@ -19,6 +19,7 @@ from estatelens.operators.reports import (
     instance_storage_report,
 )
 from estatelens.operators.buckets import bucket_size_report
+from estatelens.operators.snapshots import read_refreshed, refresh_regions
 from estatelens.plans.common import as_of_or_end_of_data, publish, table
 from estatelens.sources import files
 from estatelens.sources.schemas import L, S, SCHEMAS, struct_schema
@@ -84,6 +85,29 @@ UNIQUE_ROW_TABLES = (
 )
 
 
+def collection_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed collection attempt with its outcome label."""
+    return collection_status(table(spark, root, "collection_attempt"))
+
+
+def collection_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that each connection still lacks after all collection attempts."""
+    return collection_gaps(table(spark, root, "collection_attempt"), table(spark, root, "connections"))
+
+
+def regional_refresh_job(spark: SparkSession, inventory: str, collected: Mapping[str, DataFrame]) -> DataFrame:
+    """Brings the instance inventory stored at ``inventory`` up to date for the regions that were collected again.
+
+    Returns the refreshed inventory; only the folders of those regions are written.
+    """
+    refresh_regions(collected, inventory)
+    instances = read_refreshed(spark, inventory, SCHEMAS["ec2_instance"], "instance_id")
+    return instances.select(
+        "instance_id", "title", "instance_type", "instance_state", "region", "account_id",
+        F.col("sp_connection_name").alias("profile_discovery"),
+    )
+
+
 def inventory_counts_by_connection_job(spark: SparkSession, root: str) -> DataFrame:
     """Records and distinct records per resource table and connection.
 
@@ -157,6 +181,7 @@ def discovery_reports(spark: SparkSession, root: str, as_of: datetime | str | No
         "bucket_size_report": bucket_size_report(t("s3_bucket"), points, day),
         "node_groups": node_groups(t("eks_node_group")),
         "buckets": buckets(t("s3_bucket")),
+        "file_systems": file_systems(t("efs_file_system")),
         "service_usage_costs": service_usage_costs(t("cost_by_service_usage_type_monthly")),
     }
 
@@ -172,7 +197,7 @@ def discovery_report_bundle_job(
     """All curated reports written as one bundle; returns the ``file, lines`` summary.
 
     ``extra`` adds curated reports of resources whose tables are landed elsewhere (database
-    clusters, file systems, load balancers, region-level costs).
+    clusters, load balancers, region-level costs).
     """
     reports = {**discovery_reports(spark, root), **(extra or {})}
     target = out or files.fresh_folder(spark, "discovery-bundle")
@@ -185,6 +210,24 @@ INVENTORY_COUNTS_BY_CONNECTION_SQL = "\nUNION ALL\n".join(
     for n in CONNECTION_TABLES
 )
 
+COLLECTION_STATUS_SQL = """
+SELECT attempt_id, table_name, sp_connection_name AS profile_discovery, exit_code, row_count,
+       CASE WHEN exit_code = 0 AND row_count > 0 THEN 'ok' WHEN exit_code = 0 THEN 'no_data'
+            WHEN error_output LIKE '%ExpiredTokenException%' THEN 'fatal'
+            WHEN error_output LIKE '%AccessDeniedException%' THEN 'denied' ELSE 'fatal' END AS status
+FROM collection_attempt
+"""
+
+COLLECTION_GAPS_SQL = f"""
+WITH a AS ({COLLECTION_STATUS_SQL}),
+g AS (SELECT profile_discovery, table_name, count(*) AS attempts, count(*) FILTER (WHERE status = 'denied') AS denied,
+             count(*) FILTER (WHERE exit_code = 0) AS good FROM a GROUP BY ALL),
+e AS (SELECT DISTINCT c.connection AS profile_discovery, t.table_name FROM connections c, collection_attempt t)
+SELECT e.profile_discovery, e.table_name, coalesce(attempts, 0) AS attempts, coalesce(denied, 0) AS denied,
+       coalesce(attempts - denied, 0) AS failed
+FROM e LEFT JOIN g USING (profile_discovery, table_name) WHERE coalesce(good, 0) = 0
+"""
+
 REGION_SCOPE_SQL = """
 WITH c AS (SELECT * FROM connections WHERE coalesce(profile, '') <> ''),
 e AS (

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from estatelens.functions.time import parse_submission_time
 from estatelens.operators import approx
 from estatelens.operators import usage as use
+from estatelens.operators.table_usage import table_usage
 from estatelens.plans.common import as_of_or_end_of_data, publish, table
 from estatelens.sources.files import fresh_folder
 from estatelens.sources.schemas import SCHEMAS
@@ -85,6 +86,11 @@ def top_queries_job(spark: SparkSession, root: str, k: int = use.DEFAULT_TOP) ->
     return use.top_queries(_log(spark, root), k)
 
 
+def table_usage_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which tables the logged queries read, how often, from how many workgroups and when last."""
+    return table_usage(_log(spark, root))
+
+
 def distinct_query_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Executions per database and exact query text (control characters flattened)."""
     return use.logged_query_counts(_log(spark, root))

@@ -104,6 +104,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "job_pages": struct_schema(
         ("profile", S), ("region", S), ("jobs", T.ArrayType(JOB_STRUCT)), ("next_token", S),
     ),
+    "efs_file_system": struct_schema(
+        ("file_system_id", S), ("title", S), ("number_of_mount_targets", L), ("performance_mode", S),
+        ("throughput_mode", S), ("size_in_bytes", S), *COMMON,
+    ),
+    "collection_attempt": struct_schema(
+        ("attempt_id", S), ("table_name", S), ("sp_connection_name", S), ("exit_code", L),
+        ("error_output", S), ("row_count", L),
+    ),
     "query_execution": struct_schema(
         ("id", S), ("workgroup", S), ("database", S), ("statement_type", S),
         ("submission_date_time", TS), ("query", S), *COMMON,
