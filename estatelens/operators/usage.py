@@ -8,7 +8,7 @@ de-duplication shuffle carries only the columns a result needs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,19 +94,41 @@ def filter_profiled_connections(log: DataFrame, connections: DataFrame) -> DataF
     return log.join(checked_dimension(chosen, "sp_connection_name"), "sp_connection_name", "left_semi")
 
 
+def newest_hours(recent: DataFrame, limit: int) -> DataFrame:
+    """The rows of the newest hours that hold at least ``limit`` executions between them, or all rows.
+
+    Rows are counted per hour, a short list read from the time column alone, so that everything after
+    reads only the newest row groups. Landed copies are taken off by counting the ids of those hours.
+    """
+    hour = F.floor(F.unix_seconds(TS) / 3600)
+    counted = recent.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("rows"))
+    rows, wanted = 0, limit
+    for start, in_hour in counted.orderBy(F.desc("hour")).collect():
+        rows += in_hour
+        if rows >= wanted:
+            since = datetime.fromtimestamp(start * 3600, tz=timezone.utc)
+            newest = recent.filter(F.col(TS) >= timestamp_literal(since))
+            found = newest.select("id").distinct().count()
+            if found >= limit:
+                return newest
+            wanted = rows + limit - found
+    return recent
+
+
 def latest_executions(
     log: DataFrame, as_of: datetime | str, days: object = DEFAULT_DAYS, limit: int | None = DEFAULT_LIMIT
 ) -> DataFrame:
     """The newest executions of the look-back window, ties by id; ``limit=None`` keeps them all.
 
-    Incomplete rows are kept. With a limit, the newest ``limit`` ids are chosen from the narrow
-    ``(id, time)`` pairs first, and only those executions' full rows are fetched. Their ids are
+    Incomplete rows are kept. With a limit, only the newest hours that can matter are read. The newest
+    ``limit`` ids are chosen from the narrow ``(id, time)`` pairs first, and only those executions' full rows are fetched. Their ids are
     broadcast up to ``BROADCAST_MAX_ROWS``; query texts of the rest of the window then never move.
     """
     cols = ["id", "workgroup", "database", "statement_type", TS, "query"]
     recent = filter_lookback(log.select(*cols), as_of, days)
     if limit is None:
         return distinct_by_key(recent, ["id"]).orderBy(F.col(TS).desc(), F.col("id").asc())
+    recent = newest_hours(recent, limit)
     newest = (
         distinct_by_key(recent.select("id", TS), ["id"])
         .orderBy(F.col(TS).desc(), F.col("id").asc())

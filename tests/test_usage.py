@@ -1,4 +1,4 @@
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from estatelens.operators import approx
 from estatelens.operators import usage as use
@@ -144,3 +144,14 @@ def test_workgroup_last_use_flags_idle_workgroups(spark):
         ("etl", 3, 2, 1, False),
         ("bi", 1, 1, 1, False),
     ]
+
+
+def test_newest_hours_leave_out_older_rows(spark):
+    """Made-up executions: three an hour, each landed twice."""
+    start = datetime(2026, 12, 1, tzinfo=timezone.utc)
+    rows = [dict(id=f"{h:02}-{i}", submission_date_time=start + timedelta(hours=h, minutes=i)) for h in range(20) for i in range(3)]
+    both = frame(spark, "query_execution", rows + rows)
+    assert {r.id[:2] for r in use.newest_hours(both, 7).collect()} == {"19", "18", "17"}
+    assert use.newest_hours(both, 61).count() == 120
+    found = [r.id for r in use.latest_executions(both, start + timedelta(days=1), days=1, limit=7).collect()]
+    assert found == sorted((r["id"] for r in rows), reverse=True)[:7]
