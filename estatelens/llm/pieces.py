@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 import regex
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: Anything but the letters of Latin, Greek and Cyrillic, which all versions of Unicode class alike.
+_MAY_BE_NEW = re.compile("[^\0-\u052f]")
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Pieces remembered by a worker, and the length up to which they are.
 MOST_PIECES, LONGEST_PIECE = 600_000, 64
@@ -27,6 +30,35 @@ MOST_PIECES, LONGEST_PIECE = 600_000, 64
 BLOCK_CHARS = 1 << 20
 
 
+def _library_words(text: str) -> list[str]:
+    """The words of a text as the tokenizers library itself cuts them; slow."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
+@cache
+def _new_letters() -> re.Pattern:
+    """Letters and digits of newer versions of Unicode, which the tokenizers library takes for signs."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    found = []
+    for before, pattern in (("a", r"\p{L}"), ("1", r"\p{N}")):
+        letters = regex.findall(pattern, every)
+        words = _library_words("".join(f"{before}{letter}\n" for letter in letters))
+        found += set(letters).difference(word[1] for word in words if len(word) == 2)
+    return re.compile("[" + re.escape("".join(sorted(found))) + "]" if found else r"(?!)")
+
+
+def has_new_letters(text: str) -> bool:
+    """Whether the library has to cut a text itself."""
+    return _MAY_BE_NEW.search(text) is not None and _new_letters().search(text) is not None
+
+
+def cut_words(text: str) -> list[str]:
+    """The words of a text, as byte-level tokenizers of the library cut them."""
+    return _library_words(text) if has_new_letters(text) else WORD_PATTERN.findall(text)
+
+
 def special_splitter(specials: Iterable[str]) -> Callable[[str], list[str]]:
     """Cuts a text at the tokenizer's special strings, which come out as parts of their own."""
     found = sorted(specials, key=len, reverse=True)
@@ -51,14 +83,14 @@ class PieceTable:
         self._split = special_splitter(specials)
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        rows = []
+        rows, plain = [], not has_new_letters("".join(pieces))
         for piece in pieces:
-            if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+            if plain and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
                 rows.append((piece,))
                 continue
             row: list[str] = []
             for part in self._split(piece):
-                row += [part] if part in self._specials else WORD_PATTERN.findall(part)
+                row += [part] if part in self._specials else WORD_PATTERN.findall(part) if plain else cut_words(part)
             rows.append(row)
         known = self._words
         new = list(set().union(*rows).difference(known, self._specials))
@@ -80,7 +112,7 @@ class PieceTable:
             return keys
         words = []
         for part in self._split(text):
-            words += WORD_PATTERN.findall(part) if len(self._split(part + " ")) == 1 else [part]
+            words += cut_words(part) if len(self._split(part + " ")) == 1 else [part]
         return [w[1:] if len(w) > 1 and w[0] == " " and not w[1].isspace() else " " + w for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.byte_pairs import byte_letters
-from estatelens.llm.pieces import LONGEST_PIECE, MOST_PIECES, map_texts, special_splitter
+from estatelens.llm.pieces import LONGEST_PIECE, MOST_PIECES, has_new_letters, map_texts, special_splitter
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Sigma has one lower-case form here, and two letters have forms newer than Python's tables.
@@ -26,10 +26,19 @@ LOWER_FIRST = str.maketrans("\u03a3\ua7cb\ua7dc", "\u03c3\u0264\u019b")
 NO_RANK = np.int64(1 << 40)
 
 
+@cache
+def _library(text: str):
+    """The tokenizers library, for texts with letters that it classes in its own way."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(text)
+
+
 class WordMerges:
     """Merges of a lower-casing vocabulary whose words end in a marked symbol, from a tokenizer's JSON text."""
 
     def __init__(self, text: str) -> None:
+        self._text = text
         found = json.loads(text)
         model = found["model"]
         vocabulary, mark = model["vocab"], model["end_of_word_suffix"]
@@ -93,6 +102,9 @@ class WordMerges:
         begins, extra = [], []
         for piece in pieces:
             begins.append(len(words))
+            if has_new_letters(piece):
+                extra.append(len(_library(self._text).encode(piece, add_special_tokens=False).ids))
+                continue
             extra.append(0)
             for part in self._split(piece):
                 if part in self.specials:

@@ -163,20 +163,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ends = EliasFano(row["ends"]).values().astype(np.int64)
-                starts = np.concatenate([[0], ends[:-1]])
-                known = EliasFano(row["doc_ids"]).values() + np.uint64(row["first_id"] % 2**64)
-                doc_ids = [None] * row["null_ids"] + known.view(np.int64).tolist()
-                ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(doc_ids, pa.int64()),
-                        pa.array(starts + row["start"]),
-                        pa.array(ends - starts),
-                        pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
-                    ],
-                    ["doc_id", "start", "n_tokens", "tokens"],
-                )
+                known, bounds, nulls = EliasFano(row["doc_ids"]), EliasFano(row["ends"]), row["null_ids"]
+                ids, found, start = np.frombuffer(row["ids"], f"<u{row['width']}"), [], 0
+                for place in range(bounds.count):
+                    end = bounds.select(place)
+                    doc_id = None if place < nulls else row["first_id"] + known.select(place - nulls)
+                    found.append((doc_id, row["start"] + start, end - start, ids[start:end].astype("<u4").tobytes()))
+                    start = end
+                columns = zip(zip(*found, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)
+                names = ["doc_id", "start", "n_tokens", "tokens"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names)
 
     found = files.join(parts, "part").withColumn("start", F.col("start_of_part") + F.col("start_in_part"))
     found = found.select("start", "null_ids", "first_id", "doc_ids", "ends", "width", "ids")

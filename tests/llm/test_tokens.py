@@ -33,6 +33,21 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(mixed):
     assert sorted((str(r.doc_id), np.frombuffer(r.tokens, "<u4").tolist(), r.decoded) for r in found) == expected
 
 
+def test_every_character_beside_a_letter_and_a_digit(spark):
+    """Letters and digits of newer versions of Unicode are signs to the library."""
+    every = [chr(c) for c in range(0x21, 0x110000) if not 0xD800 <= c < 0xE000]
+    rows = [(k, " ".join(f"a{c}b 1{c}2" for c in every[k : k + 400])) for k in range(0, len(every), 400)]
+    # Only assigned characters can differ; the planes from 4 to 13 have none.
+    docs = spark.createDataFrame([r for r in rows if r[0] < 0x40000 or r[0] > 0xE0000 and r[0] < 0xE0400], "doc_id long, text string")
+    rows = docs.collect()
+    expected = {r.doc_id: ids for r, ids in zip(rows, by_library(BYTES, rows), strict=True)}
+    found = {r.doc_id: np.frombuffer(r.tokens, "<u4").tolist() for r in encode_texts(docs.repartition(8), BYTES).collect()}
+    assert [i for i in expected if found[i] != expected[i]] == []
+    expected = {r.doc_id: len(ids) for r, ids in zip(rows, by_library(WORDS, rows), strict=True)}
+    found = {r.doc_id: r.n_tokens for r in count_tokens(docs.repartition(8), WORDS).collect()}
+    assert [i for i in expected if found[i] != expected[i]] == []
+
+
 def test_counts_equal_the_library(mixed):
     rows = mixed.collect()
     expected = sorted(
