@@ -114,6 +114,29 @@ def test_surrogates_keep_kind_form_and_identity(spark, odd_docs, no_docs):
     assert same == Counter((r.doc_id, r.text) for r in odd_docs.collect()) and replace_personal_data(no_docs, "k").count() == 0
 
 
+def test_surrogates_follow_a_person_through_a_text(spark):
+    """Made-up people, named again without a form of address, in capitals and in other scripts."""
+    texts = [
+        "Mr. John Smith came. Smith left early, and John Smith called back. That was Smith's car, said MR JOHN SMITH.",
+        "Dr. Anna Müller wrote to JOHN@corp.example.org and john@corp.example.org; Anna is in.",
+        "Call 212-555-0101, +1 212 555 0101 or (212) 555-0101 from 2001:db8::ff00:42:8329.",
+        "г-жа Анна Петрова; κα Ελένη Παππά",
+        "Smith is a trade.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in replace_personal_data(docs, "key").collect()}
+    found = {i: r.text for i, r in rows.items()}
+    given, last = re.match(r"Mr\. (\w+) (\w+) came", found[0]).groups()
+    assert found[0] == texts[0].replace("John", given).replace("Smith", last).replace("JOHN", given.upper()).replace("SMITH", last.upper())
+    assert rows[0].n_replaced == 6
+    anna, mail, again, once_more = re.fullmatch(r"Dr\. (\w+) \w+ wrote to (\S+) and (\S+); (\w+) is in\.", found[1]).groups()
+    assert anna == once_more != "Anna" and mail.lower() == again != "john@corp.example.org"
+    phones = re.fullmatch(r"Call (\d{3}-\d{3}-\d{4}), \+1 (\d{3} \d{3} \d{4}) or (\(\d{3}\) \d{3}-\d{4}) from [0-9a-f:]+\.", found[2]).groups()
+    assert len({re.sub(r"\D", "", p) for p in phones}) == 1 and "555-0101" not in found[2] and "8329" not in found[2]
+    assert re.fullmatch(r"г-жа [А-Яа-я]+ [А-Яа-я]+ова; κα [Α-Ωα-ωΆ-ώ]+ [Α-Ωα-ω]+", found[3]) and "Петрова" not in found[3]
+    assert found[4] == texts[4]
+
+
 def test_surrogates_stay_distinct_where_few_are_possible(spark):
     docs = spark.createDataFrame([(k, f"{k // 10}@{k % 10}.io") for k in range(100)], "doc_id long, text string")
     found = [r.text for r in replace_personal_data(docs, "key").collect()]
