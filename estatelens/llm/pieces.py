@@ -76,6 +76,9 @@ class PieceTable:
     a space stands for what follows.
     """
 
+    #: Words remembered.
+    most_words = MOST_PIECES // 2
+
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], specials: dict[str, bytes]) -> None:
         self._encode_words, self._specials = encode_words, specials
         self._known: dict[str, bytes] = {}
@@ -94,7 +97,7 @@ class PieceTable:
             rows.append(row)
         known = self._words
         new = list(set().union(*rows).difference(known, self._specials))
-        if len(known) + len(new) > MOST_PIECES // 2:
+        if len(known) + len(new) > self.most_words:
             known.clear()
             new = list(set().union(*rows).difference(self._specials))
         known.update(zip(new, self._encode_words(new), strict=True))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.byte_pairs import byte_letters
-from estatelens.llm.pieces import PieceTable, text_runs
+from estatelens.llm.piece_arrays import PieceArrays
 
 #: Token ids after which a block is closed; a longer document fills a block of its own.
 BLOCK_TOKENS = 1 << 19
@@ -78,8 +78,8 @@ class EliasFano:
 
 
 @cache
-def _table(tokenizer: str) -> tuple[PieceTable, int]:
-    """The tokenizers library behind a table of pieces, and the bytes that an id needs."""
+def _table(tokenizer: str) -> tuple[PieceArrays, int]:
+    """The tokenizers library behind arrays of pieces, and the bytes that an id needs."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
     from tokenizers import Tokenizer
 
@@ -96,7 +96,7 @@ def _table(tokenizer: str) -> tuple[PieceTable, int]:
         ends = np.cumsum([width * len(row) for row in rows]).tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
-    return PieceTable(encode_words, added), width
+    return PieceArrays(encode_words, added, width), width
 
 
 def _block(ids: list[int | None], rows: list[bytes], width: int) -> list:
@@ -133,14 +133,13 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
 
         for batch in batches:
-            for first, texts in text_runs(batch.column(1)):
-                for doc_id, tokens in zip(batch.column(0)[first : first + len(texts)], table.encode(texts), strict=True):
-                    ids.append(doc_id.as_py())
-                    rows.append(tokens + end)
-                    size += len(rows[-1]) // width
-                    if size >= BLOCK_TOKENS:
-                        yield closed()
-                        number, start, ids, rows, size = number + 1, start + size, [], [], 0
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), table.encode(batch.column(1)), strict=True):
+                ids.append(doc_id)
+                rows.append(tokens + end)
+                size += len(rows[-1]) // width
+                if size >= BLOCK_TOKENS:
+                    yield closed()
+                    number, start, ids, rows, size = number + 1, start + size, [], [], 0
         if ids:
             yield closed()
 

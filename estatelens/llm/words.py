@@ -88,6 +88,14 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         first = last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = SAME_BYTES) -> np.ndarray:
+    """A hash of the bytes of each span; equal for equal bytes, wherever they stand."""
+    up, down = _powers_to(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[fold][data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, fold: np.ndarray = SAME_BYTES) -> Words:
     """Finds and hashes the words of texts that lie back to back in ``data``.
 
@@ -103,11 +111,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, f
     begin[edges] = inside[edges + 1]
     end[edges] = inside[edges]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end)
-    up, down = _powers_to(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[fold][data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, span_hashes(data, starts, ends, fold), np.searchsorted(starts, offsets))
 
 
 def byte_runs(data: np.ndarray, size: int) -> np.ndarray:
