@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from estatelens.llm.pieces import LONGEST_PIECE, PieceTable
+from estatelens.llm.pieces import LONGEST_PIECE, WORD_PATTERN, PieceTable, has_new_letters
 from estatelens.llm.words import span_hashes, text_blocks
 
 #: Slots of the table, and bytes and ids of pieces kept; the table starts anew when they are full.
@@ -77,7 +77,21 @@ class PieceArrays(PieceTable):
         begin[len(data)] = False
         return np.flatnonzero(begin)
 
-    def _found(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _together(self, pieces: list[str]) -> tuple[bytes, np.ndarray]:
+        """The ids of pieces that all begin with a space and a word, and how many bytes each piece's ids take."""
+        text = "".join(pieces)
+        if has_new_letters(text):
+            rows = self._encode(pieces)
+            return b"".join(rows), np.array(list(map(len, rows)), np.int64)
+        words = WORD_PATTERN.findall(text)
+        passing = self._learn(set(words))
+        ids = list(map(self._words.__getitem__, words))
+        for word in passing:
+            del self._words[word]
+        last = np.searchsorted(np.cumsum(list(map(len, words))), np.cumsum(list(map(len, pieces))))
+        return b"".join(ids), np.diff(np.cumsum(list(map(len, ids)))[last], prepend=0)
+
+    def _found(self, data: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The rows of the table that describe the pieces of a block, after adding those not known."""
         ends = np.append(starts[1:], len(data))
         lengths = ends - starts
@@ -85,21 +99,27 @@ class PieceArrays(PieceTable):
         rows = self._slots[slots]
         same = self._bytes.data.take(_runs(rows[:, 0], lengths), mode="clip") == data
         known = (rows[:, 1] == lengths) & np.logical_and.reduceat(same, starts)
-        new = np.flatnonzero(~known)
+        first = np.zeros(len(starts), bool)
+        first[np.searchsorted(starts, offsets[offsets < len(data)])] = True
+        new = np.concatenate([np.flatnonzero(~known & first), np.flatnonzero(~known & ~first)])
         if not len(new):
             return rows
         raw = data.tobytes()
         pieces = [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+        # The first piece of a text may begin with anything or hold a special string, so it is cut alone.
+        alone = len(set(pieces[: np.count_nonzero(~known & first)]))
         numbers = {piece: number for number, piece in enumerate(dict.fromkeys(pieces))}
-        ids = self._encode([piece.decode() for piece in numbers])
+        distinct = [piece.decode() for piece in numbers]
+        single = self._encode(distinct[:alone])
+        together, sizes = self._together(distinct[alone:]) if len(distinct) > alone else (b"", np.zeros(0, np.int64))
         made = np.zeros((len(numbers), 4), np.int64)
-        made[:, 1] = [len(piece) for piece in numbers]
-        made[:, 3] = [len(row) // self._ids.data.itemsize for row in ids]
+        made[:, 1] = list(map(len, numbers))
+        made[:, 3] = np.concatenate([np.array(list(map(len, single)), np.int64), sizes]) // self._ids.data.itemsize
         made[:, 0] = self._bytes.size + np.cumsum(made[:, 1]) - made[:, 1]
         made[:, 2] = self._ids.size + np.cumsum(made[:, 3]) - made[:, 3]
         self._bytes.add(np.frombuffer(b"".join(numbers), np.uint8))
-        self._ids.add(np.frombuffer(b"".join(ids), self._kind))
-        rows[new] = made[[numbers[piece] for piece in pieces]]
+        self._ids.add(np.frombuffer(b"".join(single) + together, self._kind))
+        rows[new] = made[list(map(numbers.__getitem__, pieces))]
         short = new[lengths[new] <= LONGEST_PIECE]
         self._slots[slots[short]] = rows[short]
         return rows
@@ -111,7 +131,7 @@ class PieceArrays(PieceTable):
                 yield from [b""] * (len(offsets) - 1)
                 continue
             starts = self._starts(data, offsets)
-            rows = self._found(data, starts)
+            rows = self._found(data, starts, offsets)
             ids = self._ids.data[_runs(rows[:, 2], rows[:, 3])]
             ends = np.concatenate([[0], np.cumsum(rows[:, 3])])[np.searchsorted(starts, offsets)]
             if self._bytes.size > MOST_BYTES or self._ids.size > MOST_IDS:

@@ -85,6 +85,17 @@ class PieceTable:
         self._words: dict[str, bytes] = {}
         self._split = special_splitter(specials)
 
+    def _learn(self, words: set[str]) -> list[str]:
+        """Adds words to the table; returns those too long to stay there."""
+        known = self._words
+        new = list(words.difference(known, self._specials))
+        if len(known) + len(new) > self.most_words:
+            known.clear()
+            new = list(words.difference(self._specials))
+        known.update(zip(new, self._encode_words(new), strict=True))
+        known.update(self._specials)
+        return [word for word in new if len(word) > LONGEST_PIECE]
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
         rows, plain = [], not has_new_letters("".join(pieces))
         for piece in pieces:
@@ -95,17 +106,10 @@ class PieceTable:
             for part in self._split(piece):
                 row += [part] if part in self._specials else WORD_PATTERN.findall(part) if plain else cut_words(part)
             rows.append(row)
-        known = self._words
-        new = list(set().union(*rows).difference(known, self._specials))
-        if len(known) + len(new) > self.most_words:
-            known.clear()
-            new = list(set().union(*rows).difference(self._specials))
-        known.update(zip(new, self._encode_words(new), strict=True))
-        known.update(self._specials)
+        passing, known = self._learn(set().union(*rows)), self._words
         found = [known[row[0]] if len(row) == 1 else b"".join(map(known.__getitem__, row)) for row in rows]
-        for word in new:
-            if len(word) > LONGEST_PIECE:
-                del known[word]
+        for word in passing:
+            del known[word]
         return found
 
     def _keys(self, text: str) -> list[str]:

@@ -91,7 +91,9 @@ def _table(tokenizer: str) -> tuple[PieceArrays, int]:
     merge = library.model.tokenize
 
     def encode_words(words: list[str]) -> list[bytes]:
-        rows = [[t.id for t in merge(word.encode().decode("latin-1").translate(letters))] for word in words]
+        # No text holds the byte 255, whose letter is its own.
+        spelled = b"\xff".join(map(str.encode, words)).decode("latin-1").translate(letters).split("\xff") if words else []
+        rows = [[t.id for t in merge(word)] for word in spelled]
         data = np.array(list(chain.from_iterable(rows)), f"<u{width}").tobytes()
         ends = np.cumsum([width * len(row) for row in rows]).tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
