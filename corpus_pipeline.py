@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents left by the stage before and the folder of the landed
 tables. Its result is written as Parquet and read again as the input of the next one. All stages
-but the last return the columns of the documents they get.
+but the last return the columns of the documents they get. Null and empty texts pass every stage
+as they are, an empty table gives an empty one, and columns beyond ``doc_id`` and ``text`` are kept.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from estatelens.llm.byte_pairs import encode_texts
 from estatelens.llm.decontamination import remove_benchmark_passages
 from estatelens.llm.near_duplicates import near_duplicate_groups
 from estatelens.llm.secrets import redact_secrets
+from estatelens.llm.storage import shared_folder
 from estatelens.llm.toxicity import learn_toxicity, remove_toxic
 
 
@@ -26,10 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies (shingles of five words, 0.8)."""
+    """Keeps the document with the smallest id of each group of near copies (shingles of five words, 0.8).
+
+    Of rows that are equal in id and text one stays. Rows with one id and different texts are one document.
+    """
     copies = near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct()
     # The ids of copies grow with the corpus, so they are never broadcast.
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +43,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces credentials in the texts by a mark; all documents stay."""
+    """Replaces credentials in the texts by a mark; all documents stay. A column ``n_chars`` follows the new text."""
     redacted = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -60,8 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to ``documents``; their results lie in a new folder that all executors share."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    folder = f"{shared or spark.conf.get('spark.sql.warehouse.dir')}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")

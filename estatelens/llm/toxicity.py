@@ -21,8 +21,8 @@ from estatelens.llm.pieces import MOST_PIECES, change_texts, map_texts, text_run
 
 #: Labelled documents that a model is learned from, at most: three quarters for the lexicon, the rest for the weights.
 SAMPLE_DOCUMENTS = 20_000
-#: Terms of a lexicon, the strongest ones, and the length of stems.
-MOST_TERMS, STEMS = 2_000, range(4, 7)
+#: The length of stems.
+STEMS = range(4, 7)
 #: Terms shorter than this must be spelled right.
 FUZZY_FROM = 5
 #: Characters on either side of a term that tell quotation from abuse.
@@ -112,7 +112,7 @@ class ToxicityModel:
     _automaton: TermAutomaton | None = field(default=None, repr=False)
 
     def features(self, texts: list[str]) -> np.ndarray:
-        """For each text: terms used, terms quoted, misspelled terms (sums on a log scale), the strongest term, one."""
+        """For each text: terms used, terms quoted, terms used misspelled (sums on a log scale), the strongest one used, one."""
         if self._automaton is None:
             self._automaton = TermAutomaton(self.terms)
         rows = np.zeros((len(texts), 5))
@@ -130,7 +130,10 @@ class ToxicityModel:
             for match in WORDS.finditer(text):
                 if match[0] in found:
                     exact, fuzzy = self._known[match[0]]
-                    rows[row, 1 if self._quoted(text, *match.span()) else 0] += exact
+                    if self._quoted(text, *match.span()):
+                        rows[row, 1] += exact + fuzzy
+                        continue
+                    rows[row, 0] += exact
                     rows[row, 2] += fuzzy
                     rows[row, 3] = max(rows[row, 3], exact)
         rows[:, :3] = np.log1p(rows[:, :3])
@@ -168,7 +171,7 @@ def learn_toxicity(
     """Learns a lexicon and its use from at most ``sample`` labelled documents, chosen by a hash of their ids.
 
     A term enters the lexicon when toxic documents of the sample hold it clearly more often than
-    others do. Null labels and ids are left out; of several labels of an id the highest counts.
+    others do; the sample alone bounds how many terms there are. Null labels and ids are left out; of several labels of an id the highest counts.
     Without both kinds of labels the model scores every text 0, or 1 if all are toxic.
     """
     rows = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna()
@@ -196,8 +199,7 @@ def learn_toxicity(
     a, b = F.col("a") + 0.5, F.col("b") + 0.5
     weight = F.log(a / whole.a) - F.log(b / whole.b) - 2 * F.sqrt(1 / a + 1 / b)
     strong = counted.filter("term != ''").withColumn("weight", weight).filter("weight > 1.5")
-    best = strong.orderBy(F.desc("weight"), "term").limit(MOST_TERMS).collect()
-    model = ToxicityModel({row.term: row.weight for row in best})
+    model = ToxicityModel({row.term: row.weight for row in strong.collect()})
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

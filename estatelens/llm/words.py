@@ -7,6 +7,7 @@ are 128 or more and always belong to a word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text that are hashed together; a longer text is hashed alone.
 BLOCK_BYTES = 1 << 20
+#: Longer words get a cryptographic hash, as sums of powers modulo 2**64 agree for some long words.
+LONG_WORD = 256
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
@@ -111,7 +114,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, f
     begin[edges] = inside[edges + 1]
     end[edges] = inside[edges]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end)
-    return Words(data, starts, ends, span_hashes(data, starts, ends, fold), np.searchsorted(starts, offsets))
+    hashes = span_hashes(data, starts, ends, fold)
+    for k in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = hashlib.blake2b(fold[data[starts[k] : ends[k]]].tobytes(), digest_size=8).digest()
+        hashes[k] = int.from_bytes(digest, "little")
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def byte_runs(data: np.ndarray, size: int) -> np.ndarray:

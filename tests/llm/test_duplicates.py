@@ -56,6 +56,13 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_words_that_agree_in_sums_of_powers_are_not_copies(spark):
+    """Sequences whose polynomial hashes modulo 2**64 are equal for every odd base."""
+    signs = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    docs = spark.createDataFrame([(1, signs), (2, signs.translate(str.maketrans("ab", "ba"))), (3, signs)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def without_repeats(rows, window=13):
     """Brute force over (id, text) rows; a null id counts as the largest."""
     words = [(float("inf") if i is None else i, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in rows]

@@ -83,9 +83,9 @@ def test_toxicity_is_learned_and_quotes_are_told_apart(spark, odd_docs, no_docs)
     rows = [(k, f"you {'grobnik' if k % 4 == 0 else 'friend'} number {k} walk home", int(k % 4 == 0)) for k in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
-    new = [(1, "what a grobnik"), (2, "what a friend"), (3, "what a grobnikk"), (4, None)]
+    new = [(1, "what a grobnik"), (2, "what a friend"), (3, "what a grobnikk"), (4, None), (5, 'he said "what a grobnik" to us')]
     scores = {r.doc_id: r.score for r in toxicity_scores(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
-    assert scores[1] > 0.5 > scores[2] == scores[4]
+    assert scores[1] > 0.5 > scores[5] >= scores[2] == scores[4]
     used, quoted = model.features(["you grobnik", 'he said "you grobnik" to us'])
     assert used[0] > 0 == used[1] and quoted[1] > 0 == quoted[0]
     assert remove_toxic(odd_docs, model).count() == odd_docs.count()

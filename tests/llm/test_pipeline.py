@@ -18,3 +18,18 @@ def test_the_last_stage_encodes_every_document_left(spark, data_dir):
     found = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert found.count() == found.select("doc_id").distinct().count() > 0
     assert found.filter(F.octet_length("tokens") != 4 * F.col("n_tokens")).isEmpty()
+
+
+def test_stages_take_odd_rows(spark, odd_docs, no_docs, data_dir):
+    """Nulls, empty and very long texts, repeated rows and other columns."""
+    folder = f"{data_dir}/sf0.001"
+    docs = odd_docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, no_docs, folder).count() == 0, name
+        docs = stage(spark, docs, folder)
+        assert docs.columns == odd_docs.columns, name
+    kept = docs.collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 3, 4, 5, 6, 7, 8]
+    assert {r.doc_id: r.text for r in kept}[3] is None
+    encoded = {r.doc_id: r.n_tokens for r in corpus_pipeline.encode(spark, docs, folder).collect()}
+    assert encoded[3] == encoded[4] == 0 < encoded[7]

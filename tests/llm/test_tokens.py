@@ -2,9 +2,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import estatelens.llm.piece_arrays as piece_arrays
+import estatelens.llm.token_files as token_files
 from estatelens.llm.byte_pairs import decode_tokens, encode_texts
 from estatelens.llm.token_counts import count_tokens
 from estatelens.llm.token_files import EliasFano, read_token_files, write_token_files
@@ -66,6 +69,21 @@ def test_token_files_give_back_every_document_in_order(spark, mixed, scratch):
     assert [r.start for r in found] == [sum(sizes[:k]) for k in range(len(sizes))]
 
 
+@pytest.mark.parametrize(("slots", "most_ids"), [(1, 1 << 25), (64, 100)])
+def test_pieces_that_share_a_slot_are_told_apart(mixed, monkeypatch, slots, most_ids):
+    """Tables so small that almost all pieces meet in a slot, or that start anew after every block."""
+    monkeypatch.setattr(piece_arrays, "SLOTS", slots)
+    monkeypatch.setattr(piece_arrays, "MOST_IDS", most_ids)
+    token_files._table.cache_clear()
+    with open(BYTES, encoding="utf-8") as file:
+        table, width = token_files._table(file.read())
+    token_files._table.cache_clear()
+    rows = mixed.collect()
+    for _ in range(2):
+        found = table.encode(pa.array([r.text for r in rows], pa.string()))
+        assert [np.frombuffer(ids, f"<u{width}").tolist() for ids in found] == by_library(BYTES, rows)
+
+
 def test_boundaries_select_single_values():
     for count in (0, 1, 300, 2000):
         values = np.sort(np.random.default_rng(count).integers(0, 50 * count + 1, count))
