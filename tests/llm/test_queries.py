@@ -55,7 +55,9 @@ def test_benchmark_passages(spark, folder, texts):
     assert found == expected and any(row[1] for row in expected.values())
 
 
-def test_secrets(spark, folder, texts):
+def test_secrets(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"  # the smallest documents hold none
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     kinds = {
         "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
         "access": (r"AKIA[A-Z0-9]+", 0, 20),
