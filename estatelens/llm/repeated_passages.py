@@ -4,7 +4,7 @@ Words get global names, and in two rounds neighbouring names are joined into one
 say whether it may be the left or the right part of a pair, so equal word sequences are cut and named
 alike wherever they stand, but for a few words at their ends. Runs of one word keep its name. Every
 window of words therefore has a symbol well inside it that all its copies share. Windows whose symbol
-occurs elsewhere are verified on all their words.
+occurs elsewhere are compared by a 64-bit hash of all their words.
 
 Documents are dealt into blocks. Names and windows travel once for each block that has them, so one
 that every document holds costs no more than the number of blocks.
