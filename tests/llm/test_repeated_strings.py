@@ -53,6 +53,28 @@ def test_equals_a_count_of_all_strings(spark, monkeypatch, length, indexed):
     assert removal(docs, length) == sorted(enumerate(plain_removal(texts, length)), key=repr)
 
 
+def test_common_anchors_make_few_rows(spark, monkeypatch):
+    # Made-up texts: a long passage with other bytes around it and one changed letter in each.
+    rng = random.Random(5)
+    passage, texts = rng.choices("abcdefgh", k=900), []
+    for k in range(60):
+        changed = passage.copy()
+        changed[15 * k] = "X"
+        texts.append("".join(rng.choices("ijkl", k=200) + changed + rng.choices("mnop", k=200)))
+    rows, table = spark.sparkContext.accumulator(0), repeated_strings._table
+
+    def counted(names, *columns):
+        made = table(names, *columns)
+        rows.add(made.num_rows)
+        return made
+
+    monkeypatch.setattr(repeated_strings, "_table", counted)
+    monkeypatch.setattr(repeated_strings, "INDEXED_PLACES", 3)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert removal(docs, 400) == sorted(enumerate(plain_removal(texts, 400)), key=repr)
+    assert 0 < rows.value < sum(len(t) - 399 for t in texts) / 4
+
+
 def test_landed_documents(documents):
     rows = documents.select("doc_id", "text").collect()
     expected = plain_removal([r.text for r in rows], 400)
