op9_near_duplicates: move texts and band rows between tasks once

Symptom: Finding near-duplicate documents wrote five times the size of its input to shuffles.
Evidence: On 0.51 GB, all texts were moved for each of two comparisons (1126 MB), every band row twice (366 MB), and signatures were joined three times to leave out copies (331 MB).
Fix: Keep the texts that share a band in a table of their own, find a band's smallest and largest member with a window instead of an aggregation and a join, read signatures without a join, and let both sides of the last comparison share one exchange.
Effect: at 0.6 GB of input CPU 579 -> 519 s, shuffle 3.48 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.44 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 303 -> 169 MB; at 6 GB of input CPU 5782 -> 5823 s, shuffle 35.42 -> 22.41 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 23.35 GB, longest task 145 -> 159 s, peak JVM execution memory of a task 713 -> 268 MB; with hot keys, at 0.6 GB of input CPU 5046 -> 5391 s, shuffle 2.80 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.11 GB, longest task 539 -> 592 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.components import connected_components
@@ -161,13 +161,18 @@ def near_duplicate_groups(
     copies = known.select("id", "digest").join(firsts, "digest").filter("id != first")
     copies = cut_lineage(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     stand_ins = known.join(firsts, (known.digest == firsts.digest) & (known.id == firsts["first"]), "left_semi")
+    members = Window.partitionBy("band")
     in_bands = stand_ins.select("id", F.posexplode("bands").alias("place", "band"))
-    met = in_bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last")
-    met = cut_lineage(in_bands.join(met, "band").select("band", "place", "id", "hub"))
+    met = in_bands.withColumns({"hub": F.min("id").over(members), "last": F.max("id").over(members)})
+    met = cut_lineage(met.filter("hub < last").select("band", "place", "id", "hub"))
+
+    # Only texts of documents that share a band are asked for below, so the others move once.
+    texts = cut_lineage(texts.join(met.select("id").distinct().hint("merge"), "id", "left_semi"))
 
     # Then each document against two of those that are smallest in its bands, the one it shares most
     # bands with and the smallest of all, which joins most of a large group at one or two pairs a member.
-    low_bits = stand_ins.select("id", "low_bits")
+    # Pairs name members of bands only, and these are no copies, so signatures are read as they were written.
+    low_bits = known.select("id", "low_bits")
     least = percent / 100 - MARGIN
     shared = met.filter("id != hub").groupBy("id", "hub").count()
     nearest = shared.groupBy("id").agg(F.max(F.struct("count", -F.col("hub")))["col2"].alias("near"), F.min("hub").alias("low"))
@@ -185,8 +190,9 @@ def near_duplicate_groups(
         "band", "place", "id", F.coalesce("component", "id").alias("component")
     )
     split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    details = stand_ins.select("id", "n_shingles", "low_bits", "bands")
+    details = known.select("id", "n_shingles", "low_bits", "bands")
     placed = cut_lineage(placed.join(split.select("band"), "band").join(details, "id"))
+    # Both sides use the same columns, so that they share one exchange.
     a, b = placed.alias("a"), placed.alias("b")
     fewer, more = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     rest = a.join(
@@ -195,7 +201,7 @@ def near_duplicate_groups(
         & (F.col("a.component") < F.col("b.component"))
         & (100 * fewer >= percent * more)
         & (estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= least)
-        & ~F.arrays_overlap(F.slice("a.bands", 1, F.col("a.place")), F.slice("b.bands", 1, F.col("a.place"))),
+        & ~F.arrays_overlap(F.slice("a.bands", 1, F.col("a.place")), F.slice("b.bands", 1, F.col("b.place"))),
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     more = cut_lineage(_confirmed(rest, texts, shingle, percent))
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

@@ -4,11 +4,13 @@ import re
 import numpy as np
 import pytest
 
+import estatelens.llm.near_duplicates as near_module
 import estatelens.llm.vector_links as links_module
 from estatelens.llm.components import connected_components
 from estatelens.llm.near_duplicates import near_duplicate_groups
 from estatelens.llm.repeated_passages import remove_repeated_passages
 from estatelens.llm.vector_links import vector_links
+from estatelens.operators.common import cut_lineage
 from tests.llm.conftest import texts_by_id
 
 
@@ -56,6 +58,30 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_rows_of_one_id_are_one_document(spark):
+    """Made-up texts: a copy, a near copy and an unrelated text under ids that repeat, a null and an empty text."""
+    one, two, three = (" ".join(f"{name}{k}" for k in range(60)) for name in ("apple", "pear", "plum"))
+    rows = [(1, one), (2, one), (2, two), (2, two), (3, f"{two} more"), (4, three), (4, None), (5, ""), (6, None), (7, f"{three} more")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 4}
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == sorted((i, groups[i], groups[i] == i) for i, _ in rows)
+
+
+def test_texts_are_read_for_signatures_and_for_members_of_bands_only(spark, data_dir, monkeypatch):
+    """However many rounds of comparison follow; the rows of the bands are made once, too."""
+    read, plans = [], []
+
+    def noted(df):
+        read.append(any("documents.parquet" in path for path in df.inputFiles()))
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(near_module, "cut_lineage", noted)
+    near_duplicate_groups(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"))
+    assert sum(read) == 2
+    assert sum(plan.count("posexplode(bands") for plan in plans) == 1
+
+
 def test_words_that_agree_in_sums_of_powers_are_not_copies(spark):
     """Sequences whose polynomial hashes modulo 2**64 are equal for every odd base."""
     signs = "".join("ab"[k.bit_count() % 2] for k in range(2048))
