account_usage_report: remove copies of executions once for all counts

Symptom: The usage report per account read the query log four times: for its date, its breakdowns, its top queries and their texts.
Evidence: On a log of 1.32 million rows, breakdowns and top queries each scanned the log and moved every execution by id to remove its copies.
Fix: Both count the same rows, which now carry the digest of the query text, so one scan and one exchange serve both.
Effect: at 1 GB of input CPU 482 -> 507 s, shuffle 3.12 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.60 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1768 -> 1722 s, shuffle 19.03 -> 18.28 GB, spill 0.00 -> 0.00 GB, read 22.76 -> 15.84 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 390 -> 390 MB; with hot keys, at 1 GB of input CPU 512 -> 464 s, shuffle 2.90 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -235,31 +235,37 @@ def text_digest(text_col: str = "query") -> Column:
     return F.md5(F.col(text_col).cast("binary")).alias("digest")
 
 
-def text_counts(rows: DataFrame, keys: Sequence[str], text_col: str, as_text: Column | None = None) -> DataFrame:
+def text_counts(
+    rows: DataFrame, keys: Sequence[str], text_col: str, as_text: Column | None = None, unique: DataFrame | None = None
+) -> DataFrame:
     """Executions per ``keys`` and text, for rows with an ``id`` whose copies agree.
 
     Copies are removed on the id and a digest of the text, so texts do not move with every
     execution: each task sends its distinct texts once, to be joined back to the counts. With
     ``as_text`` executions are counted per that form of the text, made once for each distinct text.
+    ``unique`` is for callers that have one row per execution already, with ``keys`` and ``digest``.
     """
-    ids = rows.select("id", *keys, text_digest(text_col)).distinct()
+    ids = rows.select("id", *keys, text_digest(text_col)).distinct() if unique is None else unique
     counts = ids.groupBy(*keys, "digest").agg(F.count(F.lit(1)).alias("executions"))
     texts = rows.select(text_col).distinct()
+    # Every digest has its text. An inner join would filter the digests of ``unique`` where its rows are
+    # made, and they would be made again for the caller's other counts.
+    how = "inner" if unique is None else "left"
     if as_text is None:
         texts = texts.select(text_digest(text_col), text_col)
-        return counts.join(texts, "digest").select(*keys, text_col, "executions")
+        return counts.join(texts, "digest", how).select(*keys, text_col, "executions")
     texts = texts.select(text_digest(text_col), as_text.alias("query_norm"))
-    joined = counts.join(texts, "digest").groupBy(*keys, "query_norm")
+    joined = counts.join(texts, "digest", how).groupBy(*keys, "query_norm")
     return joined.agg(F.sum("executions").alias("executions"))
 
 
-def normalized_query_counts(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def normalized_query_counts(log: DataFrame, keys: Sequence[str] = (), unique: DataFrame | None = None) -> DataFrame:
     """Complete executions per normalized query text (case, comments and spacing ignored), and per ``keys`` if given.
 
     The hot dashboard text is combined map-side by the partial aggregation, so it never
-    concentrates raw rows in one task. Each distinct text is normalized once.
+    concentrates raw rows in one task. Each distinct text is normalized once. ``unique`` is as in ``text_counts``.
     """
-    return text_counts(log.filter(is_complete()), keys, "query", normalize_query_text("query"))
+    return text_counts(log.filter(is_complete()), keys, "query", normalize_query_text("query"), unique)
 
 
 def rank_top(counts: DataFrame, k: int = DEFAULT_TOP, text_col: str = "query_norm") -> DataFrame:
@@ -424,15 +430,16 @@ def account_usage_report(
 ) -> DataFrame:
     """The full usage report of every connection of ``log`` apart, tagged with ``profile_discovery``.
 
-    All connections share one aggregation. The ``k`` leading texts of a connection are first chosen in
-    each task, so a connection with very many texts is not sorted whole.
+    All connections share one aggregation. The breakdowns and the top queries count the same rows, so
+    copies of an execution are removed once for both. The ``k`` leading texts of a connection are first
+    chosen in each task, so a connection with very many texts is not sorted whole.
     """
     by = ["profile_discovery"]
     window = filter_lookback(log, as_of, days).filter(is_complete())
     window = window.withColumnRenamed("sp_connection_name", by[0])
-    rows = distinct_by_key(window.select("id", *by, "workgroup", "database", "statement_type", TS), ["id"])
+    rows = distinct_by_key(window.select("id", *by, "workgroup", "database", "statement_type", TS, text_digest()), ["id"])
     order = Window.partitionBy(*by).orderBy(F.col("executions").desc(), F.col("query_norm").asc())
-    top = normalized_query_counts(window, by).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    top = normalized_query_counts(window, by, rows).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return _breakdowns(rows, by).unionByName(_top_section(top, F.col("query_norm"), by))
 
 

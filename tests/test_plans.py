@@ -82,6 +82,14 @@ def test_no_query_text_moves_with_every_execution(spark, data_dir, job):
     assert not any("id#" in line and "query#" in line for line in exchanges)
 
 
+def test_account_report_reads_the_log_for_executions_and_for_texts_only(spark, data_dir):
+    """Breakdowns and top queries count the same executions."""
+    report = uj.account_usage_report_job(spark, os.path.join(data_dir, "sf0.01"))
+    report.collect()
+    ran = plan_text(report).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "submission_date_time#" in line for line in ran.splitlines()) == 2
+
+
 def test_account_report_reads_only_folders_of_chosen_connections(spark, data_dir, scratch):
     root, path = os.path.join(data_dir, "sf0.01"), os.path.join(scratch, "log")
     uj.land_log_by_connection(spark.read.parquet(os.path.join(root, "query_execution.parquet")), path)

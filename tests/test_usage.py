@@ -1,5 +1,7 @@
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from estatelens.operators import approx
 from estatelens.operators import usage as use
 from tests.helpers import frame
@@ -30,6 +32,16 @@ def rows(df):
     return {(r.section, r.key1, r.key2, r.executions, r.rank) for r in df.collect()}
 
 
+def test_account_report_is_the_full_report_of_each_account(spark):
+    """With a copy, a missing database and a missing statement type in each log; no rows, no report."""
+    one = log(spark)
+    two = one.filter("id != 'e2'").withColumns({"id": F.concat(F.lit("x"), "id"), "sp_connection_name": F.lit("c2")})
+    both = use.account_usage_report(one.union(two), AS_OF, days=2)
+    for name, own in (("c1", one), ("c2", two)):
+        assert rows(both.filter(F.col("profile_discovery") == name)) == rows(use.full_usage_report(own, AS_OF, days=2))
+    assert use.account_usage_report(one.limit(0), AS_OF).count() == 0
+
+
 def test_usage_report_window_and_sections(spark):
     got = rows(use.query_usage_report(log(spark), AS_OF, days=2))
     assert got == {
